@@ -1,0 +1,156 @@
+"""Queries over forecasts, warehouses, the organisation tree and registry checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pyspark.sql import types as T
+
+from larder.functions.parse import parse_as, text_to_timestamp
+from larder.operators import audit, conform, forecast, health, org, warehouse
+from larder.plans.inputs import DEFAULT_PERIOD, DEFAULT_RUN_TS, HEALTH_COLUMNS, Inputs, select_known
+
+FORECAST_HEALTH_COLUMNS = HEALTH_COLUMNS + ("predicted_demand", "positions_in_group")
+
+
+def forecast_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current forecast per tenant, product, region, country and period."""
+    return forecast.forecast_latest(Inputs(spark, tables_dir).table("forecasts"))
+
+
+def _forecast_health(inp: Inputs, period: str) -> DataFrame:
+    return forecast.forecast_coverage(inp.health, inp.table("forecasts"), period)
+
+
+def forecast_coverage(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Coverage and status per position from the period's forecast demand."""
+    return select_known(_forecast_health(Inputs(spark, tables_dir), period), FORECAST_HEALTH_COLUMNS)
+
+
+def approx_coverage_quantiles(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Approximate median and 90th percentile of forecast coverage per tenant and region."""
+    return health.coverage_quantiles(_forecast_health(Inputs(spark, tables_dir), period))
+
+
+def transfer_candidates(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Short positions paired with overstocked ones of the same product and region."""
+    return forecast.transfer_candidates(_forecast_health(Inputs(spark, tables_dir), period))
+
+
+def warehouse_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse master messages landed as typed rows."""
+    return warehouse.land_warehouses(Inputs(spark, tables_dir).table("warehouse_feed"), DEFAULT_RUN_TS)
+
+
+def warehouse_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current record per tenant and warehouse code."""
+    landed = warehouse.land_warehouses(Inputs(spark, tables_dir).table("warehouse_feed"), DEFAULT_RUN_TS)
+    return warehouse.warehouse_dimension(landed)
+
+
+def warehouse_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions with their warehouse's name, type and capacity."""
+    inp = Inputs(spark, tables_dir)
+    dim = warehouse.warehouse_dimension(warehouse.land_warehouses(inp.table("warehouse_feed"), DEFAULT_RUN_TS))
+    return warehouse.warehouse_enrichment(select_known(inp.health, HEALTH_COLUMNS), dim)
+
+
+def conform_object(spark: SparkSession, tables_dir: str, object_name: str = "Warehouse") -> DataFrame:
+    """Landed warehouse records conformed to each tenant's declared Warehouse object.
+
+    Declared fields no mapping reaches are added as nulls so their defaults can
+    fill them; keys and required fields come from each tenant's spec.
+    """
+    inp = Inputs(spark, tables_dir)
+    specs = conform.load_object_specs(inp.table("business_objects"), inp.table("object_fields"),
+                                      inp.table("source_mappings"), object_name)
+    src_schema = T.StructType([T.StructField(f, T.DoubleType() if f == "CAPAC" else T.StringType())
+                               for f in warehouse.WAREHOUSE_FIELDS])
+    conformer = conform.Conformer(specs=specs, source_fields={"sap_erp": warehouse.WAREHOUSE_FIELDS},
+                                  source_schema={"sap_erp": src_schema})
+    landed = (warehouse.land_warehouses(inp.table("warehouse_feed"), DEFAULT_RUN_TS)
+              .where(F.col("tenant_id").isin(sorted(specs))).withColumn("source_system", F.lit("sap_erp")))
+    keep = ("tenant_id", "source_system", "partition", "offset", "_extracted_at")
+    typed = conformer.type_rows(conformer.map_rows(spark, landed, keep=keep), keep=keep)
+    declared: dict[str, str] = {}
+    for spec in specs.values():
+        for f in spec.fields:
+            declared.setdefault(f.name, (f.data_type or "").lower())
+    missing = {n: parse_as(F.lit(None).cast("string"), t) for n, t in declared.items() if n not in typed.columns}
+    typed = typed.withColumns(missing) if missing else typed
+    filled = _fill_declared_defaults(typed, specs, declared)
+    valid = filled.where(_required(specs))
+    keys = list(conformer.unique_keys())
+    payload = [n for n in declared if n not in keys]
+    ordered = valid.withColumn("_ts", text_to_timestamp(F.col("_extracted_at")))
+    latest = conform.latest_per_key(ordered, ["tenant_id", *keys], ["_ts", "partition", "offset"], payload)
+    return select_known(latest, ("tenant_id", "code", "name", "country", "region", "type", "capacity_m3",
+                                 "is_active"))
+
+
+def _required(specs: dict[str, conform.ObjectSpec]):
+    """True when a row's tenant's required fields are all present."""
+    pred = None
+    for tenant, spec in sorted(specs.items()):
+        ok = F.lit(True)
+        for name in spec.required:
+            ok = ok & F.col(name).isNotNull()
+        cond = F.col("tenant_id") == tenant
+        pred = F.when(cond, ok) if pred is None else pred.when(cond, ok)
+    return F.coalesce(pred, F.lit(False)) if pred is not None else F.lit(False)
+
+
+def _fill_declared_defaults(df: DataFrame, specs, declared: dict[str, str]) -> DataFrame:
+    cols = {}
+    for name, dtype in declared.items():
+        branches = None
+        for tenant, spec in sorted(specs.items()):
+            f = spec.field(name)
+            if f is None or f.default_value is None:
+                continue
+            cond = F.col("tenant_id") == tenant
+            value = parse_as(F.lit(f.default_value), dtype)
+            branches = F.when(cond, value) if branches is None else branches.when(cond, value)
+        if branches is not None:
+            cols[name] = F.coalesce(F.col(name), branches)
+    return df.withColumns(cols) if cols else df
+
+
+def mapping_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry problems that would make a tenant's mapping ambiguous or incomplete."""
+    inp = Inputs(spark, tables_dir)
+    return audit.mapping_problems(inp.table("business_objects"), inp.table("object_fields"),
+                                  inp.table("source_mappings"))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant, valid versions that arrived after a newer one and so never win."""
+    return audit.late_arrivals(Inputs(spark, tables_dir).valid)
+
+
+def _org(inp: Inputs):
+    units = inp.table("org_units")
+    closure = org.org_closure(units)
+    grants = org.active_grants(inp.table("role_grants"), DEFAULT_RUN_TS)
+    anchors = org.grant_anchors(grants, units, closure)
+    return units, closure, grants, anchors
+
+
+def org_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ancestor and descendant pairs of each tenant's active organisation tree."""
+    return org.org_closure(Inputs(spark, tables_dir).table("org_units"))
+
+
+def role_scoped_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every active grant, the health positions its holder may read."""
+    inp = Inputs(spark, tables_dir)
+    units, closure, grants, anchors = _org(inp)
+    return org.role_scoped_read(inp.health, anchors, units, closure)
+
+
+def role_scoped_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per active grant, stock totals and risk counts within its part of the tree."""
+    inp = Inputs(spark, tables_dir)
+    units, closure, grants, anchors = _org(inp)
+    return org.role_scoped_summary(inp.health, grants, anchors, units, closure)

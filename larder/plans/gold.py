@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,3 +89,47 @@ def approx_distinct_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def org_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock measures at country, region and whole-tenant level."""
     return H.org_rollup(Inputs(spark, tables_dir).health)
+
+
+# DuckDB statements stating what the health queries return, over the raw
+# tables registered as views; used by the tests to check the Spark plans.
+POSITIONS_CTE = (Path(__file__).with_name("inventory_positions.sql")).read_text()
+
+INVENTORY_HEALTH_SQL = POSITIONS_CTE + """
+SELECT tenant_id, product_sku, warehouse_code, quantity, reserved_qty, available_qty, last_counted,
+       _source_system, _region, _country, _extracted_at, _batch_id,
+       TIMESTAMPTZ '2026-05-06 00:00:00+00' AS _silver_processed_at, 'silver_transform' AS _silver_job,
+       'inventory' AS _object_name, daily_demand_estimate, coverage_days, stock_status, risk_flag
+FROM health_status
+"""
+
+COVERAGE_ESTIMATE_SQL = POSITIONS_CTE + """
+SELECT tenant_id, product_sku, warehouse_code, quantity, daily_demand_estimate, coverage_days FROM health_status
+"""
+
+STOCK_STATUS_SQL = POSITIONS_CTE + """
+SELECT tenant_id, product_sku, warehouse_code, quantity, coverage_days, stock_status, risk_flag FROM health_status
+"""
+
+STATUS_COUNTS_SQL = POSITIONS_CTE + """
+SELECT tenant_id, stock_status, count(*) AS n FROM health_status GROUP BY ALL
+"""
+
+CRITICAL_BY_COUNTRY_SQL = POSITIONS_CTE + """
+SELECT tenant_id, _country, critical, positions,
+       CAST(rank() OVER (PARTITION BY tenant_id ORDER BY critical DESC) AS INTEGER) AS rank
+FROM (SELECT tenant_id, _country,
+             count(*) FILTER (WHERE stock_status IN ('CRITICAL', 'OUT_OF_STOCK')) AS critical,
+             count(*) AS positions
+      FROM health_status GROUP BY ALL)
+"""
+
+LOWEST_COVERAGE_PRODUCTS_SQL = POSITIONS_CTE + """
+SELECT * FROM (
+    SELECT tenant_id,
+           CAST(row_number() OVER (PARTITION BY tenant_id ORDER BY min_coverage_days, product_sku) AS INTEGER) AS rank,
+           product_sku, min_coverage_days, positions
+    FROM (SELECT tenant_id, product_sku, min(coverage_days) AS min_coverage_days, count(*) AS positions
+          FROM health_status GROUP BY ALL))
+WHERE rank <= 10
+"""

@@ -50,3 +50,12 @@ def tenant_isolation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic, messages that resend a payload already sent."""
     return landing.replay_audit(Inputs(spark, tables_dir).feed)
+
+
+# DuckDB statements stating what the audits return over the raw feed.
+REPLAY_AUDIT_SQL = """
+SELECT topic, count(*) AS messages, count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END)
+       AS distinct_payloads,
+       count(*) - count(DISTINCT value) - max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS resent
+FROM inventory_feed GROUP BY topic
+"""

@@ -31,3 +31,26 @@ def question_context(spark: SparkSession, tables_dir: str, rows_per_dataset: int
     inp = Inputs(spark, tables_dir)
     routed, evidence, risk, summary = _evidence(inp)
     return questions.question_context(routed, evidence, inp.health, risk, summary, rows_per_dataset)
+
+
+# DuckDB statement stating the keyword routing of the question log.
+QUESTION_ROUTING_SQL = """
+WITH q AS (SELECT question_id, lower(coalesce(question, '')) AS t FROM questions),
+hits AS (
+    SELECT question_id, 'stock_risk' AS dataset FROM q
+    WHERE t LIKE '%risk%' OR t LIKE '%stock out%' OR t LIKE '%stockout%' OR t LIKE '%critical%'
+       OR t LIKE '%run out%' OR t LIKE '%shortage%' OR t LIKE '%empty%' OR t LIKE '%zero%' OR t LIKE '%days%'
+    UNION ALL
+    SELECT question_id, 'overstocked' FROM q
+    WHERE t LIKE '%overstock%' OR t LIKE '%excess%' OR t LIKE '%too much%' OR t LIKE '%surplus%'
+       OR t LIKE '%holding%'
+    UNION ALL
+    SELECT question_id, 'regional' FROM q
+    WHERE t LIKE '%europe%' OR t LIKE '%european%' OR t LIKE '%region%' OR t LIKE '%country%'
+       OR t LIKE '%countries%' OR t LIKE '%germany%' OR t LIKE '%uk%' OR t LIKE '%france%'
+       OR t LIKE '%spain%' OR t LIKE '%italy%'
+)
+SELECT question_id, dataset FROM hits
+UNION ALL
+SELECT question_id, 'inventory' FROM q WHERE question_id NOT IN (SELECT question_id FROM hits)
+"""

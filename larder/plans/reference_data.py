@@ -154,3 +154,27 @@ def role_scoped_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     units, closure, grants, anchors = _org(inp)
     return org.role_scoped_summary(inp.health, grants, anchors, units, closure)
+
+
+# DuckDB statement stating the current forecast per key.
+FORECAST_LATEST_SQL = """
+SELECT tenant_id, product_sku, region, country, period, predicted_demand, confidence, model_version,
+       issued_at, forecast_id
+FROM (SELECT * REPLACE (lower(trim(region)) AS region, lower(trim(country)) AS country) FROM forecasts)
+WHERE region IS NOT NULL AND country IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tenant_id, product_sku, region, country, period
+                           ORDER BY issued_at DESC, forecast_id DESC) = 1
+"""
+
+# DuckDB statement stating each tenant's active organisation closure.
+ORG_CLOSURE_SQL = """
+WITH RECURSIVE active AS (SELECT tenant_id, id, parent_id FROM org_units WHERE is_active),
+walk AS (
+    SELECT tenant_id, id AS ancestor_id, id AS descendant_id, 0 AS depth FROM active
+    UNION ALL
+    SELECT w.tenant_id, p.id, w.descendant_id, w.depth + 1
+    FROM walk w JOIN active c ON c.id = w.ancestor_id AND c.tenant_id = w.tenant_id
+    JOIN active p ON p.id = c.parent_id AND p.tenant_id = c.tenant_id
+)
+SELECT tenant_id, ancestor_id, descendant_id, CAST(depth AS INTEGER) AS depth FROM walk
+"""

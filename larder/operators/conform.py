@@ -160,19 +160,32 @@ def checked_transform(spark: SparkSession, transform: str, schema: T.StructType)
     return F.expr(transform)
 
 
-def _branches(groups: dict[str, list[tuple[str, str]]], exprs: dict[str, Column]) -> Column | None:
-    """CASE over (source_system, tenant) groups, one branch per distinct expression."""
-    out = None
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _branches(groups: dict[str, list[tuple[str, str]]], exprs: dict[str, str]) -> str | None:
+    """SQL CASE over (source_system, tenant) groups, one branch per distinct expression.
+
+    Rendered as one SQL expression so the whole projection of a target is a
+    single parsed expression however many tenants share it.
+    """
+    whens = []
     for key, members in groups.items():
         by_source = defaultdict(list)
         for source, tenant in members:
             by_source[source].append(tenant)
-        cond = None
-        for source, tenants in sorted(by_source.items()):
-            c = (F.col("source_system") == source) & F.col("tenant_id").isin(sorted(tenants))
-            cond = c if cond is None else (cond | c)
-        out = F.when(cond, exprs[key]) if out is None else out.when(cond, exprs[key])
-    return out
+        conds = [f"(source_system = {sql_text(source)} AND tenant_id IN "
+                 f"({', '.join(sql_text(t) for t in sorted(tenants))}))"
+                 for source, tenants in sorted(by_source.items())]
+        whens.append(f"WHEN {' OR '.join(conds)} THEN {exprs[key]}")
+    return f"CASE {' '.join(whens)} END" if whens else None
 
 
 @dataclass
@@ -207,9 +220,10 @@ class Conformer:
     def text_columns(self, spark: SparkSession, use_transforms: bool) -> dict[str, Column]:
         """Each target's value as text, taken from the winning mapping."""
         out = {}
+        checked: dict[tuple[str, str], bool] = {}
         for target in self.targets():
             groups: dict[str, list[tuple[str, str]]] = defaultdict(list)
-            exprs: dict[str, Column] = {}
+            exprs: dict[str, str] = {}
             for tenant, spec in self.specs.items():
                 for source, fields in self.source_fields.items():
                     m = spec.source_mappings(source, fields).get(target)
@@ -217,16 +231,17 @@ class Conformer:
                         continue
                     if use_transforms and m.transform:
                         key = f"{source}|t|{m.transform}"
-                        if key not in exprs:
-                            col = checked_transform(spark, m.transform, self.source_schema[source])
-                            exprs[key] = (col.cast("string") if col is not None else F.lit(None).cast("string"))
+                        if (source, m.transform) not in checked:
+                            ok = checked_transform(spark, m.transform, self.source_schema[source]) is not None
+                            checked[(source, m.transform)] = ok
+                        exprs[key] = (f"CAST(({m.transform}) AS STRING)" if checked[(source, m.transform)]
+                                      else "CAST(NULL AS STRING)")
                     else:
                         key = f"{source}|c|{m.source_field}"
-                        if key not in exprs:
-                            exprs[key] = F.col(m.source_field).cast("string")
+                        exprs[key] = f"CAST({sql_name(m.source_field)} AS STRING)"
                     groups[key].append((source, tenant))
-            col = _branches(groups, exprs)
-            out[target] = col if col is not None else F.lit(None).cast("string")
+            text = _branches(groups, exprs)
+            out[target] = F.expr(text) if text is not None else F.lit(None).cast("string")
         return out
 
     def map_rows(self, spark: SparkSession, rows: DataFrame, use_transforms: bool = True,

@@ -63,21 +63,27 @@ def topic_source(topic: Column | None = None) -> Column:
     return out
 
 
-def decode_json_object(value: Column, schema: T.StructType, corrupt: str) -> tuple[Column, Column]:
-    """Parse ``value`` once; return (struct, is-a-JSON-object flag).
+def parse_json_objects(df: DataFrame, value: str, schema: T.StructType, corrupt: str,
+                       keep: list[Column | str]) -> DataFrame:
+    """``keep`` columns plus the parsed payload ``_p`` and an ``_is_object`` flag.
 
     ``schema`` must hold a string field ``corrupt``.  The parser fills it for
     broken payloads and for well-formed ones with a badly typed field; only
     those rows are checked again with ``json_object_keys``.
+
+    The parse is produced by a one-element ``explode``: a filter on the
+    payload cannot be pushed below the generator, so later predicates on the
+    decoded fields never re-run the parser.
     """
-    text = value.cast("string")
+    text = F.col(value).cast("string")
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": corrupt})
+    out = df.select(*keep, F.col(value).alias("_raw"), F.explode(F.array(parsed)).alias("_p"))
     is_object = (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[corrupt].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
+        F.when(F.col("_p").isNull(), F.lit(False))
+        .when(F.col("_p")[corrupt].isNull(), F.lit(True))
+        .otherwise(F.json_object_keys(F.col("_raw").cast("string")).isNotNull())
     )
-    return parsed, is_object
+    return out.withColumn("_is_object", is_object).drop("_raw")
 
 
 def decode_inventory(feed: DataFrame) -> DataFrame:
@@ -86,24 +92,18 @@ def decode_inventory(feed: DataFrame) -> DataFrame:
     Only the fields of the topic's source are filled.  Adds ``tenant_id``,
     ``source_system`` and ``_is_object``; keeps the broker columns.
     """
-    parsed, is_object = decode_json_object(F.col("value"), PAYLOAD_SCHEMA, _CORRUPT)
     src = F.col("source_system")
     payload = []
     for source, fields in SOURCE_FIELDS.items():
         for f in fields:
             payload.append(F.when(src == source, F.col("_p")[f]).alias(f))
-    return (
-        feed.select(
-            "key", "value", "topic", "partition", "offset", "timestamp",
-            topic_tenant().alias("tenant_id"),
-            topic_source().alias("source_system"),
-            parsed.alias("_p"),
-            is_object.alias("_is_object"),
-        )
-        .select(
-            "tenant_id", "source_system", "key", "value", "topic", "partition", "offset", "timestamp",
-            "_is_object", *payload, *[F.col("_p")[f].alias(f) for f in META_FIELDS],
-        )
+    parsed = parse_json_objects(
+        feed, "value", PAYLOAD_SCHEMA, _CORRUPT,
+        ["key", "value", "topic", "partition", "offset", "timestamp",
+         topic_tenant().alias("tenant_id"), topic_source().alias("source_system")])
+    return parsed.select(
+        "tenant_id", "source_system", "key", "value", "topic", "partition", "offset", "timestamp",
+        "_is_object", *payload, *[F.col("_p")[f].alias(f) for f in META_FIELDS],
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from larder.functions.parse import text_to_double, text_to_timestamp
 from larder.operators.conform import latest_per_key
-from larder.operators.landing import decode_json_object, stamp_lineage, topic_tenant
+from larder.operators.landing import parse_json_objects, stamp_lineage, topic_tenant
 
 # Payload fields of a warehouse master record, in the order they are sent.
 WAREHOUSE_FIELDS = ("LGORT", "LGOBE", "LAND1", "REGIO", "LGTYP", "CAPAC")
@@ -29,9 +29,8 @@ def land_warehouses(feed: DataFrame, run_ts: datetime, job_name: str = "warehous
 
     ``CAPAC`` becomes a double from a JSON number or decimal text, else null.
     """
-    parsed, is_object = decode_json_object(F.col("value"), WAREHOUSE_SCHEMA, _CORRUPT)
-    rows = feed.select("topic", "partition", "offset", topic_tenant().alias("tenant_id"),
-                       parsed.alias("_p"), is_object.alias("_is_object"))
+    rows = parse_json_objects(feed, "value", WAREHOUSE_SCHEMA, _CORRUPT,
+                              ["topic", "partition", "offset", topic_tenant().alias("tenant_id")])
     rows = rows.select("tenant_id", "topic", "partition", "offset", "_is_object",
                        *[F.col("_p")[f].alias(f) for f in WAREHOUSE_FIELDS + WAREHOUSE_META])
     rows = rows.where(F.col("_is_object") & F.col("LGORT").isNotNull()

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from larder.functions.parse import parse_as, text_to_timestamp
 from larder.operators import audit, conform, forecast, health, org, warehouse
+from larder.plans.workspace import shared_dir
 from larder.plans.inputs import DEFAULT_PERIOD, DEFAULT_RUN_TS, HEALTH_COLUMNS, Inputs, select_known
 
 FORECAST_HEALTH_COLUMNS = HEALTH_COLUMNS + ("predicted_demand", "positions_in_group")
@@ -130,6 +131,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _org(inp: Inputs):
+    shared_dir(inp.spark)
     units = inp.table("org_units")
     closure = org.org_closure(units)
     grants = org.active_grants(inp.table("role_grants"), DEFAULT_RUN_TS)
@@ -139,6 +141,7 @@ def _org(inp: Inputs):
 
 def org_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ancestor and descendant pairs of each tenant's active organisation tree."""
+    shared_dir(spark)
     return org.org_closure(Inputs(spark, tables_dir).table("org_units"))
 
 

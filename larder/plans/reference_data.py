@@ -181,3 +181,14 @@ walk AS (
 )
 SELECT tenant_id, ancestor_id, descendant_id, CAST(depth AS INTEGER) AS depth FROM walk
 """
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-period demand per product, region and country learned from stock history."""
+    inp = Inputs(spark, tables_dir)
+    return forecast.forecast_demand(inp.valid, DEFAULT_RUN_TS)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant, the error of the demand model on each month predicted from earlier months."""
+    return forecast.forecast_backtest(Inputs(spark, tables_dir).valid)

@@ -90,3 +90,47 @@ def test_role_scopes(spark):
     summ = {r.grant_id: (r.positions, r.total_quantity) for r in
             org.role_scoped_summary(h, active, org.grant_anchors(active, units, closure), units, closure).collect()}
     assert summ == {1: (1, 5), 2: (1, 5), 3: (2, 6), 4: (0, None)}
+
+
+def test_demand_forecast_recovers_steady_consumption(spark):
+    # Made-up history: 90 days drawing 10 units a day with a restock every 20 days.
+    rows = []
+    q = 1000
+    for day in range(90):
+        if day % 20 == 0:
+            q += 400
+        q -= 10
+        ext = f"2026-{1 + day // 30:02d}-{1 + day % 30:02d}T06:00:00" if day % 30 < 28 else None
+        if ext:
+            rows.append(("a", "P", "W1", q, "Europe", "Germany", ext))
+            rows.append(("a", "P", "W1", q, "Europe", "Germany", ext))   # a resend
+    df = spark.createDataFrame(rows, "tenant_id string, product_sku string, warehouse_code string, quantity int, "
+                                     "_region string, _country string, _extracted_at string")
+    out = forecast.forecast_demand(df, _t("2026-04-01T00:00:00")).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r.period == "2026-04" and (r.region, r.country) == ("europe", "germany")
+    # Held-out check: the true rate is 10 a day, 300 a period; restock days hide one day's draw.
+    assert 270 <= r.predicted_demand <= 310
+    assert r.confidence > 0.9 and r.model_version == forecast.MODEL_VERSION
+
+
+def test_backtest_brute_force(spark):
+    rows = []
+    for m, rate in ((1, 10), (2, 20), (3, 30)):
+        q = 5000
+        for d in range(1, 11):
+            q -= rate
+            rows.append(("a", "P", "W1", q, "eu", "de", f"2026-{m:02d}-{d:02d}T06:00:00"))
+    df = spark.createDataFrame(rows, "tenant_id string, product_sku string, warehouse_code string, quantity int, "
+                                     "_region string, _country string, _extracted_at string")
+    monthly = {r.period: r.demand for r in forecast.monthly_demand(df).collect()}
+    # Month 1: days 2-10 each draw 10 after an observed day, so 10 a day, 300 a period.  Later months
+    # also score their first day against the month before (a restock there, so no draw).
+    assert abs(monthly["2026-01"] - 300) < 1e-9 and abs(monthly["2026-02"] - 9 * 20 / 10 * 30) < 1e-9
+    r = forecast.forecast_backtest(df).first()
+    preds = {"2026-02": monthly["2026-01"], "2026-03": (monthly["2026-02"] * 3 + monthly["2026-01"] * 2) / 5}
+    errs = [preds[p] - monthly[p] for p in preds]
+    assert r.months_scored == 2
+    assert abs(r.mean_abs_error - sum(abs(e) for e in errs) / 2) < 1e-9
+    assert abs(r.mean_bias - sum(errs) / 2) < 1e-9

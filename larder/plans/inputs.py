@@ -48,8 +48,14 @@ class Inputs:
 
     @cached_property
     def feed(self) -> DataFrame:
+        """The feed spread over the task slots, for jobs that decode all of it."""
         return spread(self.table("inventory_feed"))
 
+    @cached_property
+    def raw_feed(self) -> DataFrame:
+        """The feed as stored, for per-tenant jobs that each read a few topics."""
+        return self.table("inventory_feed")
+
     @cached_property
     def inventory_specs(self) -> dict[str, conform.ObjectSpec]:
         return conform.load_object_specs(self.table("business_objects"), self.table("object_fields"),

@@ -4,7 +4,8 @@ Each tenant is processed as its own Spark job reading only its own input: the
 feed is filtered to the tenant's topics (a Kafka reader would subscribe to just
 those topics), Silver reads only the tenant's Bronze root and Gold only its
 newest Silver snapshot.  Tenant jobs run concurrently from a thread pool so
-small tenants do not leave the cluster idle.  Row counts are read back from
+small tenants do not leave the cluster idle (more threads than cores, as a
+tenant's job spends much of its time committing files).  Row counts are read back from
 what was written: Parquet answers a count from file footers.
 """
 
@@ -58,13 +59,19 @@ class Written:
     row_count: int
 
 
-def _run_all(tasks, parallel: int):
+def build_all(make, items, parallel: int = 16) -> list:
+    """``make(item)`` for each item from a thread pool.
+
+    Opening a table lists its folder on the driver; doing it for many tenants
+    at once overlaps those listings.
+    """
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return [r for r in pool.map(lambda f: f(), tasks) if r is not None]
+        return list(pool.map(make, items))
 
 
-def _count(df: DataFrame, where=None) -> int:
-    return (df.where(where) if where is not None else df).count()
+def _run_all(tasks, parallel: int):
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return [r for r in pool.map(lambda f: f(), tasks) if r is not None]
 
 
 def landed_topics(feed: DataFrame, run_ts: datetime) -> dict[tuple[str, str], tuple[list[str], int]]:
@@ -79,7 +86,7 @@ def landed_topics(feed: DataFrame, run_ts: datetime) -> dict[tuple[str, str], tu
 
 
 def land_bronze(spark: SparkSession, feed: DataFrame, root: str, run_ts: datetime,
-                tenants: list[str] | None = None, parallel: int = 8) -> list[Written]:
+                tenants: list[str] | None = None, parallel: int = 16) -> list[Written]:
     """Append every tenant's valid messages to its Bronze root; skip tenants with none.
 
     One pass counts the valid rows per topic; that count is the report of rows
@@ -108,32 +115,58 @@ def _merge(written: list[Written]) -> list[Written]:
 
 def read_bronze(spark: SparkSession, root: str, tenant: str) -> DataFrame:
     """All Bronze inventory rows of one tenant, every source and run date."""
-    parts = [lake.read_layer(spark, root, "bronze", tenant, INVENTORY, bronze_schema(), source=s)
-             for s in landing.SOURCE_FIELDS]
+    parts = build_all(lambda s: lake.read_layer(spark, root, "bronze", tenant, INVENTORY, bronze_schema(), source=s),
+                      list(landing.SOURCE_FIELDS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def counts_by_tenant(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row count of each tenant's table, all tenants in one job (zero when empty)."""
+    out = {t: 0 for t in frames}
+    if not frames:
+        return out
+    union = None
+    for t, df in frames.items():
+        part = df.select(F.lit(t).alias("_tenant"))
+        union = part if union is None else union.unionByName(part)
+    for r in union.groupBy("_tenant").count().collect():
+        out[r["_tenant"]] = r["count"]
+    return out
+
+
 def refresh_silver(spark: SparkSession, root: str, specs: dict[str, conform.ObjectSpec], tenants: list[str],
-                   run_ts: datetime, parallel: int = 8) -> list[Written]:
+                   run_ts: datetime, parallel: int = 16) -> list[Written]:
     """Rebuild each tenant's current positions from all of its Bronze and snapshot them."""
 
     def one(tenant: str):
         def task():
-            if tenant not in specs:
-                return None
             bronze = read_bronze(spark, root, tenant).select(*landing.BRONZE_COLUMNS)
             positions = conform.silver_positions(spark, bronze, inventory_conformer({tenant: specs[tenant]}), run_ts)
-            positions = select_known(positions, SILVER_COLUMNS)
-            lake.write_silver_snapshot(positions, root, tenant, INVENTORY, run_ts)
-            written = lake.read_layer(spark, root, "silver", tenant, INVENTORY, silver_schema())
-            n = _count(written, run_date_filter(run_ts))
-            return Written(tenant, "silver", n)
+            lake.write_silver_snapshot(select_known(positions, SILVER_COLUMNS), root, tenant, INVENTORY, run_ts)
+            return tenant
         return task
 
-    return _run_all([one(t) for t in tenants], parallel)
+    done = _run_all([one(t) for t in tenants if t in specs], parallel)
+    frames = build_all(lambda t: lake.read_layer(spark, root, "silver", t, INVENTORY, silver_schema()), done)
+    written = {t: f.where(run_date_filter(run_ts)) for t, f in zip(done, frames)}
+    return [Written(t, "silver", n) for t, n in sorted(counts_by_tenant(written).items())]
+
+
+def newest_dates(spark: SparkSession, root: str, tenants: list[str]) -> dict[str, tuple[str, str, str]]:
+    """Newest Silver run date of each tenant, read from partition values in one job."""
+    frames = [f.select(F.lit(t).alias("_tenant"), F.concat_ws("-", "year", "month", "day").alias("_d"))
+              for t, f in zip(tenants, build_all(
+                  lambda t: lake.read_layer(spark, root, "silver", t, INVENTORY, silver_schema()), tenants))]
+    if not frames:
+        return {}
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    rows = union.groupBy("_tenant").agg(F.max("_d").alias("d")).collect()
+    return {r["_tenant"]: tuple(r.d.split("-")) for r in rows if r.d is not None}
 
 
 def newest_snapshot(silver: DataFrame) -> DataFrame | None:
@@ -157,41 +190,42 @@ class GoldRun:
 
 
 def publish_gold(spark: SparkSession, root: str, tenants: list[str], run_ts: datetime,
-                 parallel: int = 8, k: int = 10) -> GoldRun:
+                 parallel: int = 16, k: int = 10) -> GoldRun:
     """Replace each tenant's Gold tables from its newest Silver snapshot.
 
     Health is written once; the summary and risk tables are derived from the
-    written health, so Silver is not recomputed for them.
+    written health, so Silver is not recomputed for them.  Tenants without a
+    Silver snapshot write nothing.
     """
-    reports: dict[str, tuple[DataFrame, DataFrame]] = {}
+    dates = newest_dates(spark, root, tenants)
 
     def one(tenant: str):
         def task():
+            y, m, d = dates[tenant]
             silver = lake.read_layer(spark, root, "silver", tenant, INVENTORY, silver_schema())
-            current = newest_snapshot(silver)
-            if current is None:
-                return None
-            current = current.select(*SILVER_COLUMNS)
-            out = []
-            lake.write_gold(health.inventory_health(current), root, tenant, "inventory_health")
+            current = silver.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+            lake.write_gold(health.inventory_health(current.select(*SILVER_COLUMNS)), root, tenant,
+                            "inventory_health")
             h = read_gold(spark, root, tenant, "inventory_health")
-            out.append(Written(tenant, "inventory_health", _count(h)))
-            summary = select_known(health.regional_summary(h, run_ts), SUMMARY_COLUMNS)
-            lake.write_gold(summary, root, tenant, "regional_summary")
+            lake.write_gold(select_known(health.regional_summary(h, run_ts), SUMMARY_COLUMNS), root, tenant,
+                            "regional_summary")
             lake.write_gold(health.stock_risk(h), root, tenant, "stock_risk")
-            for table in ("regional_summary", "stock_risk"):
-                out.append(Written(tenant, table, _count(read_gold(spark, root, tenant, table))))
-            reports[tenant] = (health.critical_positions(h, k), health.top_overstock(h, k))
-            return out
+            return tenant
         return task
 
-    written = [w for ws in _run_all([one(t) for t in tenants], parallel) for w in ws]
+    done = sorted(_run_all([one(t) for t in tenants if t in dates], parallel))
+    written = []
+    for table in ("inventory_health", "regional_summary", "stock_risk"):
+        frames = build_all(lambda t: read_gold(spark, root, t, table), done)
+        counts = counts_by_tenant(dict(zip(done, frames)))
+        written += [Written(t, table, n) for t, n in counts.items()]
+    healths = build_all(lambda t: read_gold(spark, root, t, "inventory_health"), done)
     crit = over = None
-    for c, o in reports.values():
+    for h in healths:
+        c, o = health.critical_positions(h, k), health.top_overstock(h, k)
         crit = c if crit is None else crit.unionByName(c)
         over = o if over is None else over.unionByName(o)
-    return GoldRun(written, crit, over)
-
+    return GoldRun(sorted(written, key=lambda w: (w.tenant_id, w.layer)), crit, over)
 
 def summary_schema() -> T.StructType:
     longs = ("total_quantity", "total_available", "total_reserved", "warehouse_count", "critical_warehouses",
@@ -218,7 +252,7 @@ def read_gold(spark: SparkSession, root: str, tenant: str, table: str, with_part
 
 
 def medallion_refresh(spark: SparkSession, feed: DataFrame, specs: dict[str, conform.ObjectSpec], root: str,
-                      run_ts: datetime, parallel: int = 8) -> list[Written]:
+                      run_ts: datetime, parallel: int = 16) -> list[Written]:
     """Bronze landing, Silver transform and Gold publish in order for every tenant.
 
     A stage that writes nothing for a tenant ends that tenant's run.

@@ -27,7 +27,7 @@ def _landed(spark: SparkSession, tables_dir: str, purpose: str, runs=(DEFAULT_RU
     root = new_workspace(spark, purpose)
     written = []
     for ts in runs:
-        written += jobs.land_bronze(spark, inp.feed, root, ts)
+        written += jobs.land_bronze(spark, inp.raw_feed, root, ts)
     tenants = sorted({w.tenant_id for w in written})
     return inp, root, tenants
 
@@ -42,14 +42,15 @@ def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
 def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every tenant's messages into Bronze and read the landed rows back."""
     inp, root, tenants = _landed(spark, tables_dir, "bronze-landing")
-    frames = [jobs.read_bronze(spark, root, t).select(*landing.BRONZE_COLUMNS) for t in tenants]
+    frames = [f.select(*landing.BRONZE_COLUMNS) for f in jobs.build_all(lambda t: jobs.read_bronze(spark, root, t),
+                                                                         tenants)]
     return _union(frames, inp.bronze.limit(0))
 
 
 def bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the same feed in two runs; Bronze then holds every row once per run."""
     inp, root, tenants = _landed(spark, tables_dir, "bronze-append", runs=(DEFAULT_RUN_TS, SECOND_RUN_TS))
-    frames = [jobs.read_bronze(spark, root, t) for t in tenants]
+    frames = jobs.build_all(lambda t: jobs.read_bronze(spark, root, t), tenants)
     return _union(frames, inp.bronze.limit(0)).select(*landing.BRONZE_COLUMNS, *_PLACE_DATE)
 
 
@@ -62,7 +63,8 @@ def _silvered(spark, tables_dir, purpose, runs=(DEFAULT_RUN_TS,)):
 
 
 def _read_silver(spark, root, tenants) -> DataFrame:
-    frames = [lake.read_layer(spark, root, "silver", t, jobs.INVENTORY, jobs.silver_schema()) for t in tenants]
+    frames = jobs.build_all(lambda t: lake.read_layer(spark, root, "silver", t, jobs.INVENTORY, jobs.silver_schema()),
+                            tenants)
     empty = spark.createDataFrame([], jobs.silver_schema()).withColumns({c: F.lit(None).cast("string")
                                                                           for c in _PLACE_DATE})
     return _union(frames, empty).select(*SILVER_COLUMNS, *_PLACE_DATE)
@@ -112,7 +114,7 @@ def gold_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_gold_all(spark, root, tenants, table) -> DataFrame:
-    frames = [jobs.read_gold(spark, root, t, table) for t in tenants]
+    frames = jobs.build_all(lambda t: jobs.read_gold(spark, root, t, table), tenants)
     return _union(frames, spark.createDataFrame([], jobs.GOLD_SCHEMAS[table]()))
 
 
@@ -120,7 +122,7 @@ def gold_filtered_read(spark: SparkSession, tables_dir: str, table: str = "inven
                        filters: dict[str, object] | None = None) -> DataFrame:
     """Each tenant's Gold table with an AND of column equality filters."""
     _, root, tenants, _ = _golden(spark, tables_dir, "gold-filtered-read")
-    frames = [filtered_gold(spark, root, t, table, filters or {}) for t in tenants]
+    frames = jobs.build_all(lambda t: filtered_gold(spark, root, t, table, filters or {}), tenants)
     return _union(frames, spark.createDataFrame([], jobs.GOLD_SCHEMAS[table]()))
 
 
@@ -146,7 +148,7 @@ def health_by_country(spark: SparkSession, tables_dir: str, country: str | None
     """Each tenant's published health, optionally for one country (exact match)."""
     _, root, tenants, _ = _golden(spark, tables_dir, "health-by-country")
     filters = {"_country": country} if country else {}
-    frames = [filtered_gold(spark, root, t, "inventory_health", filters) for t in tenants]
+    frames = jobs.build_all(lambda t: filtered_gold(spark, root, t, "inventory_health", filters), tenants)
     return _union(frames, spark.createDataFrame([], jobs.health_schema())).select(*HEALTH_COLUMNS)
 
 
@@ -154,7 +156,7 @@ def summary_by_region(spark: SparkSession, tables_dir: str, region: str | None =
     """Each tenant's published regional summary, optionally for one region."""
     _, root, tenants, _ = _golden(spark, tables_dir, "summary-by-region")
     filters = {"_region": region} if region else {}
-    frames = [filtered_gold(spark, root, t, "regional_summary", filters) for t in tenants]
+    frames = jobs.build_all(lambda t: filtered_gold(spark, root, t, "regional_summary", filters), tenants)
     return _union(frames, spark.createDataFrame([], jobs.summary_schema())).select(*SUMMARY_COLUMNS)
 
 
@@ -162,7 +164,7 @@ def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled refresh of every tenant; rows written per tenant and layer."""
     inp = Inputs(spark, tables_dir)
     root = new_workspace(spark, "medallion-refresh")
-    written = jobs.medallion_refresh(spark, inp.feed, inp.inventory_specs, root, DEFAULT_RUN_TS)
+    written = jobs.medallion_refresh(spark, inp.raw_feed, inp.inventory_specs, root, DEFAULT_RUN_TS)
     return jobs.written_frame(spark, written, "layer")
 
 

@@ -28,7 +28,7 @@ def incremental_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_available(_feed_stream(spark, tables_dir), IncrementalLanding(root), f"{root}/_checkpoint")
     feed = Inputs(spark, tables_dir).table("inventory_feed")
     tenants = sorted(r.t for r in feed.select(landing.topic_tenant().alias("t")).distinct().collect())
-    frames = [jobs.read_bronze(spark, root, t) for t in tenants]
+    frames = jobs.build_all(lambda t: jobs.read_bronze(spark, root, t), tenants)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -251,6 +251,22 @@ def read_gold(spark: SparkSession, root: str, tenant: str, table: str, with_part
     return df if with_partitions else df.select(*schema.fieldNames())
 
 
+def scan_layer(spark: SparkSession, root: str, tenant: str, layer: str, obj: str) -> DataFrame:
+    """All of one tenant's rows of a layer's object, with partition values as text.
+
+    ``obj`` is ``inventory`` for Bronze and Silver, or a Gold table name.
+    """
+    if layer == "bronze":
+        if obj.lower() != INVENTORY:
+            raise ValueError(f"Bronze holds {INVENTORY!r}, not {obj!r}")
+        return read_bronze(spark, root, tenant)
+    if layer == "silver":
+        return lake.read_layer(spark, root, "silver", tenant, obj, silver_schema())
+    if layer == "gold":
+        return read_gold(spark, root, tenant, obj.lower(), with_partitions=True)
+    raise ValueError(f"unknown layer {layer!r}; expected bronze, silver or gold")
+
+
 def medallion_refresh(spark: SparkSession, feed: DataFrame, specs: dict[str, conform.ObjectSpec], root: str,
                       run_ts: datetime, parallel: int = 16) -> list[Written]:
     """Bronze landing, Silver transform and Gold publish in order for every tenant.

@@ -77,12 +77,17 @@ def silver_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_silver(spark, root, tenants).where(jobs.run_date_filter(DEFAULT_RUN_TS))
 
 
-def layer_scan(spark: SparkSession, tables_dir: str, layer: str = "silver") -> DataFrame:
-    """Every row of each tenant's Silver inventory after snapshots on two run dates."""
+def layer_scan(spark: SparkSession, tables_dir: str, layer: str = "silver", obj: str = "inventory") -> DataFrame:
+    """Every row of each tenant's table in a layer, after Silver snapshots on two run dates."""
     if layer not in LAYERS:
-        raise ValueError(f"unknown layer {layer!r}")
+        raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
     inp, root, tenants = _silvered(spark, tables_dir, "layer-scan", runs=(DEFAULT_RUN_TS, SECOND_RUN_TS))
-    return _read_silver(spark, root, tenants)
+    if layer == "gold":
+        jobs.publish_gold(spark, root, tenants, SECOND_RUN_TS)
+    frames = jobs.build_all(lambda t: jobs.scan_layer(spark, root, t, layer, obj), tenants)
+    if layer == "silver":
+        return _union(frames, _read_silver(spark, root, [])).select(*SILVER_COLUMNS, *_PLACE_DATE)
+    return _union(frames, frames[0].limit(0)) if frames else _read_silver(spark, root, [])
 
 
 def tenant_scoped_read(spark: SparkSession, tables_dir: str, region: str | None = None,

@@ -239,7 +239,15 @@ def summary_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-GOLD_SCHEMAS = {"inventory_health": health_schema, "stock_risk": health_schema, "regional_summary": summary_schema}
+def forecast_health_schema() -> T.StructType:
+    return T.StructType(health_schema().fields + [T.StructField("predicted_demand", T.IntegerType()),
+                                                  T.StructField("positions_in_group", T.LongType())])
+
+
+GOLD_SCHEMAS = {"inventory_health": health_schema, "stock_risk": health_schema, "regional_summary": summary_schema,
+                "forecast_health": forecast_health_schema, "forecast_stock_risk": forecast_health_schema,
+                "forecast_regional_summary": summary_schema}
+FORECAST_TABLES = ("forecast_health", "forecast_regional_summary", "forecast_stock_risk")
 
 
 def read_gold(spark: SparkSession, root: str, tenant: str, table: str, with_partitions: bool = False) -> DataFrame:
@@ -251,6 +259,51 @@ def read_gold(spark: SparkSession, root: str, tenant: str, table: str, with_part
     return df if with_partitions else df.select(*schema.fieldNames())
 
 
+def read_forecast_gold(spark: SparkSession, root: str, tenant: str, table: str, period: str) -> DataFrame:
+    """One tenant's forecast Gold table for one period."""
+    schema = GOLD_SCHEMAS[table]()
+    df = lake.read_layer(spark, root, "gold", tenant, table, schema, partitions=("period",) + lake.GOLD_PARTITIONS)
+    return df.where(F.col("period") == period).select(*schema.fieldNames())
+
+
+def publish_forecast_gold(spark: SparkSession, root: str, tenants: list[str], forecasts: DataFrame, period: str,
+                          run_ts: datetime, parallel: int = 16) -> list[Written]:
+    """Replace each tenant's forecast-based Gold tables for one period.
+
+    Health uses the period's forecast demand; the summary and risk tables are
+    derived from the written health by the same rules as the flat-estimate
+    tables.  Each period is its own folder, replaced whole.
+    """
+    from larder.operators import forecast as fc
+    from larder.plans.reference_data import FORECAST_HEALTH_COLUMNS
+
+    dates = newest_dates(spark, root, tenants)
+
+    def one(tenant: str):
+        def task():
+            y, m, d = dates[tenant]
+            silver = lake.read_layer(spark, root, "silver", tenant, INVENTORY, silver_schema())
+            current = silver.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+            h = health.inventory_health(current.select(*SILVER_COLUMNS))
+            scored = fc.forecast_coverage(h, forecasts.where(F.col("tenant_id") == tenant), period)
+            lake.write_gold_period(select_known(scored, FORECAST_HEALTH_COLUMNS), root, tenant, "forecast_health",
+                                   period)
+            written = read_forecast_gold(spark, root, tenant, "forecast_health", period)
+            summary = select_known(health.regional_summary(written, run_ts, job_name="forecast_gold_refresh"),
+                                   SUMMARY_COLUMNS)
+            lake.write_gold_period(summary, root, tenant, "forecast_regional_summary", period)
+            lake.write_gold_period(health.stock_risk(written), root, tenant, "forecast_stock_risk", period)
+            return tenant
+        return task
+
+    done = sorted(_run_all([one(t) for t in tenants if t in dates], parallel))
+    out = []
+    for table in FORECAST_TABLES:
+        frames = build_all(lambda t: read_forecast_gold(spark, root, t, table, period), done)
+        out += [Written(t, table, n) for t, n in counts_by_tenant(dict(zip(done, frames))).items()]
+    return sorted(out, key=lambda w: (w.tenant_id, w.layer))
+
+
 def scan_layer(spark: SparkSession, root: str, tenant: str, layer: str, obj: str) -> DataFrame:
     """All of one tenant's rows of a layer's object, with partition values as text.
 

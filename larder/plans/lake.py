@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.layout import LAYERS, check_segment
 from larder.operators import landing
 from larder.plans import jobs
-from larder.plans.inputs import (DEFAULT_RUN_TS, HEALTH_COLUMNS, SECOND_RUN_TS, SILVER_COLUMNS, SUMMARY_COLUMNS,
+from larder.plans.inputs import (DEFAULT_PERIOD, DEFAULT_RUN_TS, HEALTH_COLUMNS, SECOND_RUN_TS, SILVER_COLUMNS, SUMMARY_COLUMNS,
                                  Inputs)
 from larder.plans.workspace import new_workspace
 from larder.sources import lake
@@ -165,6 +165,13 @@ def summary_by_region(spark: SparkSession, tables_dir: str, region: str | None =
     return _union(frames, spark.createDataFrame([], jobs.summary_schema())).select(*SUMMARY_COLUMNS)
 
 
+def forecast_gold_refresh(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Publish forecast-based Gold tables for a period; rows per tenant and table."""
+    inp, root, tenants = _silvered(spark, tables_dir, "forecast-gold-refresh")
+    written = jobs.publish_forecast_gold(spark, root, tenants, inp.table("forecasts"), period, DEFAULT_RUN_TS)
+    return jobs.written_frame(spark, written, "table_name")
+
+
 def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled refresh of every tenant; rows written per tenant and layer."""
     inp = Inputs(spark, tables_dir)

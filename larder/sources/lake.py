@@ -83,6 +83,17 @@ def write_gold(rows: DataFrame, root: str, tenant: str, table: str,
     return path
 
 
+def write_gold_period(rows: DataFrame, root: str, tenant: str, table: str, period: str) -> str:
+    """Replace one period of a tenant's period-keyed Gold table; other periods stay."""
+    if not period or "/" in period or ".." in period:
+        raise ValueError(f"invalid period {period!r}")
+    path = object_root(root, "gold", tenant, table) + f"period={period}/"
+    out = with_place_partitions(_rename_clashes(rows, GOLD_PARTITIONS + ("period",)))
+    (_balanced(out, GOLD_PARTITIONS)
+     .write.mode("overwrite").partitionBy(*GOLD_PARTITIONS).parquet(path))
+    return path
+
+
 def _partition_fields(layer: str) -> tuple[str, ...]:
     if layer == "bronze":
         return BRONZE_PARTITIONS

@@ -1,0 +1,19 @@
+"""Broadcast only what is shown to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a join side is shipped to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The side is counted first, so the hint is never given to a side that has
+    grown; a larger side keeps the shuffle join (where adaptive execution
+    splits skewed keys).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -12,6 +12,7 @@ what was written: Parquet answers a count from file footers.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
@@ -86,18 +87,21 @@ def landed_topics(feed: DataFrame, run_ts: datetime) -> dict[tuple[str, str], tu
 
 
 def land_bronze(spark: SparkSession, feed: DataFrame, root: str, run_ts: datetime,
-                tenants: list[str] | None = None, parallel: int = 16) -> list[Written]:
+                tenants: list[str] | None = None, parallel: int = 16,
+                feed_for: Callable[[list[str]], DataFrame] | None = None) -> list[Written]:
     """Append every tenant's valid messages to its Bronze root; skip tenants with none.
 
     One pass counts the valid rows per topic; that count is the report of rows
     written and decides which tenants write at all.  Each tenant's write then
-    reads only its own topics.
+    reads only its own topics: ``feed_for(topics)`` when given (a broker read
+    subscribed to those topics), else ``feed`` filtered to them.
     """
     plan = landed_topics(feed, run_ts)
+    source_of = feed_for or (lambda topics: feed.where(F.col("topic").isin(topics)))
 
     def one(tenant: str, source: str, topics: list[str]):
         def task():
-            rows = landing.land_inventory(feed.where(F.col("topic").isin(topics)), run_ts)
+            rows = landing.land_inventory(source_of(topics), run_ts)
             lake.append_bronze(rows, root, tenant, source, INVENTORY, run_ts)
         return task
 

@@ -173,6 +173,15 @@ def feed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(path)
 
 
+def kafka_stream(spark: SparkSession, servers: str, pattern: str, max_offsets: int | None = None) -> DataFrame:
+    """Broker topics matching ``pattern`` read as a stream from the earliest offset."""
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribePattern", pattern).option("startingOffsets", "earliest"))
+    if max_offsets:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets)
+    return reader.load()
+
+
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None):
     """Process everything available now through ``handler`` and stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)

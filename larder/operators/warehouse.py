@@ -19,7 +19,6 @@ WAREHOUSE_META = ("_source_system", "_tenant_id", "_region", "_country", "_extra
 _CORRUPT = "_unparsed"
 WAREHOUSE_SCHEMA = T.StructType([T.StructField(f, T.StringType())
                                  for f in WAREHOUSE_FIELDS + WAREHOUSE_META + (_CORRUPT,)])
-WAREHOUSE_TOPIC_SUFFIX = ".sap.warehouse"
 
 LANDED_COLUMNS = (("tenant_id", "topic", "partition", "offset") + WAREHOUSE_FIELDS + WAREHOUSE_META
                   + ("_landed_at", "_job_name"))

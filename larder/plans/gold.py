@@ -5,7 +5,6 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import health as H
 from larder.plans.inputs import HEALTH_COLUMNS, SUMMARY_COLUMNS, Inputs, select_known

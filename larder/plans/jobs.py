@@ -173,26 +173,6 @@ def newest_dates(spark: SparkSession, root: str, tenants: list[str]) -> dict[str
     return {r["_tenant"]: tuple(r.d.split("-")) for r in rows if r.d is not None}
 
 
-def newest_snapshot(silver: DataFrame) -> DataFrame | None:
-    """Rows of the newest run date in a Silver table, None when it holds none.
-
-    Only partition columns are read to find the date.
-    """
-    date = F.concat_ws("-", "year", "month", "day")
-    newest = silver.select(F.max(date).alias("d")).first()
-    if newest is None or newest.d is None:
-        return None
-    y, m, d = newest.d.split("-")
-    return silver.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-
-
-@dataclass
-class GoldRun:
-    written: list[Written]
-    critical: DataFrame | None
-    overstock: DataFrame | None
-
-
 def publish_gold(spark: SparkSession, root: str, tenants: list[str], run_ts: datetime,
                  parallel: int = 16, k: int = 10) -> GoldRun:
     """Replace each tenant's Gold tables from its newest Silver snapshot.

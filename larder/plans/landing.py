@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import landing
 from larder.plans.inputs import Inputs
@@ -32,11 +31,6 @@ def lineage_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).bronze.select("topic", "partition", "offset", "_landed_at", "_job_name")
 
 
-def bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze rows of every tenant for the default run, without writing."""
-    return Inputs(spark, tables_dir).bronze
-
-
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages landing drops, each with its first failing reason."""
     return landing.landing_rejects(Inputs(spark, tables_dir).feed).drop("tenant_id")

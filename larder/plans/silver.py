@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import conform
 from larder.plans.inputs import SILVER_COLUMNS, Inputs, select_known

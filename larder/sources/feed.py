@@ -47,8 +47,3 @@ def read_kafka(spark: SparkSession, servers: str, topics: str | None = None,
               .option("endingOffsets", "latest"))
     reader = reader.option("subscribePattern", pattern) if pattern else reader.option("subscribe", topics)
     return reader.load()
-
-
-def tenant_topic_filter(tenant: str):
-    """Predicate keeping the topics of one tenant (``<tenant>.<source>.<object>``)."""
-    return F.col("topic").startswith(tenant + ".")

@@ -173,6 +173,15 @@ def newest_dates(spark: SparkSession, root: str, tenants: list[str]) -> dict[str
     return {r["_tenant"]: tuple(r.d.split("-")) for r in rows if r.d is not None}
 
 
+@dataclass
+class GoldRun:
+    """Rows written per tenant and table, and the run's two reports."""
+
+    written: list[Written]
+    critical: DataFrame | None
+    overstock: DataFrame | None
+
+
 def publish_gold(spark: SparkSession, root: str, tenants: list[str], run_ts: datetime,
                  parallel: int = 16, k: int = 10) -> GoldRun:
     """Replace each tenant's Gold tables from its newest Silver snapshot.

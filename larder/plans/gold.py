@@ -132,3 +132,34 @@ SELECT * FROM (
           FROM health_status GROUP BY ALL))
 WHERE rank <= 10
 """
+
+STOCK_RISK_SQL = POSITIONS_CTE + """
+SELECT * EXCLUDE (extracted_ts, topic, "partition", "offset", "timestamp") FROM health_status
+WHERE stock_status IN ('CRITICAL', 'OUT_OF_STOCK', 'OVERSTOCKED')
+"""
+
+REGIONAL_SUMMARY_SQL = POSITIONS_CTE + """
+SELECT tenant_id, _region, _country, product_sku,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(available_qty) AS BIGINT) AS total_available,
+       CAST(sum(reserved_qty) AS BIGINT) AS total_reserved,
+       sum(CAST(round(coverage_days * 10) AS BIGINT)) / count(coverage_days) / 10.0 AS avg_coverage_days,
+       min(coverage_days) AS min_coverage_days, max(coverage_days) AS max_coverage_days,
+       count(*) AS warehouse_count,
+       count(*) FILTER (WHERE stock_status = 'CRITICAL') AS critical_warehouses,
+       count(*) FILTER (WHERE stock_status = 'OVERSTOCKED') AS overstocked_warehouses,
+       CASE WHEN min(coverage_days) <= 7 THEN 'CRITICAL' WHEN min(coverage_days) <= 14 THEN 'LOW'
+            WHEN sum(CAST(round(coverage_days * 10) AS BIGINT)) / count(coverage_days) / 10.0 >= 90
+            THEN 'OVERSTOCKED' ELSE 'HEALTHY' END AS region_stock_status,
+       TIMESTAMPTZ '2026-05-06 00:00:00+00' AS _gold_processed_at, 'gold_aggregate' AS _gold_job
+FROM health_status GROUP BY tenant_id, _region, _country, product_sku
+"""
+
+CRITICAL_POSITIONS_SQL = POSITIONS_CTE + """
+SELECT * FROM (
+    SELECT tenant_id,
+           CAST(row_number() OVER (PARTITION BY tenant_id ORDER BY coverage_days, product_sku, warehouse_code)
+                AS INTEGER) AS rank,
+           product_sku, warehouse_code, _country, quantity, coverage_days, stock_status
+    FROM health_status WHERE stock_status IN ('CRITICAL', 'OUT_OF_STOCK'))
+WHERE rank <= 10
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import landing
@@ -53,3 +55,24 @@ SELECT topic, count(*) AS messages, count(DISTINCT value) + max(CASE WHEN value
        count(*) - count(DISTINCT value) - max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS resent
 FROM inventory_feed GROUP BY topic
 """
+
+_DECODED_CTE = (Path(__file__).with_name("inventory_positions.sql")).read_text()
+
+LANDING_REJECTS_SQL = _DECODED_CTE + """
+SELECT topic, "partition", "offset",
+       CASE WHEN NOT is_obj THEN 'invalid_json'
+            WHEN (source_system = 'sap_erp' AND (MATNR IS NULL OR LGORT IS NULL))
+              OR (source_system = 'wms_cloud' AND (item IS NULL OR site IS NULL))
+              OR source_system IS NULL THEN 'missing_key'
+            ELSE 'tenant_mismatch' END AS reason
+FROM fields
+WHERE NOT (is_obj
+      AND ((source_system = 'sap_erp' AND MATNR IS NOT NULL AND LGORT IS NOT NULL)
+        OR (source_system = 'wms_cloud' AND item IS NOT NULL AND site IS NOT NULL))
+      AND _tenant_id IS NOT NULL AND _tenant_id = tenant_id)
+"""
+
+TENANT_ISOLATION_AUDIT_SQL = _DECODED_CTE + """
+SELECT tenant_id AS topic_tenant, _tenant_id AS payload_tenant, count(*) AS n
+FROM fields WHERE is_obj AND _tenant_id IS DISTINCT FROM tenant_id GROUP BY ALL
+"""

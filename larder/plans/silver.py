@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import conform
@@ -56,3 +58,19 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current position per tenant, product and warehouse (the Silver rows)."""
     return select_known(Inputs(spark, tables_dir).silver, SILVER_COLUMNS)
+
+
+# DuckDB statements stating the current positions, over the raw tables as views.
+POSITIONS_CTE = (Path(__file__).with_name("inventory_positions.sql")).read_text()
+
+LATEST_PER_KEY_SQL = POSITIONS_CTE + """
+SELECT tenant_id, product_sku, warehouse_code, quantity, reserved_qty, available_qty, _extracted_at FROM positions
+"""
+
+SILVER_TRANSFORM_SQL = POSITIONS_CTE + """
+SELECT tenant_id, product_sku, warehouse_code, quantity, reserved_qty, available_qty, last_counted,
+       _source_system, _region, _country, _extracted_at, _batch_id,
+       TIMESTAMPTZ '2026-05-06 00:00:00+00' AS _silver_processed_at, 'silver_transform' AS _silver_job,
+       'inventory' AS _object_name
+FROM positions
+"""

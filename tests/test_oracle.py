@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from larder.plans import gold, landing, questions, reference_data
+from larder.plans import gold, landing, questions, reference_data, silver
 
 TABLES = ("inventory_feed", "business_objects", "object_fields", "source_mappings", "forecasts", "questions",
           "org_units")
@@ -23,7 +23,7 @@ def _order(row):
 
 def _same(spark_df, con, sql, cols):
     got = sorted((tuple(r[c] for c in cols) for r in spark_df.select(*cols).collect()), key=_order)
-    want = sorted((tuple(r) for r in con.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()), key=_order)
+    want = sorted((tuple(r) for r in con.execute(f"SELECT {', '.join(f'"{c}"' for c in cols)} FROM ({sql})").fetchall()), key=_order)
     assert len(got) == len(want)
     assert got == want
 
@@ -33,6 +33,20 @@ def _same(spark_df, con, sql, cols):
      ["tenant_id", "product_sku", "warehouse_code", "quantity", "reserved_qty", "available_qty", "coverage_days",
       "stock_status", "risk_flag", "_extracted_at"]),
     (gold.status_counts, gold.STATUS_COUNTS_SQL, ["tenant_id", "stock_status", "n"]),
+    (gold.stock_risk, gold.STOCK_RISK_SQL, ["tenant_id", "product_sku", "warehouse_code", "quantity", "stock_status",
+                                            "risk_flag"]),
+    (gold.regional_summary, gold.REGIONAL_SUMMARY_SQL,
+     ["tenant_id", "_region", "_country", "product_sku", "total_quantity", "total_available", "total_reserved",
+      "avg_coverage_days", "min_coverage_days", "max_coverage_days", "warehouse_count", "critical_warehouses",
+      "overstocked_warehouses", "region_stock_status"]),
+    (gold.critical_positions, gold.CRITICAL_POSITIONS_SQL,
+     ["tenant_id", "rank", "product_sku", "warehouse_code", "quantity", "coverage_days", "stock_status"]),
+    (silver.latest_per_key, silver.LATEST_PER_KEY_SQL,
+     ["tenant_id", "product_sku", "warehouse_code", "quantity", "reserved_qty", "available_qty"]),
+    (silver.silver_transform, silver.SILVER_TRANSFORM_SQL,
+     ["tenant_id", "product_sku", "warehouse_code", "last_counted", "_region", "_country", "_silver_job"]),
+    (landing.landing_rejects, landing.LANDING_REJECTS_SQL, ["topic", "partition", "offset", "reason"]),
+    (landing.tenant_isolation_audit, landing.TENANT_ISOLATION_AUDIT_SQL, ["topic_tenant", "payload_tenant", "n"]),
     (gold.critical_by_country, gold.CRITICAL_BY_COUNTRY_SQL, ["tenant_id", "_country", "critical", "rank"]),
     (gold.lowest_coverage_products, gold.LOWEST_COVERAGE_PRODUCTS_SQL,
      ["tenant_id", "rank", "product_sku", "min_coverage_days"]),

@@ -28,7 +28,7 @@ from larder.functions.parse import text_to_timestamp
 from larder.operators import conform, health, landing
 from larder.sources import lake
 
-SILVER_JOB = "incremental_latest"
+SILVER_JOB = "silver_transform"
 
 
 def _latest_version(spark: SparkSession, path: str, before: int) -> int | None:

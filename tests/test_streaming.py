@@ -33,7 +33,8 @@ def test_streamed_snapshot_equals_batch_for_any_order(spark, scratch):
     m = SnapshotMaintainer(f"{scratch}/state", c)
     run_available(stream.transform(lambda s: landing.land_inventory(s, RUN)), m, f"{scratch}/ck")
     batch = conform.silver_positions(spark, landing.land_inventory(f, RUN), c, RUN)
-    cols = ["tenant_id", "product_sku", "warehouse_code", "quantity", "reserved_qty", "available_qty", "_extracted_at"]
+    cols = ["tenant_id", "product_sku", "warehouse_code", "quantity", "reserved_qty", "available_qty", "_extracted_at",
+            "last_counted", "_batch_id", "_silver_job", "_object_name"]
     assert sorted(m.current(spark).select(*cols).collect()) == sorted(batch.select(*cols).collect())
     want = sorted(health.status_counts(health.inventory_health(batch)).collect())
     assert sorted(m.current(spark, "status_counts").select("tenant_id", "stock_status", "n").collect()) == want

@@ -268,7 +268,7 @@ def publish_forecast_gold(spark: SparkSession, root: str, tenants: list[str], fo
     tables.  Each period is its own folder, replaced whole.
     """
     from larder.operators import forecast as fc
-    from larder.plans.reference_data import FORECAST_HEALTH_COLUMNS
+    from larder.plans.master_data import FORECAST_HEALTH_COLUMNS
 
     dates = newest_dates(spark, root, tenants)
 

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from larder.plans import gold, landing, questions, reference_data, silver
+from larder.plans import gold, landing, questions, master_data, silver
 
 TABLES = ("inventory_feed", "business_objects", "object_fields", "source_mappings", "forecasts", "questions",
           "org_units")
@@ -52,9 +52,9 @@ def _same(spark_df, con, sql, cols):
      ["tenant_id", "rank", "product_sku", "min_coverage_days"]),
     (landing.replay_audit, landing.REPLAY_AUDIT_SQL, ["topic", "messages", "distinct_payloads", "resent"]),
     (questions.question_routing, questions.QUESTION_ROUTING_SQL, ["question_id", "dataset"]),
-    (reference_data.forecast_latest, reference_data.FORECAST_LATEST_SQL,
+    (master_data.forecast_latest, master_data.FORECAST_LATEST_SQL,
      ["tenant_id", "product_sku", "region", "country", "period", "predicted_demand", "forecast_id"]),
-    (reference_data.org_closure, reference_data.ORG_CLOSURE_SQL,
+    (master_data.org_closure, master_data.ORG_CLOSURE_SQL,
      ["tenant_id", "ancestor_id", "descendant_id", "depth"]),
 ])
 def test_plan_matches_sql(spark, duck, data_dir, plan, sql, cols):

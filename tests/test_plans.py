@@ -5,7 +5,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from larder.plans import gold, jobs, lake, questions, reference_data, silver
+from larder.plans import gold, jobs, lake, questions, master_data, silver
 from larder.plans.inputs import DEFAULT_RUN_TS, Inputs
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -24,9 +24,9 @@ def tables(data_dir):
 
 
 @pytest.mark.parametrize("plan", [silver.silver_transform, gold.inventory_health, gold.regional_summary,
-                                  gold.critical_positions, gold.org_rollup, reference_data.forecast_coverage,
-                                  reference_data.late_arrival_report, reference_data.role_scoped_summary,
-                                  questions.question_context, reference_data.transfer_candidates])
+                                  gold.critical_positions, gold.org_rollup, master_data.forecast_coverage,
+                                  master_data.late_arrival_report, master_data.role_scoped_summary,
+                                  questions.question_context, master_data.transfer_candidates])
 def test_no_python_or_cartesian(spark, tables, plan):
     text = plan_of(plan(spark, tables))
     for bad in FORBIDDEN:

@@ -75,15 +75,15 @@ def _run_all(tasks, parallel: int):
         return [r for r in pool.map(lambda f: f(), tasks) if r is not None]
 
 
-def landed_topics(feed: DataFrame, run_ts: datetime) -> dict[tuple[str, str], tuple[list[str], int]]:
-    """Topics and valid-row counts of every tenant and source, from one pass over the feed."""
-    groups: dict[tuple[str, str], tuple[list[str], int]] = {}
-    counts = (landing.land_inventory(feed, run_ts)
-              .groupBy("tenant_id", "source_system", "topic").count().collect())
-    for r in sorted(counts):
-        topics, n = groups.get((r.tenant_id, r.source_system), ([], 0))
-        groups[(r.tenant_id, r.source_system)] = (topics + [r.topic], n + r["count"])
-    return groups
+def feed_topics(feed: DataFrame) -> dict[tuple[str, str], list[str]]:
+    """Inventory topics of every tenant and source (reads the topic column only)."""
+    groups: dict[tuple[str, str], list[str]] = defaultdict(list)
+    rows = (feed.select("topic").distinct()
+            .select("topic", landing.topic_tenant().alias("t"), landing.topic_source().alias("s"))
+            .where(F.col("s").isNotNull()).collect())
+    for r in sorted(rows):
+        groups[(r.t, r.s)].append(r.topic)
+    return dict(sorted(groups.items()))
 
 
 def land_bronze(spark: SparkSession, feed: DataFrame, root: str, run_ts: datetime,
@@ -91,23 +91,31 @@ def land_bronze(spark: SparkSession, feed: DataFrame, root: str, run_ts: datetim
                 feed_for: Callable[[list[str]], DataFrame] | None = None) -> list[Written]:
     """Append every tenant's valid messages to its Bronze root; skip tenants with none.
 
-    One pass counts the valid rows per topic; that count is the report of rows
-    written and decides which tenants write at all.  Each tenant's write then
-    reads only its own topics: ``feed_for(topics)`` when given (a broker read
-    subscribed to those topics), else ``feed`` filtered to them.
+    Each tenant's job reads only its own topics: ``feed_for(topics)`` when
+    given (a broker read subscribed to those topics), else ``feed`` filtered
+    to them.  A tenant with no valid message writes nothing (the check stops
+    at the first valid row).  Rows written are counted afterwards from the
+    Parquet files, in one job for all tenants, so no payload is parsed twice.
     """
-    plan = landed_topics(feed, run_ts)
     source_of = feed_for or (lambda topics: feed.where(F.col("topic").isin(topics)))
+    chosen = {k: v for k, v in feed_topics(feed).items() if tenants is None or k[0] in tenants}
 
     def one(tenant: str, source: str, topics: list[str]):
         def task():
             rows = landing.land_inventory(source_of(topics), run_ts)
+            if rows.isEmpty():
+                return None
             lake.append_bronze(rows, root, tenant, source, INVENTORY, run_ts)
+            return tenant, source
         return task
 
-    chosen = {k: v for k, v in plan.items() if (tenants is None or k[0] in tenants) and v[1] > 0}
-    _run_all([one(t, s, topics) for (t, s), (topics, _) in chosen.items()], parallel)
-    return _merge([Written(t, "bronze", n) for (t, _), (_, n) in chosen.items()])
+    done = _run_all([one(t, s, topics) for (t, s), topics in chosen.items()], parallel)
+    this_run = run_date_filter(run_ts) & (F.col("_landed_at") == F.lit(run_ts))
+    frames = build_all(lambda ts: lake.read_layer(spark, root, "bronze", ts[0], INVENTORY, bronze_schema(),
+                                                  source=ts[1]).where(this_run), done)
+    # Layout segments never hold "/", so "tenant/source" names one slice.
+    counts = counts_by_tenant({f"{t}/{s}": f for (t, s), f in zip(done, frames)})
+    return _merge([Written(key.split("/")[0], "bronze", n) for key, n in counts.items()])
 
 
 def _merge(written: list[Written]) -> list[Written]:

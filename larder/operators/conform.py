@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -96,7 +97,8 @@ def load_object_specs(business_objects: DataFrame, object_fields: DataFrame,
     """Active ``object_name`` spec of every tenant that declares one.
 
     Registry tables are small and do not grow with the data, so they are
-    collected.  A tenant with two active objects of that name uses the newer.
+    collected (fields and mappings concurrently).  A tenant with two active
+    objects of that name uses the newer.
     """
     objs = (business_objects.where((F.col("name") == object_name) & F.col("is_active"))
             .select("id", "tenant_id").collect())
@@ -107,16 +109,18 @@ def load_object_specs(business_objects: DataFrame, object_fields: DataFrame,
     ids = list(latest.values())
     if not ids:
         return {}
+    field_rows = object_fields.where(F.col("object_id").isin(ids)).select(
+        "id", "object_id", "name", "data_type", "is_required", "is_unique_key", "default_value")
+    mapping_rows = source_mappings.where(F.col("object_id").isin(ids)).select(
+        "id", "object_id", "source_system", "source_field", "target_field", "transform")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        got_fields, got_mappings = pool.map(lambda df: df.collect(), [field_rows, mapping_rows])
     fields = defaultdict(list)
-    for r in (object_fields.where(F.col("object_id").isin(ids))
-              .select("id", "object_id", "name", "data_type", "is_required", "is_unique_key", "default_value")
-              .collect()):
+    for r in got_fields:
         fields[r.object_id].append(FieldSpec(r.id, r.name, r.data_type, bool(r.is_required),
                                              bool(r.is_unique_key), r.default_value))
     maps = defaultdict(list)
-    for r in (source_mappings.where(F.col("object_id").isin(ids))
-              .select("id", "object_id", "source_system", "source_field", "target_field", "transform")
-              .collect()):
+    for r in got_mappings:
         maps[r.object_id].append(MappingSpec(r.id, r.source_system, r.source_field, r.target_field, r.transform))
     return {
         t: ObjectSpec(t, object_name, oid, tuple(sorted(fields[oid], key=lambda f: f.id)),

@@ -14,33 +14,29 @@ def late_arrivals(valid: DataFrame, keys: tuple[str, ...] = ("tenant_id", "produ
     """Per tenant: valid rows, rows that arrived after a newer version, and the worst delay.
 
     A row is late when another row of its key has a later extraction time and
-    an earlier broker time.  Rows are split into hourly extraction buckets:
-    within a bucket a range window finds the earliest broker time among
-    strictly newer rows, and a per-key window over the bucket minima covers
-    newer buckets.  No window partition holds more than one key-hour, so a hot
-    position is spread over many tasks.
+    an earlier broker time.  Rows are first reduced to the earliest broker time
+    of each extraction time.  Going back from the newest one, a running minimum
+    then gives the earliest arrival of anything newer, within each hour and
+    across hours.  No window holds more than the distinct times of one key-hour.
     """
     k = list(keys)
-    v = (valid.withColumn("_ext", F.unix_micros(text_to_timestamp(F.col("_extracted_at"))))
-         .withColumn("_ts", F.unix_micros(F.col("timestamp")))
-         .withColumn("_bucket", F.floor(F.col("_ext") / F.lit(_HOUR_US))))
-    timed = v.where(F.col("_ext").isNotNull())
-    per_bucket = timed.groupBy(*k, "_bucket").agg(F.min("_ts").alias("_bmin"))
-    later = per_bucket.withColumn("_later", F.min("_bmin").over(
-        Window.partitionBy(*k).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing))).drop("_bmin")
-    inside = timed.withColumn("_inside", F.min("_ts").over(
-        Window.partitionBy(*k, "_bucket").orderBy("_ext").rangeBetween(1, Window.unboundedFollowing)))
-    scored = inside.join(later, [*k, "_bucket"], "left")
-    first_newer = F.least(F.col("_inside"), F.col("_later"))
-    scored = scored.withColumn("_late", F.coalesce(first_newer < F.col("_ts"), F.lit(False)))
-    late = scored.groupBy("tenant_id").agg(
-        F.count_if("_late").alias("late_rows"),
-        F.max(F.when(F.col("_late"), F.floor((F.col("_ts") - F.col("_ext")) / F.lit(1_000_000)))).cast("long")
-        .alias("max_delay_seconds"))
+    timed = (valid.withColumn("_ext", F.unix_micros(text_to_timestamp(F.col("_extracted_at"))))
+             .withColumn("_ts", F.unix_micros(F.col("timestamp"))).where(F.col("_ext").isNotNull()))
+    times = (timed.groupBy(*k, "_ext").agg(F.min("_ts").alias("_first"))
+             .withColumn("_hour", F.floor(F.col("_ext") / F.lit(_HOUR_US))))
+    newer = (Window.unboundedPreceding, -1)
+    hours = times.groupBy(*k, "_hour").agg(F.min("_first").alias("_least")).select(*k, "_hour", F.min("_least").over(
+        Window.partitionBy(*k).orderBy(F.col("_hour").desc()).rowsBetween(*newer)).alias("_later"))
+    inside = F.min("_first").over(Window.partitionBy(*k, "_hour").orderBy(F.col("_ext").desc()).rowsBetween(*newer))
+    overtaken = (times.withColumn("_inside", inside).join(hours, [*k, "_hour"])
+                 .select(*k, "_ext", F.least("_inside", "_later").alias("_newer")))
+    late = F.col("_newer") < F.col("_ts")
+    found = timed.select(*k, "_ext", "_ts").join(overtaken, [*k, "_ext"]).where(late).groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.max(F.floor((F.col("_ts") - F.col("_ext")) / F.lit(1_000_000))).cast("long").alias("max_delay_seconds"))
     counts = valid.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("valid_rows"))
-    out = counts.join(late, "tenant_id", "left")
-    return out.select("tenant_id", "valid_rows", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
-                      "max_delay_seconds")
+    return counts.join(found, "tenant_id", "left").select(
+        "tenant_id", "valid_rows", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"), "max_delay_seconds")
 
 
 def mapping_problems(business_objects: DataFrame, object_fields: DataFrame, source_mappings: DataFrame) -> DataFrame:

@@ -14,18 +14,23 @@ side, so a hot key is reduced to one row per task before the shuffle.
 
 from __future__ import annotations
 
+import logging
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
+from threading import RLock
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.parse import parse_as, text_to_timestamp
+from larder.functions.parse import parse_as, spark_type, text_to_timestamp
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -129,9 +134,10 @@ def load_object_specs(business_objects: DataFrame, object_fields: DataFrame,
     }
 
 
-# Tenant-written transforms are scalar expressions over source fields; these
-# words would let one read other data or call into the JVM.
-_FORBIDDEN = re.compile(r"(?i)\b(select|from|reflect|java_method|try_reflect|read_files)\b")
+# Functions that would let a tenant-written transform call into the JVM or read files.
+_FORBIDDEN = re.compile(r"(?i)\b(reflect|java_method|try_reflect|read_files)\b")
+_LITERAL = re.compile(r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"")
+_ANALYSIS = RLock()
 
 
 @contextmanager
@@ -140,26 +146,38 @@ def lenient_sql(spark: SparkSession):
 
     Spark fixes a cast's error behaviour when the expression is analysed, so a
     projection built inside this block keeps null-on-failure semantics after
-    the setting is restored.
+    the setting is restored.  The setting belongs to the whole session: blocks
+    on several threads wait for each other, and callers that run jobs on
+    threads build their frames before they start them.
     """
-    old = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", old)
+    with _ANALYSIS:
+        old = spark.conf.get("spark.sql.ansi.enabled")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", old)
 
 
 def checked_transform(spark: SparkSession, transform: str, schema: T.StructType) -> Column | None:
-    """The transform as a Column if it is a valid scalar expression over ``schema``."""
-    if _FORBIDDEN.search(transform):
+    """The transform as a Column if it is a valid scalar expression over ``schema``.
+
+    An expression that holds a query of its own is refused by its analysed
+    plan, so words like FROM may stand in function calls and literals.
+    """
+    if _FORBIDDEN.search(_LITERAL.sub("''", transform)):
+        log.warning("transform calls a function that is not allowed: %s", transform)
         return None
     try:
         with lenient_sql(spark):
             probe = spark.createDataFrame([], schema).select(F.expr(transform).alias("v"))
-        if probe.schema["v"].dataType.typeName() in ("struct", "array", "map"):
+            queries = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.PLAN_EXPRESSION()
+            plan = probe._jdf.queryExecution().analyzed()
+        if plan.containsPattern(queries) or probe.schema["v"].dataType.typeName() in ("struct", "array", "map"):
+            log.warning("transform is not a scalar expression over one row: %s", transform)
             return None
-    except Exception:
+    except PySparkException as problem:
+        log.warning("transform is not valid: %s (%s)", transform, problem.getCondition())
         return None
     return F.expr(transform)
 
@@ -211,15 +229,34 @@ class Conformer:
                     order[target] = min(order.get(target, rank), rank)
         return sorted(order, key=lambda t: order[t])
 
-    def target_type(self, target: str) -> str:
-        """Declared type of a target when every mapping tenant agrees, else string."""
-        types = set()
-        for spec in self.specs.values():
-            reached = any(target in spec.source_mappings(s, f) for s, f in self.source_fields.items())
-            if reached:
+    def declared_types(self, target: str) -> dict[str, str]:
+        """The type that each tenant mapping a target declares for it (text if it declares none)."""
+        types = {}
+        for tenant, spec in self.specs.items():
+            if any(target in spec.source_mappings(s, f) for s, f in self.source_fields.items()):
                 decl = spec.field(target)
-                types.add((decl.data_type or "").lower() if decl else "string")
-        return types.pop() if len(types) == 1 else "string"
+                types[tenant] = (decl.data_type or "string").lower() if decl else "string"
+        return types
+
+    def target_type(self, target: str) -> str:
+        """Type of the column that tenants share: the one most of them declare, of equals the first by name."""
+        counts = Counter(self.declared_types(target).values())
+        return min(counts, key=lambda t: (-counts[t], t)) if counts else "string"
+
+    def typed(self, target: str) -> Column:
+        """A target's text cast to its tenant's own type, then held in the shared column's type."""
+        shared = self.target_type(target)
+        value = parse_as(F.col(target), shared)
+        others: dict[str, list[str]] = defaultdict(list)
+        for tenant, own in self.declared_types(target).items():
+            if own != shared:
+                others[own].append(tenant)
+        for own, tenants in sorted(others.items()):
+            held = parse_as(F.col(target), own)
+            if {own, shared} != {"integer", "float"}:
+                held = held.cast("string")
+            value = F.when(F.col("tenant_id").isin(sorted(tenants)), held.try_cast(spark_type(shared))).otherwise(value)
+        return value
 
     def text_columns(self, spark: SparkSession, use_transforms: bool) -> dict[str, Column]:
         """Each target's value as text, taken from the winning mapping."""
@@ -257,7 +294,7 @@ class Conformer:
 
     def type_rows(self, mapped: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Cast each text target to its declared type."""
-        return mapped.select(*keep, *[parse_as(F.col(t), self.target_type(t)).alias(t) for t in self.targets()])
+        return mapped.select(*keep, *[self.typed(t).alias(t) for t in self.targets()])
 
     def fill_defaults(self, typed: DataFrame) -> DataFrame:
         """Fill nulls from each tenant's declared default, cast to the column's type."""

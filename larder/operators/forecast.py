@@ -95,7 +95,7 @@ def transfer_candidates(coverage: DataFrame) -> DataFrame:
                     "to_coverage_days", "from_coverage_days", "from_quantity"))
 
 
-MODEL_VERSION = "larder-wma3"
+MODEL_VERSION = "larder-halving"
 
 
 def daily_stock(versions: DataFrame) -> DataFrame:
@@ -113,76 +113,70 @@ def daily_stock(versions: DataFrame) -> DataFrame:
 
 
 def monthly_demand(versions: DataFrame, period_days: int = 30) -> DataFrame:
-    """Demand per tenant, product, region, country and month from day-over-day stock drops.
+    """Demand per tenant, product, region, country and month from drops in stock.
 
-    A drop between consecutive observed days of a position counts as units
-    consumed; a rise is a replenishment and counts as none.  The month's
-    demand is the average daily consumption over the days observed, scaled to
-    one period.
+    A drop between two observed days of a position is what was consumed in the
+    days between them, however many those are.  A rise is a replenishment and
+    hides what was consumed, so it tells nothing.  Each position's daily rate in
+    a month is scaled to one period; positions are then added up.
     """
-    daily = daily_stock(versions)
+    keys = ["tenant_id", "product_sku", "region", "country", "period"]
     w = Window.partitionBy("tenant_id", "product_sku", "warehouse_code").orderBy("day")
-    drops = (daily.withColumn("_prev", F.lag("quantity").over(w))
-             .withColumn("_drop", F.greatest(F.try_subtract(F.col("_prev").cast("long"), F.col("quantity")),
-                                             F.lit(0)))
-             .where(F.col("_prev").isNotNull()))
-    grouped = (drops.withColumn("region", _norm("_region")).withColumn("country", _norm("_country"))
-               .where(F.col("region").isNotNull() & F.col("country").isNotNull())
-               .withColumn("period", F.date_format("day", "yyyy-MM")))
-    return (grouped.groupBy("tenant_id", "product_sku", "region", "country", "period")
-            .agg((F.sum("_drop") / F.count_distinct("day") * F.lit(float(period_days))).alias("demand"),
-                 F.count_distinct("day").alias("days_observed")))
-
-
-def forecast_demand(versions: DataFrame, issued_at, months: int = 3, period_days: int = 30) -> DataFrame:
+    spans = (daily_stock(versions)
+             .withColumn("_drop", F.try_subtract(F.lag("quantity").over(w).cast("long"), F.col("quantity")))
+             .withColumn("_days", F.date_diff("day", F.lag("day").over(w))).where(F.col("_drop") >= 0)
+             .withColumn("region", _norm("_region")).withColumn("country", _norm("_country"))
+             .where(F.col("region").isNotNull() & F.col("country").isNotNull())
+             .withColumn("period", F.date_format("day", "yyyy-MM")))
+    rates = spans.groupBy(*keys, "warehouse_code").agg((F.sum("_drop") / F.sum("_days")).alias("_rate"),
+                                                       F.sum("_days").alias("_days"))
+    return rates.groupBy(*keys).agg((F.sum("_rate") * F.lit(float(period_days))).alias("demand"),
+                                    F.max("_days").alias("days_observed"))
+
+
+def _month_weight() -> Column:
+    """Weight of a month: twice that of the month before."""
+    return F.pow(F.lit(2.0), F.months_between(F.to_date(F.concat("period", F.lit("-01"))), F.lit("2020-01-01").cast("date")))
+
+
+def forecast_demand(versions: DataFrame, issued_at, period_days: int = 30) -> DataFrame:
     """Forecast rows for the month after the latest observed one, per product, region and country.
 
-    The prediction is a weighted average of the last ``months`` observed
-    months (weights ``months`` down to 1, most recent heaviest).  Confidence is
-    ``1 / (1 + cv)`` with ``cv`` the coefficient of variation of those months,
-    so steady demand scores near 1.
+    The prediction is a weighted average of all observed months, each with half
+    the weight of the next.  Confidence is ``1 / (1 + cv)`` with ``cv`` the
+    coefficient of variation under the same weights, so steady demand scores
+    near 1.
     """
-    monthly = monthly_demand(versions, period_days)
-    last = monthly.agg(F.max("period").alias("p")).first().p
-    if last is None:
-        last = "1970-01"
+    monthly = monthly_demand(versions, period_days).withColumn("_weight", _month_weight())
+    last = monthly.agg(F.max("period").alias("p")).first().p or "1970-01"
     next_period = F.date_format(F.add_months(F.to_date(F.lit(last + "-01")), 1), "yyyy-MM")
     keys = ["tenant_id", "product_sku", "region", "country"]
-    w = Window.partitionBy(*keys).orderBy(F.col("period").desc())
-    recent = (monthly.withColumn("_age", F.row_number().over(w)).where(F.col("_age") <= months)
-              .withColumn("_weight", F.lit(months + 1) - F.col("_age")))
-    model = recent.groupBy(*keys).agg(
-        (F.sum(F.col("demand") * F.col("_weight")) / F.sum("_weight")).alias("_pred"),
-        F.avg("demand").alias("_mean"), F.stddev_pop("demand").alias("_sd"))
-    confidence = F.when(F.col("_mean") > 0, F.lit(1.0) / (F.lit(1.0) + F.col("_sd") / F.col("_mean")))
+    model = monthly.groupBy(*keys).agg(
+        (F.sum(F.col("demand") * F.col("_weight")) / F.sum("_weight")).alias("_mean"),
+        (F.sum(F.col("demand") * F.col("demand") * F.col("_weight")) / F.sum("_weight")).alias("_square"))
+    spread = F.sqrt(F.greatest(F.col("_square") - F.col("_mean") * F.col("_mean"), F.lit(0.0)))
+    confidence = F.when(F.col("_mean") > 0, F.lit(1.0) / (F.lit(1.0) + spread / F.col("_mean")))
     return model.select(
         F.xxhash64(*[F.col(k) for k in keys], next_period).alias("forecast_id"), *keys,
-        next_period.alias("period"), F.round("_pred").cast("int").alias("predicted_demand"),
+        next_period.alias("period"), F.round("_mean").cast("int").alias("predicted_demand"),
         confidence.cast("float").alias("confidence"), F.lit(MODEL_VERSION).alias("model_version"),
         F.lit(issued_at).alias("issued_at"))
 
 
-def forecast_backtest(versions: DataFrame, months: int = 3, period_days: int = 30) -> DataFrame:
-    """Per tenant, how well the moving-average model predicted each observed month.
+def forecast_backtest(versions: DataFrame, period_days: int = 30) -> DataFrame:
+    """Per tenant, how well the weighted average predicted each observed month.
 
-    Every month with at least one earlier month is predicted from up to
-    ``months`` months before it, exactly as the forecast does for the next
-    month.  Reports the months scored, mean absolute error, mean absolute
-    percentage error (months with positive demand) and mean signed bias.
+    Every month with an earlier one is predicted from all months before it,
+    exactly as the forecast does for the next month.  Reports the months scored,
+    mean absolute error, mean absolute percentage error (months with positive
+    demand) and mean signed bias.
     """
-    monthly = monthly_demand(versions, period_days)
-    keys = ["tenant_id", "product_sku", "region", "country"]
-    w = Window.partitionBy(*keys).orderBy("period")
-    cols = {}
-    for lag in range(1, months + 1):
-        cols[f"_d{lag}"] = F.lag("demand", lag).over(w)
-    lagged = monthly.withColumns(cols)
-    num = sum((F.coalesce(F.col(f"_d{k}") * F.lit(months + 1 - k), F.lit(0.0)) for k in range(1, months + 1)),
-              F.lit(0.0))
-    den = sum((F.when(F.col(f"_d{k}").isNotNull(), F.lit(float(months + 1 - k))).otherwise(F.lit(0.0))
-               for k in range(1, months + 1)), F.lit(0.0))
-    scored = (lagged.where(F.col("_d1").isNotNull()).withColumn("_pred", num / den)
-              .withColumn("_err", F.col("_pred") - F.col("demand")))
+    before = (Window.partitionBy("tenant_id", "product_sku", "region", "country").orderBy("period")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    weight = _month_weight()
+    scored = (monthly_demand(versions, period_days)
+              .withColumn("_pred", F.sum(F.col("demand") * weight).over(before) / F.sum(weight).over(before))
+              .where(F.col("_pred").isNotNull()).withColumn("_err", F.col("_pred") - F.col("demand")))
     return scored.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("months_scored"),
         F.avg(F.abs("_err")).alias("mean_abs_error"),

@@ -69,7 +69,8 @@ def parse_json_objects(df: DataFrame, value: str, schema: T.StructType, corrupt:
 
     ``schema`` must hold a string field ``corrupt``.  The parser fills it for
     broken payloads and for well-formed ones with a badly typed field; only
-    those rows are checked again with ``json_object_keys``.
+    those rows are checked again with ``json_object_keys``.  The parser stops
+    at the end of the first object, so what follows is checked apart.
 
     The parse is produced by a one-element ``explode``: a filter on the
     payload cannot be pushed below the generator, so later predicates on the
@@ -83,7 +84,19 @@ def parse_json_objects(df: DataFrame, value: str, schema: T.StructType, corrupt:
         .when(F.col("_p")[corrupt].isNull(), F.lit(True))
         .otherwise(F.json_object_keys(F.col("_raw").cast("string")).isNotNull())
     )
-    return out.withColumn("_is_object", is_object).drop("_raw")
+    return out.withColumn("_is_object", is_object & _nothing_follows(F.col("_raw").cast("string"))).drop("_raw")
+
+
+def _nothing_follows(text: Column) -> Column:
+    """Whether a text that begins with a JSON object ends with it.
+
+    With a single pair of braces the last character tells; otherwise the text
+    must be the only element of an array around it.
+    """
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    flat = F.length(text) - F.length(F.translate(text, "{}", "")) == 2
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(closed & (flat | alone), F.lit(False))
 
 
 def decode_inventory(feed: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ dataset instead of to the rows themselves.  Context text is rendered once per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.health import RISK_STATUSES
+
 # Keyword lists of each routed dataset, in evaluation order; matching is by
 # substring of the lower-cased question.
 ROUTES = (
@@ -45,17 +47,16 @@ def scope_parts(scope: Column) -> tuple[Column, Column]:
     return region, country
 
 
-def _cells(df: DataFrame, name: str) -> DataFrame:
-    return (df.groupBy("tenant_id", F.lower("_region").alias("r"), F.lower("_country").alias("c"))
-            .agg(F.count(F.lit(1)).alias(name)))
-
-
-def evidence_cells(health: DataFrame, risk: DataFrame, summary: DataFrame) -> DataFrame:
+def evidence_cells(health: DataFrame, summary: DataFrame) -> DataFrame:
     """Row counts of each evidence set per tenant, region and country, with region and tenant totals."""
-    over = health.where(F.col("stock_status") == "OVERSTOCKED")
-    keys = ["tenant_id", "r", "c"]
-    cells = (_cells(health, "n_health").join(_cells(risk, "n_risk"), keys, "full")
-             .join(_cells(over, "n_over"), keys, "full").join(_cells(summary, "n_regional"), keys, "full"))
+    place = ["tenant_id", F.lower("_region").alias("r"), F.lower("_country").alias("c")]
+    status = F.col("stock_status")
+    positions = health.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("n_health"), F.count_if(status.isin(*RISK_STATUSES)).alias("n_risk"),
+        F.count_if(status == "OVERSTOCKED").alias("n_over"), F.lit(0).cast("long").alias("n_regional"))
+    none = [F.lit(0).cast("long").alias(n) for n in ("n_health", "n_risk", "n_over")]
+    groups = summary.groupBy(*place).agg(F.count(F.lit(1)).alias("n_regional")).select("tenant_id", "r", "c", *none, "n_regional")
+    cells = positions.unionByName(groups)
     measures = [F.sum(F.coalesce(F.col(n), F.lit(0))).alias(n) for n in ("n_health", "n_risk", "n_over", "n_regional")]
     rolled = cells.rollup("tenant_id", "r", "c").agg(*measures, F.grouping_id().alias("_g"))
     # Scope keys: '' for the whole tenant, 'r' for a region, 'r/c' for a country.
@@ -89,66 +90,56 @@ def question_evidence(routed: DataFrame, cells: DataFrame) -> DataFrame:
                          fell_back.alias("fell_back"))
 
 
-# Columns shown for a dataset's rows in the context text, in order.
-CONTEXT_COLUMNS = ("product_sku", "warehouse_code", "_country", "_region", "quantity", "available_qty",
-                   "coverage_days", "stock_status", "total_quantity", "avg_coverage_days", "min_coverage_days",
-                   "critical_warehouses", "overstocked_warehouses")
+def _figures(df: DataFrame, status: str, units: str, coverage: str) -> DataFrame:
+    """Records, units and range of coverage per tenant, place and status."""
+    return df.groupBy("tenant_id", F.lower("_region").alias("r"), F.lower("_country").alias("c"),
+                      F.col(status).alias("status")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col(units).cast("long")).alias("units"),
+        F.min(coverage).alias("low"), F.max(coverage).alias("high"))
 
 
-def _scoped_rows(df: DataFrame, dataset: str, scope_keys: DataFrame) -> DataFrame:
-    """Rows of one evidence set under every scope key asked about.
+def _evidence_text(health: DataFrame, summary: DataFrame) -> DataFrame:
+    """One text per tenant, scope and evidence set: a line for each country and status.
 
-    A row belongs to at most three scopes (its tenant, its region, its region
-    and country), so it is expanded to those keys and equi-joined to the keys
-    questions use.
+    Every row of a set counts in a line.  There are as many lines as countries
+    and statuses, so a text stays short however many positions there are.
     """
-    r, c = F.lower(F.col("_region")), F.lower(F.col("_country"))
-    keys = F.array(F.lit(""), r, F.when(r.isNotNull() & c.isNotNull(), F.concat_ws("/", r, c)))
-    cols = [x for x in CONTEXT_COLUMNS if x in df.columns]
-    line = F.concat_ws(" | ", *[F.coalesce(F.bround(x, 1).cast("string") if x.endswith("coverage_days")
-                                           else F.col(x).cast("string"), F.lit("")) for x in cols])
-    order = F.col("coverage_days") if "coverage_days" in df.columns else F.col("min_coverage_days")
-    rows = df.select("tenant_id", F.explode(F.array_compact(keys)).alias("scope_key"), order.alias("_order"),
-                     F.col("product_sku").alias("_sku"), line.alias("_line"))
-    return (rows.join(scope_keys, ["tenant_id", "scope_key"], "left_semi")
-            .withColumns({"dataset": F.lit(dataset), "_header": F.lit(" | ".join(cols))}))
-
-
-def question_context(routed: DataFrame, evidence: DataFrame, health: DataFrame, risk: DataFrame,
-                     summary: DataFrame, rows_per_dataset: int = 20) -> DataFrame:
-    """Text context per question: a section per routed dataset.
-
-    Each section has a heading with the full row count and the most urgent
-    rows (lowest coverage first, at most ``rows_per_dataset``), as the
-    assistant's context window is bounded.  Sections are rendered once per
-    (tenant, scope, dataset) and shared by every question asking the same.
+    status = F.col("status")
+    sets = F.array_compact(F.array(F.lit("inventory"), F.when(status.isin(*RISK_STATUSES), F.lit("stock_risk")),
+                                   F.when(status == "OVERSTOCKED", F.lit("overstocked"))))
+    parts = (_figures(health, "stock_status", "quantity", "coverage_days").withColumn("evidence", F.explode(sets))
+             .unionByName(_figures(summary, "region_stock_status", "total_quantity", "min_coverage_days")
+                          .withColumn("evidence", F.lit("regional"))))
+    scopes = F.array_compact(F.array(F.lit(""), F.col("r"), F.when(
+        F.col("r").isNotNull() & F.col("c").isNotNull(), F.concat_ws("/", "r", "c"))))
+    key = ["tenant_id", "scope_key", "evidence"]
+    lines = (parts.withColumn("scope_key", F.explode(scopes)).groupBy(*key, "c", "status")
+             .agg(F.sum("n").alias("n"), F.sum("units").alias("units"), F.min("low").alias("low"), F.max("high").alias("high")))
+
+    def days(c: str) -> Column:
+        return F.coalesce(F.bround(c, 1).cast("string"), F.lit("unknown"))
+
+    line = F.concat(F.coalesce("c", F.lit("unknown country")), F.lit(", "), F.lower(F.coalesce("status", F.lit("no status"))),
+                    F.lit(": "), F.col("n").cast("string"), F.lit(" records, "),
+                    F.coalesce(F.col("units").cast("string"), F.lit("unknown")), F.lit(" units, coverage "),
+                    days("low"), F.lit(" to "), days("high"), F.lit(" days"))
+    return lines.groupBy(*key).agg(F.array_join(F.array_sort(F.collect_list(line)), "\n").alias("_body"))
+
+
+def question_context(routed: DataFrame, evidence: DataFrame, health: DataFrame, summary: DataFrame) -> DataFrame:
+    """Text context per question: a section per routed dataset that sums up all its evidence in scope.
+
+    Texts are made once per (tenant, scope, evidence set) and shared by every
+    question asking the same.
     """
-    q = routed.withColumn("scope_key", scope_key(F.col("scope")))
-    ev = q.join(evidence, ["question_id", "dataset"])
-    scopes = q.select("tenant_id", "scope_key").distinct()
-    over = health.where(F.col("stock_status") == "OVERSTOCKED")
-    sets = [(risk, "stock_risk", False), (health, "stock_risk", True), (over, "overstocked", False),
-            (health, "overstocked", True), (summary, "regional", False), (health, "inventory", False)]
-    key = ["tenant_id", "scope_key", "dataset", "fell_back"]
-    rows = None
-    for df, dataset, fell_back in sets:
-        part = _scoped_rows(df, dataset, scopes).withColumn("fell_back", F.lit(fell_back))
-        rows = part if rows is None else rows.unionByName(part)
-    rows = rows.join(ev.select(*key).distinct(), key, "left_semi")
-    w = Window.partitionBy(*key).orderBy(F.col("_order").asc_nulls_last(), F.col("_sku").asc(), F.col("_line").asc())
-    top = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= rows_per_dataset)
-    sections = (top.groupBy(*key)
-                .agg(F.first("_header").alias("_header"),
-                     F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_rn", "_line"))),
-                                              lambda x: x["_line"]), "\n").alias("_body")))
-    per_q = ev.join(sections, key, "left")
-    text = (F.when(F.col("evidence_rows") == 0,
-                   F.concat(F.lit("## "), F.col("dataset"), F.lit("\nNo data available.")))
-            .otherwise(F.concat(F.lit("## "), F.col("dataset"), F.lit(" ("), F.col("evidence_rows").cast("string"),
-                                F.lit(" records)\n"), F.col("_header"), F.lit("\n"), F.col("_body"))))
-    order = (F.when(F.col("dataset") == "stock_risk", 0).when(F.col("dataset") == "overstocked", 1)
-             .when(F.col("dataset") == "regional", 2).otherwise(3))
-    return (per_q.groupBy("question_id").agg(
+    dataset = F.col("dataset")
+    asked = (routed.withColumn("scope_key", scope_key(F.col("scope"))).join(evidence, ["question_id", "dataset"])
+             .withColumn("evidence", F.when(F.col("fell_back"), F.lit("inventory")).otherwise(dataset)))
+    found = asked.join(_evidence_text(health, summary), ["tenant_id", "scope_key", "evidence"], "left")
+    text = F.concat(F.lit("# "), dataset, F.lit(": "), F.when(F.col("evidence_rows") == 0, F.lit("nothing in scope")).otherwise(
+        F.concat(F.col("evidence_rows").cast("string"), F.lit(" records\n"), F.coalesce("_body", F.lit("")))))
+    order = F.array_position(F.array(*[F.lit(name) for name, _ in ROUTES], F.lit(FALLBACK_DATASET)), dataset)
+    return found.groupBy("question_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order.alias("o"), text.alias("t")))),
                                  lambda x: x["t"]), "\n\n").alias("context"),
-        F.count(F.lit(1)).alias("sections")))
+        F.count(F.lit(1)).alias("sections"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.parse import text_to_double, text_to_timestamp
-from larder.functions.sizing import broadcast_if_small
 from larder.operators.conform import latest_per_key
 from larder.operators.landing import parse_json_objects, stamp_lineage, topic_tenant
 
@@ -55,9 +54,9 @@ def warehouse_enrichment(health: DataFrame, dimension: DataFrame) -> DataFrame:
 
     The dimension holds one row per tenant and code, so the left join neither
     adds nor loses positions.  It is as large as the warehouse count, not the
-    feed, and is broadcast after its size is checked.
+    feed, so Spark broadcasts it while it is small enough.
     """
-    dim = broadcast_if_small(dimension).select(F.col("tenant_id").alias("_t"), F.col("code").alias("_code"),
+    dim = dimension.select(F.col("tenant_id").alias("_t"), F.col("code").alias("_code"),
                            F.col("name").alias("warehouse_name"), F.col("type").alias("warehouse_type"),
                            "capacity_m3")
     joined = health.join(dim, (health.tenant_id == dim._t) & (health.warehouse_code == dim._code), "left")

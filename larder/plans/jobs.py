@@ -1,9 +1,8 @@
 """Batch jobs that write the tenant lake: Bronze landing, Silver snapshot, Gold publish.
 
-Each tenant is processed as its own Spark job reading only its own input: the
-feed is filtered to the tenant's topics (a Kafka reader would subscribe to just
-those topics), Silver reads only the tenant's Bronze root and Gold only its
-newest Silver snapshot.  Tenant jobs run concurrently from a thread pool so
+The feed is decoded once and split by tenant; from there on each tenant is
+processed as its own Spark job reading only its own input: its part of the
+landed rows, its Bronze root for Silver, its newest Silver snapshot for Gold.  Tenant jobs run concurrently from a thread pool so
 small tenants do not leave the cluster idle (more threads than cores, as a
 tenant's job spends much of its time committing files).  Row counts are read back from
 what was written: Parquet answers a count from file footers.
@@ -11,11 +10,12 @@ what was written: Parquet answers a count from file footers.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,8 @@ class Written:
     tenant_id: str
     layer: str
     row_count: int
+    # Rows per (region, country) in lower case, where the job counts them.
+    places: dict[tuple[str | None, str | None], int] = field(default_factory=dict)
 
 
 def build_all(make, items, parallel: int = 16) -> list:
@@ -75,54 +77,43 @@ def _run_all(tasks, parallel: int):
         return [r for r in pool.map(lambda f: f(), tasks) if r is not None]
 
 
-def feed_topics(feed: DataFrame) -> dict[tuple[str, str], list[str]]:
-    """Inventory topics of every tenant and source (reads the topic column only)."""
-    groups: dict[tuple[str, str], list[str]] = defaultdict(list)
-    rows = (feed.select("topic").distinct()
-            .select("topic", landing.topic_tenant().alias("t"), landing.topic_source().alias("s"))
-            .where(F.col("s").isNotNull()).collect())
-    for r in sorted(rows):
-        groups[(r.t, r.s)].append(r.topic)
-    return dict(sorted(groups.items()))
+def append_by_tenant(landed: DataFrame, root: str, obj: str, run_ts: datetime, parallel: int = 16) -> list[Written]:
+    """Append decoded rows to the Bronze roots of their tenants and sources, reading the feed once.
 
-
-def land_bronze(spark: SparkSession, feed: DataFrame, root: str, run_ts: datetime,
-                tenants: list[str] | None = None, parallel: int = 16,
-                feed_for: Callable[[list[str]], DataFrame] | None = None) -> list[Written]:
-    """Append every tenant's valid messages to its Bronze root; skip tenants with none.
-
-    Each tenant's job reads only its own topics: ``feed_for(topics)`` when
-    given (a broker read subscribed to those topics), else ``feed`` filtered
-    to them.  A tenant with no valid message writes nothing (the check stops
-    at the first valid row).  Rows written are counted afterwards from the
-    Parquet files, in one job for all tenants, so no payload is parsed twice.
+    ``landed`` is first written to a staging folder split by tenant and source.
+    Each tenant's job then reads only its own part, so the work on the feed does
+    not depend on how many tenants there are.  Row counts per region and country
+    come from the staged rows.
     """
-    source_of = feed_for or (lambda topics: feed.where(F.col("topic").isin(topics)))
-    chosen = {k: v for k, v in feed_topics(feed).items() if tenants is None or k[0] in tenants}
+    spark = landed.sparkSession
+    staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    slots = {"_to_tenant": F.col("tenant_id"), "_to_source": F.col("source_system")}
+    split = landed.withColumns(slots)
+    split.hint("rebalance", *slots).write.partitionBy(*slots).parquet(staging)
+    try:
+        staged = spark.read.schema(split.schema).parquet(staging)
+        counts = staged.groupBy(*slots, F.lower("_region").alias("r"), F.lower("_country").alias("c")).count().collect()
+
+        def one(tenant: str, source: str):
+            mine = staged.where((F.col("_to_tenant") == tenant) & (F.col("_to_source") == source)).drop(*slots)
+            return lambda: lake.append_bronze(mine, root, tenant, source, obj, run_ts)
+
+        _run_all([one(*k) for k in sorted({(r._to_tenant, r._to_source) for r in counts})], parallel)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(staging)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    places: dict[str, dict[tuple, int]] = defaultdict(lambda: defaultdict(int))
+    for r in counts:
+        places[r._to_tenant][(r.r, r.c)] += r["count"]
+    return [Written(t, "bronze", sum(p.values()), dict(p)) for t, p in sorted(places.items())]
 
-    def one(tenant: str, source: str, topics: list[str]):
-        def task():
-            rows = landing.land_inventory(source_of(topics), run_ts)
-            if rows.isEmpty():
-                return None
-            lake.append_bronze(rows, root, tenant, source, INVENTORY, run_ts)
-            return tenant, source
-        return task
 
-    done = _run_all([one(t, s, topics) for (t, s), topics in chosen.items()], parallel)
-    this_run = run_date_filter(run_ts) & (F.col("_landed_at") == F.lit(run_ts))
-    frames = build_all(lambda ts: lake.read_layer(spark, root, "bronze", ts[0], INVENTORY, bronze_schema(),
-                                                  source=ts[1]).where(this_run), done)
-    # Layout segments never hold "/", so "tenant/source" names one slice.
-    counts = counts_by_tenant({f"{t}/{s}": f for (t, s), f in zip(done, frames)})
-    return _merge([Written(key.split("/")[0], "bronze", n) for key, n in counts.items()])
-
-
-def _merge(written: list[Written]) -> list[Written]:
-    total: dict[tuple[str, str], int] = defaultdict(int)
-    for w in written:
-        total[(w.tenant_id, w.layer)] += w.row_count
-    return [Written(t, layer, n) for (t, layer), n in sorted(total.items())]
+def land_bronze(spark: SparkSession, feed: DataFrame, root: str, run_ts: datetime,
+                tenants: list[str] | None = None, parallel: int = 16) -> list[Written]:
+    """Append every tenant's valid messages to its Bronze root; tenants with none write nothing."""
+    if tenants is not None:
+        feed = feed.where(landing.topic_tenant().isin(tenants))
+    return append_by_tenant(landing.land_inventory(feed, run_ts), root, INVENTORY, run_ts, parallel)
 
 
 def read_bronze(spark: SparkSession, root: str, tenant: str) -> DataFrame:
@@ -151,20 +142,30 @@ def counts_by_tenant(frames: dict[str, DataFrame]) -> dict[str, int]:
 
 def refresh_silver(spark: SparkSession, root: str, specs: dict[str, conform.ObjectSpec], tenants: list[str],
                    run_ts: datetime, parallel: int = 16) -> list[Written]:
-    """Rebuild each tenant's current positions from all of its Bronze and snapshot them."""
+    """Rebuild each tenant's current positions from all of its Bronze and snapshot them.
 
-    def one(tenant: str):
-        def task():
-            bronze = read_bronze(spark, root, tenant).select(*landing.BRONZE_COLUMNS)
-            positions = conform.silver_positions(spark, bronze, inventory_conformer({tenant: specs[tenant]}), run_ts)
-            lake.write_silver_snapshot(select_known(positions, SILVER_COLUMNS), root, tenant, INVENTORY, run_ts)
-            return tenant
-        return task
-
-    done = _run_all([one(t) for t in tenants if t in specs], parallel)
-    frames = build_all(lambda t: lake.read_layer(spark, root, "silver", t, INVENTORY, silver_schema()), done)
-    written = {t: f.where(run_date_filter(run_ts)) for t, f in zip(done, frames)}
-    return [Written(t, "silver", n) for t, n in sorted(counts_by_tenant(written).items())]
+    Frames are built before the threads start: building one changes a setting
+    of the session, writing it does not.
+    """
+    done = [t for t in tenants if t in specs]
+    bronze = dict(zip(done, build_all(lambda t: read_bronze(spark, root, t), done, parallel)))
+    frames = {t: select_known(conform.silver_positions(spark, bronze[t].select(*landing.BRONZE_COLUMNS),
+                                                       inventory_conformer({t: specs[t]}), run_ts), SILVER_COLUMNS)
+              for t in done}
+    _run_all([lambda t=t, f=f: lake.write_silver_snapshot(f, root, t, INVENTORY, run_ts) for t, f in frames.items()], parallel)
+    written = build_all(lambda t: lake.read_layer(spark, root, "silver", t, INVENTORY, silver_schema()), done)
+    places = counts_by_place({t: f.where(run_date_filter(run_ts)) for t, f in zip(done, written)})
+    return [Written(t, "silver", sum(p.values()), p) for t, p in sorted(places.items())]
+
+
+def counts_by_place(frames: dict[str, DataFrame]) -> dict[str, dict[tuple, int]]:
+    """Rows of each tenant's table per region and country partition, all tenants in one job."""
+    out: dict[str, dict[tuple, int]] = {t: {} for t in frames}
+    parts = [df.select(F.lit(t).alias("_tenant"), "region", "country") for t, df in frames.items()]
+    if parts:
+        for r in reduce(DataFrame.unionByName, parts).groupBy("_tenant", "region", "country").count().collect():
+            out[r["_tenant"]][(r.region, r.country)] = r["count"]
+    return out
 
 
 def newest_dates(spark: SparkSession, root: str, tenants: list[str]) -> dict[str, tuple[str, str, str]]:

@@ -7,12 +7,13 @@ folder, so runs never see each other's files.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.layout import LAYERS, check_segment
-from larder.operators import landing
+from larder.functions.layout import LAYERS
+from larder.operators import landing, warehouse
 from larder.plans import jobs
 from larder.plans.inputs import (DEFAULT_PERIOD, DEFAULT_RUN_TS, HEALTH_COLUMNS, SECOND_RUN_TS, SILVER_COLUMNS, SUMMARY_COLUMNS,
                                  Inputs)
@@ -22,12 +23,12 @@ from larder.sources import lake
 _PLACE_DATE = ("region", "country", "year", "month", "day")
 
 
-def _landed(spark: SparkSession, tables_dir: str, purpose: str, runs=(DEFAULT_RUN_TS,)):
+def _landed(spark: SparkSession, tables_dir: str, purpose: str, runs=(DEFAULT_RUN_TS,), tenant: str | None = None):
     inp = Inputs(spark, tables_dir)
     root = new_workspace(spark, purpose)
     written = []
     for ts in runs:
-        written += jobs.land_bronze(spark, inp.raw_feed, root, ts)
+        written += jobs.land_bronze(spark, inp.feed, root, ts, tenants=[tenant] if tenant else None)
     tenants = sorted({w.tenant_id for w in written})
     return inp, root, tenants
 
@@ -54,8 +55,8 @@ def bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(frames, inp.bronze.limit(0)).select(*landing.BRONZE_COLUMNS, *_PLACE_DATE)
 
 
-def _silvered(spark, tables_dir, purpose, runs=(DEFAULT_RUN_TS,)):
-    inp, root, tenants = _landed(spark, tables_dir, purpose)
+def _silvered(spark, tables_dir, purpose, runs=(DEFAULT_RUN_TS,), tenant=None):
+    inp, root, tenants = _landed(spark, tables_dir, purpose, tenant=tenant)
     written = []
     for ts in runs:
         written += jobs.refresh_silver(spark, root, inp.inventory_specs, tenants, ts)
@@ -77,11 +78,12 @@ def silver_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_silver(spark, root, tenants).where(jobs.run_date_filter(DEFAULT_RUN_TS))
 
 
-def layer_scan(spark: SparkSession, tables_dir: str, layer: str = "silver", obj: str = "inventory") -> DataFrame:
-    """Every row of each tenant's table in a layer, after Silver snapshots on two run dates."""
+def layer_scan(spark: SparkSession, tables_dir: str, layer: str = "silver", obj: str = "inventory",
+               tenant: str | None = None) -> DataFrame:
+    """Every row of a tenant's table in a layer (none named: every tenant's), after Silver snapshots on two run dates."""
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-    inp, root, tenants = _silvered(spark, tables_dir, "layer-scan", runs=(DEFAULT_RUN_TS, SECOND_RUN_TS))
+    inp, root, tenants = _silvered(spark, tables_dir, "layer-scan", runs=(DEFAULT_RUN_TS, SECOND_RUN_TS), tenant=tenant)
     if layer == "gold":
         jobs.publish_gold(spark, root, tenants, SECOND_RUN_TS)
     frames = jobs.build_all(lambda t: jobs.scan_layer(spark, root, t, layer, obj), tenants)
@@ -90,17 +92,25 @@ def layer_scan(spark: SparkSession, tables_dir: str, layer: str = "silver", obj:
     return _union(frames, frames[0].limit(0)) if frames else _read_silver(spark, root, [])
 
 
-def tenant_scoped_read(spark: SparkSession, tables_dir: str, region: str | None = None,
+def tenant_scoped_read(spark: SparkSession, tables_dir: str, tenant: str | None = None, layer: str = "silver",
+                       obj: str = "inventory", source: str | None = None, region: str | None = None,
                        country: str | None = None, year: str | None = None, month: str | None = None,
                        day: str | None = None) -> DataFrame:
-    """Each tenant's Silver slice for the given partition values (none given: all)."""
-    inp, root, tenants = _silvered(spark, tables_dir, "tenant-scoped-read")
+    """A tenant's slice of a layer for the given source and partition values (none given: all)."""
+    _, root, tenants = _silvered(spark, tables_dir, "tenant-scoped-read", tenant=tenant)
+    if layer == "gold":
+        jobs.publish_gold(spark, root, tenants, DEFAULT_RUN_TS)
     cond = lake.partition_filter(region=region, country=country, year=year, month=month, day=day)
-    return _read_silver(spark, root, tenants).where(cond)
+    if source is not None:
+        cond = cond & (F.col("_source_system") == source)
+    if layer == "silver":
+        return _read_silver(spark, root, tenants).where(cond)
+    frames = jobs.build_all(lambda t: jobs.scan_layer(spark, root, t, layer, obj), tenants)
+    return _union(frames, _read_silver(spark, root, [])).where(cond)
 
 
-def _golden(spark, tables_dir, purpose, silver_runs=(DEFAULT_RUN_TS,), gold_runs=(DEFAULT_RUN_TS,)):
-    inp, root, tenants = _silvered(spark, tables_dir, purpose, runs=silver_runs)
+def _golden(spark, tables_dir, purpose, silver_runs=(DEFAULT_RUN_TS,), gold_runs=(DEFAULT_RUN_TS,), tenant=None):
+    inp, root, tenants = _silvered(spark, tables_dir, purpose, runs=silver_runs, tenant=tenant)
     runs = [jobs.publish_gold(spark, root, tenants, ts) for ts in gold_runs]
     return inp, root, tenants, runs
 
@@ -124,9 +134,9 @@ def _read_gold_all(spark, root, tenants, table) -> DataFrame:
 
 
 def gold_filtered_read(spark: SparkSession, tables_dir: str, table: str = "inventory_health",
-                       filters: dict[str, object] | None = None) -> DataFrame:
-    """Each tenant's Gold table with an AND of column equality filters."""
-    _, root, tenants, _ = _golden(spark, tables_dir, "gold-filtered-read")
+                       filters: dict[str, object] | None = None, tenant: str | None = None) -> DataFrame:
+    """A tenant's Gold table (none named: every tenant's) with an AND of column equality filters."""
+    _, root, tenants, _ = _golden(spark, tables_dir, "gold-filtered-read", tenant=tenant)
     frames = jobs.build_all(lambda t: filtered_gold(spark, root, t, table, filters or {}), tenants)
     return _union(frames, spark.createDataFrame([], jobs.GOLD_SCHEMAS[table]()))
 
@@ -149,17 +159,19 @@ def filtered_gold(spark: SparkSession, root: str, tenant: str, table: str, filte
     return df.where(cond).select(*columns)
 
 
-def health_by_country(spark: SparkSession, tables_dir: str, country: str | None = None) -> DataFrame:
-    """Each tenant's published health, optionally for one country (exact match)."""
-    _, root, tenants, _ = _golden(spark, tables_dir, "health-by-country")
+def health_by_country(spark: SparkSession, tables_dir: str, country: str | None = None,
+                      tenant: str | None = None) -> DataFrame:
+    """A tenant's published health (none named: every tenant's), optionally for one country (exact match)."""
+    _, root, tenants, _ = _golden(spark, tables_dir, "health-by-country", tenant=tenant)
     filters = {"_country": country} if country else {}
     frames = jobs.build_all(lambda t: filtered_gold(spark, root, t, "inventory_health", filters), tenants)
     return _union(frames, spark.createDataFrame([], jobs.health_schema())).select(*HEALTH_COLUMNS)
 
 
-def summary_by_region(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:
-    """Each tenant's published regional summary, optionally for one region."""
-    _, root, tenants, _ = _golden(spark, tables_dir, "summary-by-region")
+def summary_by_region(spark: SparkSession, tables_dir: str, region: str | None = None,
+                      tenant: str | None = None) -> DataFrame:
+    """A tenant's published regional summary (none named: every tenant's), optionally for one region."""
+    _, root, tenants, _ = _golden(spark, tables_dir, "summary-by-region", tenant=tenant)
     filters = {"_region": region} if region else {}
     frames = jobs.build_all(lambda t: filtered_gold(spark, root, t, "regional_summary", filters), tenants)
     return _union(frames, spark.createDataFrame([], jobs.summary_schema())).select(*SUMMARY_COLUMNS)
@@ -176,7 +188,7 @@ def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled refresh of every tenant; rows written per tenant and layer."""
     inp = Inputs(spark, tables_dir)
     root = new_workspace(spark, "medallion-refresh")
-    written = jobs.medallion_refresh(spark, inp.raw_feed, inp.inventory_specs, root, DEFAULT_RUN_TS)
+    written = jobs.medallion_refresh(spark, inp.feed, inp.inventory_specs, root, DEFAULT_RUN_TS)
     return jobs.written_frame(spark, written, "layer")
 
 
@@ -207,17 +219,30 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine dropped messages per tenant and read the quarantine back."""
-    inp = Inputs(spark, tables_dir)
-    root = new_workspace(spark, "landing-rejects")
-    rejects = landing.landing_rejects(inp.feed)
-    tenants = [r.tenant_id for r in rejects.select("tenant_id").distinct().collect()]
-    frames = []
-    for t in sorted(tenants):
-        path = f"{root}/quarantine/tenants/{check_segment(t, 'tenant')}/inventory/"
-        (rejects.where(F.col("tenant_id") == t).drop("tenant_id")
-         .withColumn("_run_date", F.lit(DEFAULT_RUN_TS.date().isoformat()))
-         .write.mode("append").partitionBy("_run_date").parquet(path))
-        frames.append(spark.read.parquet(path).where(F.col("_run_date") == DEFAULT_RUN_TS.date().isoformat()))
-    empty = rejects.drop("tenant_id").limit(0)
-    return _union(frames, empty).select("topic", "partition", "offset", "reason", "value")
+    """Quarantine dropped messages, a folder per tenant and run date, and read the run's back."""
+    run_date = DEFAULT_RUN_TS.date().isoformat()
+    path = f"{new_workspace(spark, 'landing-rejects')}/quarantine"
+    rejects = landing.landing_rejects(Inputs(spark, tables_dir).feed).withColumn("_run_date", F.lit(run_date))
+    rejects.write.mode("append").partitionBy("tenant_id", "_run_date").parquet(path)
+    return (spark.read.schema(rejects.schema).parquet(path).where(F.col("_run_date") == run_date)
+            .select("topic", "partition", "offset", "reason", "value"))
+
+
+def warehouse_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every tenant's warehouse master messages into Bronze and read the landed rows back."""
+    landed = warehouse.land_warehouses(Inputs(spark, tables_dir).table("warehouse_feed"), DEFAULT_RUN_TS)
+    root = new_workspace(spark, "warehouse-landing")
+    written = jobs.append_by_tenant(landed.withColumn("source_system", F.lit("sap_erp")), root, "warehouse", DEFAULT_RUN_TS)
+    frames = jobs.build_all(lambda w: lake.read_layer(spark, root, "bronze", w.tenant_id, "warehouse", landed.schema,
+                                                      source="sap_erp").select(*landed.columns), written)
+    return _union(frames, landed.limit(0))
+
+
+def gold_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a Gold run reports: each tenant's ten most critical positions and ten largest overstocks."""
+    run = _golden(spark, tables_dir, "gold-run-report")[3][-1]
+    if run.critical is None:
+        return spark.createDataFrame([], "tenant_id string, report string, entry string")
+    return reduce(DataFrame.unionByName, [
+        df.select("tenant_id", F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("entry"))
+        for name, df in (("critical", run.critical), ("overstock", run.overstock))])

@@ -39,11 +39,6 @@ def transfer_candidates(spark: SparkSession, tables_dir: str, period: str = DEFA
     return forecast.transfer_candidates(_forecast_health(Inputs(spark, tables_dir), period))
 
 
-def warehouse_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Warehouse master messages landed as typed rows."""
-    return warehouse.land_warehouses(Inputs(spark, tables_dir).table("warehouse_feed"), DEFAULT_RUN_TS)
-
-
 def warehouse_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current record per tenant and warehouse code."""
     landed = warehouse.land_warehouses(Inputs(spark, tables_dir).table("warehouse_feed"), DEFAULT_RUN_TS)

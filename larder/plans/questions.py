@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import health, questions
+from larder.operators import questions
 from larder.plans.inputs import Inputs, SUMMARY_COLUMNS, select_known
 
 
@@ -15,10 +15,8 @@ def question_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _evidence(inp: Inputs):
     routed = questions.route_questions(inp.table("questions"))
-    risk = health.stock_risk(inp.health)
     summary = select_known(inp.summary, SUMMARY_COLUMNS)
-    cells = questions.evidence_cells(inp.health, risk, summary)
-    return routed, questions.question_evidence(routed, cells), risk, summary
+    return routed, questions.question_evidence(routed, questions.evidence_cells(inp.health, summary)), summary
 
 
 def question_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,11 +24,11 @@ def question_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _evidence(Inputs(spark, tables_dir))[1]
 
 
-def question_context(spark: SparkSession, tables_dir: str, rows_per_dataset: int = 20) -> DataFrame:
+def question_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text context an assistant would receive for each logged question."""
     inp = Inputs(spark, tables_dir)
-    routed, evidence, risk, summary = _evidence(inp)
-    return questions.question_context(routed, evidence, inp.health, risk, summary, rows_per_dataset)
+    routed, evidence, summary = _evidence(inp)
+    return questions.question_context(routed, evidence, inp.health, summary)
 
 
 # DuckDB statement stating the keyword routing of the question log.

@@ -4,9 +4,10 @@ Both run as Structured Streaming queries with a checkpoint, usually with
 ``trigger(availableNow=True)`` so each scheduled run processes what has
 arrived and stops.
 
-* Landing appends each micro-batch to the tenants' Bronze roots.  Rows carry
-  the micro-batch id; a batch replayed after a failure skips the (tenant,
-  source) slices that already committed, so every message lands once.
+* Landing appends each micro-batch to the tenants' Bronze roots, without the
+  messages that are there already.  A message is known by its topic, partition
+  and offset, so each lands once, whether a batch is replayed after it was half
+  written or a new checkpoint starts over on an existing lake.
 * The snapshot is versioned: batch ``N`` reads version ``< N``, merges the
   batch's valid rows by the same newest-version rule as batch Silver, and
   writes version ``N``.  No watermark is used, so a late older version is
@@ -51,22 +52,24 @@ class IncrementalLanding:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_ts = datetime.now(timezone.utc)
-        landed = landing.land_inventory(batch, run_ts, self.job_name).withColumn("_ingest_batch", F.lit(batch_id))
-        landed = landed.persist()
+        landed = landing.land_inventory(batch, run_ts, self.job_name).dropDuplicates(["topic", "partition", "offset"]).persist()
         try:
-            pairs = landed.select("tenant_id", "source_system").distinct().collect()
-            for r in sorted(pairs):
+            slices = landed.groupBy("tenant_id", "source_system").agg(
+                F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+            for r in sorted(slices):
                 part = landed.where((F.col("tenant_id") == r.tenant_id) & (F.col("source_system") == r.source_system))
-                if self._committed(spark, r.tenant_id, r.source_system, batch_id):
-                    continue
-                lake.append_bronze(part, self.root, r.tenant_id, r.source_system, self.obj, run_ts)
+                known = self._landed(spark, r.tenant_id, r.source_system).where(F.col("offset").between(r.first, r.last))
+                lake.append_bronze(part.join(known, ["topic", "partition", "offset"], "left_anti"), self.root, r.tenant_id,
+                                   r.source_system, self.obj, run_ts)
         finally:
             landed.unpersist()
 
-    def _committed(self, spark: SparkSession, tenant: str, source: str, batch_id: int) -> bool:
-        schema = T.StructType([T.StructField("_ingest_batch", T.LongType())])
-        df = lake.read_layer(spark, self.root, "bronze", tenant, self.obj, schema, source=source)
-        return not df.where(F.col("_ingest_batch") == batch_id).isEmpty()
+    def _landed(self, spark: SparkSession, tenant: str, source: str) -> DataFrame:
+        """Broker coordinates of all rows landed before; the offset range is pushed into the scan."""
+        schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+                               T.StructField("offset", T.LongType())])
+        return (lake.read_layer(spark, self.root, "bronze", tenant, self.obj, schema, source=source)
+                .select("topic", "partition", "offset"))
 
 
 class SnapshotMaintainer:

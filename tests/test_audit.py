@@ -32,6 +32,15 @@ def test_late_arrivals_match_brute_force(spark):
     assert got == want
 
 
+def test_late_arrivals_of_one_hot_hour(spark):
+    # 100,000 versions of one position within an hour, arriving in reverse.
+    rows = spark.range(100_000).selectExpr(
+        "'t' tenant_id", "'P' product_sku", "'W' warehouse_code",
+        "date_format(timestamp_micros(1767225600000000 + id * 30000), \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\") _extracted_at",
+        "timestamp_micros(1767312000000000 - id * 1000000) timestamp")
+    assert audit.late_arrivals(rows).first().late_rows == 99_999
+
+
 def test_mapping_problems(spark):
     bo = spark.createDataFrame([(1, "t", "Inventory", None, True), (2, "t", "Old", None, False)],
                                "id long, tenant_id string, name string, description string, is_active boolean")

@@ -1,4 +1,9 @@
+from functools import reduce
+
+from pyspark.sql import functions as F
+
 from larder.operators import conform, health, landing
+from larder.plans import jobs
 from larder.plans.inputs import inventory_conformer
 from tests.helpers import feed, registry, sap, ts
 
@@ -69,6 +74,42 @@ def test_defaults_fill_before_availability(spark):
     assert (r.reserved_qty, r.available_qty) == (0, 6)
 
 
+def test_tenants_keep_their_own_types(spark):
+    bronze = landing.land_inventory(
+        feed(spark, [sap(tenant="a", qty=4), sap(tenant="a", sku="S2", qty=5)], tenant="a")
+        .unionByName(feed(spark, [sap(tenant="b", qty=6)], tenant="b")).unionByName(feed(spark, [sap(tenant="c")], tenant="c")), RUN)
+    bo, of, sm = registry(spark, tenants=("a", "b", "c"))
+    odd = (F.col("object_id") == 2) & (F.col("name") == "quantity")
+    of = of.withColumn("data_type", F.when(odd, F.lit("float")).otherwise(F.col("data_type")))
+    silver = conform.silver_positions(spark, bronze, inventory_conformer(conform.load_object_specs(bo, of, sm, "Inventory")), RUN)
+    assert dict(silver.dtypes)["quantity"] == "int"
+    assert sorted((r.tenant_id, r.quantity) for r in silver.collect()) == [("a", 4), ("a", 5), ("b", 6), ("c", 10)]
+
+
+def test_transforms_may_say_from_but_hold_no_query(spark):
+    ok = {("sap_erp", "LGORT"): "trim(both ' ' from LGORT)", ("sap_erp", "MATNR"): "concat(MATNR, ' from reflect')"}
+    row = _silver(spark, [sap(wh=" x ")], transforms=ok).first()
+    assert (row.warehouse_code, row.product_sku) == ("x", "SKU1 from reflect")
+    bad = {("sap_erp", "DLINL"): "(select max(id) from range(9))", ("sap_erp", "EINME"): "reflect('java.lang.Math', 'abs', 1)"}
+    row = _silver(spark, [sap()], transforms=bad).first()
+    assert (row.last_counted, row.reserved_qty) == (None, None)
+
+
+def test_refresh_of_many_tenants_leaves_the_session_alone(spark, scratch):
+    tenants = tuple(f"t{i}" for i in range(12))
+    specs = conform.load_object_specs(*registry(spark, tenants=tenants, transforms={("sap_erp", "DLINL"): "cast('x' as int)"}), "Inventory")
+    messages = reduce(lambda a, b: a.unionByName(b), [feed(spark, [sap(tenant=t)], tenant=t) for t in tenants])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    written = jobs.medallion_refresh(spark, messages, specs, scratch, RUN)
+    assert spark.conf.get("spark.sql.ansi.enabled") == before
+    again = jobs.medallion_refresh(spark, messages, specs, scratch, ts("2026-05-07T00:00:00"))
+    for run in (written, again):
+        rows = {(w.tenant_id, w.layer): w.row_count for w in run}
+        assert all(rows[t, layer] == 1 for t in tenants for layer in ("bronze", "silver", "inventory_health"))
+    assert written[0].places == {("europe", "germany"): 1}
+    assert jobs.read_gold(spark, scratch, "t3", "inventory_health").first().last_counted is None
+
+
 def test_health_thresholds(spark):
     rows = [(q, cov) for q, cov in [(1, 7.0), (1, 7.1), (1, 14.0), (1, 14.1), (1, 89.9), (1, 90.0), (0, 0.0),
                                     (-3, -1.0)]]

@@ -1,5 +1,7 @@
 from datetime import datetime, timezone
 
+import pytest
+
 from larder.operators import forecast, health, org
 
 POS = "tenant_id string, product_sku string, warehouse_code string, quantity int, reserved_qty int, " \
@@ -75,21 +77,22 @@ def test_role_scopes(spark):
         (2, "t", "u2", "warehouse_manager", "w1", "global", _t("2025-01-01T00:00:00"), None),   # capped at country
         (3, "t", "u3", "executive", "w1", None, _t("2025-01-01T00:00:00"), None),
         (4, "t", "u4", "country_manager", "zz", None, _t("2025-01-01T00:00:00"), None),         # unknown unit
+        (6, "t", "u6", "executive", "g", "country", _t("2025-01-01T00:00:00"), None),           # anchored at the top
         (5, "t", "u5", "regional_manager", "r", None, _t("2025-01-01T00:00:00"), _t("2025-06-01T00:00:00")),
     ], "grant_id long, tenant_id string, user_id string, role string, unit_id string, scope string, "
        "granted_at timestamp, revoked_at timestamp")
     active = org.active_grants(grants, _t("2026-01-01T00:00:00"))
-    assert sorted(r.grant_id for r in active.collect()) == [1, 2, 3, 4]
+    assert sorted(r.grant_id for r in active.collect()) == [1, 2, 3, 4, 6]
     anchors = {r.grant_id: (r.level, r.anchor_id) for r in org.grant_anchors(active, units, closure).collect()}
-    assert anchors == {1: ("warehouse", "w1"), 2: ("country", "c"), 3: ("global", "g")}
+    assert anchors == {1: ("warehouse", "w1"), 2: ("country", "c"), 3: ("global", "g"), 6: ("country", "g")}
     pos = spark.createDataFrame([("t", "P", "W1", 5, 0, 5, "eu", "de"), ("t", "P", "W9", 1, 0, 1, "eu", "de")], POS)
     h = health.inventory_health(pos)
     seen = {(r.grant_id, r.warehouse_code) for r in org.role_scoped_read(h, org.grant_anchors(active, units, closure),
                                                                           units, closure).collect()}
-    assert seen == {(1, "W1"), (2, "W1"), (3, "W1"), (3, "W9")}
+    assert seen == {(1, "W1"), (2, "W1"), (3, "W1"), (3, "W9"), (6, "W1"), (6, "W9")}
     summ = {r.grant_id: (r.positions, r.total_quantity) for r in
             org.role_scoped_summary(h, active, org.grant_anchors(active, units, closure), units, closure).collect()}
-    assert summ == {1: (1, 5), 2: (1, 5), 3: (2, 6), 4: (0, None)}
+    assert summ == {1: (1, 5), 2: (1, 5), 3: (2, 6), 4: (0, None), 6: (2, 6)}
 
 
 def test_demand_forecast_recovers_steady_consumption(spark):
@@ -125,12 +128,34 @@ def test_backtest_brute_force(spark):
     df = spark.createDataFrame(rows, "tenant_id string, product_sku string, warehouse_code string, quantity int, "
                                      "_region string, _country string, _extracted_at string")
     monthly = {r.period: r.demand for r in forecast.monthly_demand(df).collect()}
-    # Month 1: days 2-10 each draw 10 after an observed day, so 10 a day, 300 a period.  Later months
-    # also score their first day against the month before (a restock there, so no draw).
-    assert abs(monthly["2026-01"] - 300) < 1e-9 and abs(monthly["2026-02"] - 9 * 20 / 10 * 30) < 1e-9
+    # Restocks at the start of a month tell nothing, so each month has the rate of its drops.
+    assert {p: round(d, 6) for p, d in monthly.items()} == {"2026-01": 300, "2026-02": 600, "2026-03": 900}
     r = forecast.forecast_backtest(df).first()
-    preds = {"2026-02": monthly["2026-01"], "2026-03": (monthly["2026-02"] * 3 + monthly["2026-01"] * 2) / 5}
-    errs = [preds[p] - monthly[p] for p in preds]
+    errors = [300 - 600, (600 * 2 + 300) / 3 - 900]
     assert r.months_scored == 2
-    assert abs(r.mean_abs_error - sum(abs(e) for e in errs) / 2) < 1e-9
-    assert abs(r.mean_bias - sum(errs) / 2) < 1e-9
+    assert abs(r.mean_abs_error - sum(map(abs, errors)) / 2) < 1e-6 and abs(r.mean_bias - sum(errors) / 2) < 1e-6
+
+
+def test_demand_does_not_depend_on_how_often_stock_is_seen(spark):
+    schema = "tenant_id string, product_sku string, warehouse_code string, quantity int, _region string, _country string, " \
+             "_extracted_at string"
+    rows = [("a", sku, "W1", 1000 - 10 * d, "eu", "de", f"2026-01-{d:02d}T06:00:00")
+            for sku, step in (("daily", 1), ("rare", 5)) for d in range(1, 32, step)]
+    assert {r.product_sku: r.demand for r in forecast.monthly_demand(spark.createDataFrame(rows, schema)).collect()} == {
+        "daily": 300, "rare": 300}
+
+
+def test_all_months_count_and_cycles_are_found(spark):
+    schema = "tenant_id string, product_sku string, warehouse_code string, quantity int, _region string, _country string, " \
+             "_extracted_at string"
+
+    def predicted(first_rate):
+        rows = [("a", "P", "W", 9000 - d * (first_rate if m == 1 else 10), "eu", "de", f"2026-{m:02d}-{d:02d}T06:00:00")
+                for m in range(1, 7) for d in (1, 11, 21)]
+        return forecast.forecast_demand(spark.createDataFrame(rows, schema), _t("2026-07-01T00:00:00")).first().predicted_demand
+
+    assert predicted(10) == 300 < predicted(100)
+    units = spark.createDataFrame([("a", "t", "A", "region", "b", None, None, True),
+                                   ("b", "t", "B", "region", "a", None, None, True)], UNITS)
+    with pytest.raises(ValueError, match="cycle"):
+        org.org_closure(units)

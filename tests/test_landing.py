@@ -60,3 +60,11 @@ def test_topic_helpers(spark):
     out = df.select(landing.topic_tenant().alias("t"), landing.topic_source().alias("s")).collect()
     assert [(r.t, r.s) for r in out] == [("ab", "sap_erp"), ("a", "wms_cloud"), ("a", None)]
     assert df.where(F.col("topic").startswith("a.")).count() == 2
+
+
+def test_text_after_the_object_is_not_json(spark):
+    good = sap()
+    # Made-up payloads: the object is followed by something, or holds another object.
+    texts = [good, good + " junk", good + good, good + "," + good, good + " \n", good + "}", sap(note={"a": "{"})]
+    reasons = {r.offset: r.reason for r in landing.landing_rejects(feed(spark, texts)).collect()}
+    assert reasons == {1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 5: "invalid_json"}

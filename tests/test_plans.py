@@ -61,3 +61,8 @@ def test_serving_read_prunes_partitions(spark, tables, scratch):
     assert df.count() == df.where("_country = 'spain'").count()
     with pytest.raises(ValueError):
         lake.filtered_gold(spark, scratch, "mimi", "inventory_health", {"no_such_column": 1})
+
+
+def test_serving_reads_show_only_the_named_tenant(spark, tables):
+    for read in (lake.health_by_country, lake.tenant_scoped_read, lake.summary_by_region, lake.layer_scan):
+        assert {r.tenant_id for r in read(spark, tables, tenant="mimi").select("tenant_id").distinct().collect()} == {"mimi"}

@@ -24,13 +24,12 @@ def test_evidence_fallback_and_scope(spark):
         ("t", "Q", "W3", "asia", "japan", "HEALTHY", 30.0),
     ], "tenant_id string, product_sku string, warehouse_code string, _region string, _country string, "
        "stock_status string, coverage_days double")
-    risk = health.where("stock_status = 'CRITICAL'")
     summary = health.select("tenant_id", "_region", "_country", "product_sku")
     routed = questions.route_questions(spark.createDataFrame([
         (1, "t", None, "critical"), (2, "t", "europe/germany", "critical"), (3, "t", "europe", "surplus"),
         (4, "t", "americas/france", "critical")],
         "question_id long, tenant_id string, scope string, question string"))
     ev = {r.question_id: (r.evidence_table, r.evidence_rows, r.fell_back) for r in
-          questions.question_evidence(routed, questions.evidence_cells(health, risk, summary)).collect()}
+          questions.question_evidence(routed, questions.evidence_cells(health, summary)).collect()}
     assert ev == {1: ("stock_risk", 1, False), 2: ("inventory_health", 1, True), 3: ("inventory_health", 2, True),
                   4: ("inventory_health", 0, True)}

@@ -57,3 +57,16 @@ def test_incremental_landing_resumes_without_duplicates(spark, scratch):
     assert got.count() == landing.land_inventory(f, RUN).count()
     assert got.select("offset").distinct().count() == got.count()
     assert landing_batch.count() == 5
+
+
+def test_half_written_and_restarted_landings_land_once(spark, scratch):
+    from larder.plans import jobs
+    f = feed(spark, _messages())
+    # Part of the first batch is there already, as after a stop in the middle of its commit.
+    jobs.land_bronze(spark, f.where("offset < 11"), f"{scratch}/lake", RUN)
+    _write_batches(spark, f, f"{scratch}/in", 2)
+    for checkpoint in ("one", "two"):
+        run_available(feed_stream(spark, f"{scratch}/in/*", FEED_SCHEMA, max_files=1), IncrementalLanding(f"{scratch}/lake"),
+                      f"{scratch}/{checkpoint}")
+    offsets = sorted(r.offset for r in jobs.read_bronze(spark, f"{scratch}/lake", "acme").collect())
+    assert offsets == sorted(r.offset for r in landing.land_inventory(f, RUN).collect())

@@ -41,23 +41,25 @@ def test_warehouse_landing_dimension_and_enrichment(spark):
     assert out == {("t", "W1"): "Renamed", ("t", "W7"): None, ("u", "W1"): None}
 
 
-def test_question_context_sections(spark):
-    rows = [("t", f"P{i}", f"W{i}", "europe", "germany", 10 * i, 10 * i, float(i), "CRITICAL" if i < 3 else "HEALTHY")
-            for i in range(40)]
-    h = spark.createDataFrame(rows, "tenant_id string, product_sku string, warehouse_code string, _region string, "
-                                    "_country string, quantity int, available_qty int, coverage_days double, "
-                                    "stock_status string")
-    risk = health.stock_risk(h)
-    summary = h.groupBy("tenant_id", "_region", "_country", "product_sku").agg(
-        F.min("coverage_days").alias("min_coverage_days"))
-    qs = spark.createDataFrame([(1, "t", None, "critical stock in germany"), (2, "t", "europe", "hello")],
-                               "question_id long, tenant_id string, scope string, question string")
-    routed = questions.route_questions(qs)
-    ev = questions.question_evidence(routed, questions.evidence_cells(h, risk, summary))
-    ctx = {r.question_id: r for r in questions.question_context(routed, ev, h, risk, summary, 5).collect()}
-    one = ctx[1].context
-    assert ctx[1].sections == 2 and one.index("## stock_risk (3 records)") < one.index("## regional (40 records)")
-    body = one.split("## regional")[1].strip().split("\n")
-    assert len(body) == 1 + 1 + 5                       # heading line, column header, capped rows
-    assert body[2].startswith("P0 | ")                  # lowest coverage first
-    assert ctx[2].sections == 1 and "## inventory (40 records)" in ctx[2].context
+def test_question_context_counts_every_row(spark):
+    def context(last_quantity):
+        rows = [("t", f"P{i}", f"W{i}", "europe", "germany", 10, float(i), "CRITICAL" if i < 30 else "HEALTHY")
+                for i in range(39)] + [("t", "P39", "W39", "Europe", "France", last_quantity, 2.0, "CRITICAL")]
+        h = spark.createDataFrame(rows, "tenant_id string, product_sku string, warehouse_code string, _region string, "
+                                        "_country string, quantity int, coverage_days double, stock_status string")
+        summary = h.select("tenant_id", "_region", "_country", F.col("quantity").alias("total_quantity"),
+                           F.col("coverage_days").alias("min_coverage_days"), F.lit("LOW").alias("region_stock_status"))
+        qs = spark.createDataFrame([(1, "t", None, "critical stock in germany"), (2, "t", "europe/germany", "surplus"),
+                                    (3, "t", "asia", "hello")],
+                                   "question_id long, tenant_id string, scope string, question string")
+        routed = questions.route_questions(qs)
+        ev = questions.question_evidence(routed, questions.evidence_cells(h, summary))
+        return {r.question_id: r for r in questions.question_context(routed, ev, h, summary).collect()}
+
+    found = context(7)
+    assert found[1].sections == 2 and found[1].context.split("\n\n")[0].split("\n") == [
+        "# stock_risk: 31 records", "france, critical: 1 records, 7 units, coverage 2.0 to 2.0 days",
+        "germany, critical: 30 records, 300 units, coverage 0.0 to 29.0 days"]
+    assert found[2].context.startswith("# overstocked: 39 records\ngermany, critical: 30 records")
+    assert found[3].context == "# inventory: nothing in scope"
+    assert context(8)[1].context != found[1].context

@@ -90,13 +90,12 @@ def parse_json_objects(df: DataFrame, value: str, schema: T.StructType, corrupt:
 def _nothing_follows(text: Column) -> Column:
     """Whether a text that begins with a JSON object ends with it.
 
-    With a single pair of braces the last character tells; otherwise the text
-    must be the only element of an array around it.
+    If its first closing brace is its last character, nothing follows;
+    otherwise the text must be the only element of an array around it.
     """
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    flat = F.length(text) - F.length(F.translate(text, "{}", "")) == 2
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(closed & (flat | alone), F.lit(False))
+    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
+    alone = trimmed.endswith("}") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.when(F.instr(text, "}") == F.length(trimmed), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
 
 
 def decode_inventory(feed: DataFrame) -> DataFrame:

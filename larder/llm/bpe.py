@@ -16,6 +16,7 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ class Merges:
     def _bytes(self) -> np.ndarray:
         return np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
 
+    @cached_property
+    def _byte_pairs(self) -> np.ndarray:
+        """Token that each pair of single bytes makes, or ``_NONE``."""
+        return np.array([self.ranks.get(bytes(divmod(pair, 256)), _NONE) for pair in range(1 << 16)], np.int32)
+
     @cached_property
     def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Sorted keys of all pairs of tokens that make a token, and that token."""
@@ -99,10 +105,13 @@ class Merges:
         ends = np.cumsum(sizes)
         n = int(ends[-1]) if len(words) else 0
         # One place more at the end stands for "no neighbour".
-        token = np.append(self._bytes[np.frombuffer(b"".join(words), np.uint8)], np.int32(-1)).astype(np.int32)
+        data = np.frombuffer(b"".join(words), np.uint8)
+        token = np.append(self._bytes[data], np.int32(-1)).astype(np.int32)
         right, left = np.arange(1, n + 2), np.arange(-1, n)
         right[ends - 1], left[ends - sizes], right[n], left[n] = n, n, n, n
-        made = np.append(self._merged(token[:n], token[right[:n]]), _NONE)
+        made = np.full(n + 1, _NONE, np.int32)
+        made[:n - 1] = self._byte_pairs[data[:-1].astype(np.int32) * 256 + data[1:]]
+        made[ends - 1] = _NONE
         places: dict[int, list[np.ndarray]] = {}
         waiting: list[int] = []
         late: list[np.ndarray] = []
@@ -175,61 +184,52 @@ class Merges:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of token ids of whole texts; a null text has none."""
-        found, words = number_words([t or "" for t in texts.to_pylist()])
+        found, words = number_words(texts.fill_null(""))
         ids, starts = self.encode_words([w.encode() for w in words])
-        every = np.concatenate([np.zeros(0, np.int32), *found])
-        counts = np.diff(starts)[every]
-        totals = np.concatenate(([0], np.cumsum(counts)))
-        ends = np.concatenate(([0], np.cumsum([len(f) for f in found], dtype=np.int64)))
-        return pa.ListArray.from_arrays(pa.array(totals[ends].astype(np.int32)),
-                                        pa.array(ids[spread(starts[every], counts)]))
+        counts = np.diff(starts)
+        own = [ids[spread(starts[f], counts[f])] for f in found]
+        ends = np.concatenate(([0], np.cumsum([len(x) for x in own], dtype=np.int64)))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate([ids[:0], *own])))
 
     @cached_property
-    def _text(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        size = max(self.ranks.values()) + 1
-        tokens = [b""] * size
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        lengths = np.fromiter(map(len, tokens), np.int64, size)
-        return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths
+    def _tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Bytes of each list of ids."""
-        data, starts, lengths = self._text
-        offsets = ids.offsets.to_numpy()
-        flat = ids.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]]
-        ends = np.concatenate(([0], np.cumsum(lengths[flat])))[offsets - offsets[0]].astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(ids), [
-            None, pa.py_buffer(ends), pa.py_buffer(data[spread(starts[flat], lengths[flat])])])
+        offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
+        return pa.array([b"".join(map(self._tokens.__getitem__, values[a:b].tolist()))
+                         for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
 
 
-def number_words(texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
+def number_words(texts: pa.Array) -> tuple[list[np.ndarray], list[str]]:
     """Numbers of each text's words (matches of ``PATTERN``) and the distinct words they stand for.
 
     No word reaches across a space that has other characters on both sides, so
     a text is first cut at its spaces, and only distinct chunks meet the
     pattern.  Texts with any other white space beside a space are matched whole.
     """
-    chunks: dict[str, int] = defaultdict(count().__next__)
     words: dict[str, int] = defaultdict(count().__next__)
-    cut = []
-    for text in texts:
-        first, *rest = text.split(" ")
-        # The first chunk has no space before it; the one behind it tells it from others.
-        cut.append(np.fromiter(map(chunks.__getitem__, [first + " ", *rest]), np.int32, len(rest) + 1))
-    plain = np.fromiter((bool(c) and not (c[0].isspace() or c[-1 - (c[-1] == " ")].isspace()) if c != " " else False
-                         for c in chunks), bool, len(chunks))
-    own = [_split(c[:-1] if c[-1:] == " " else " " + c) for c in chunks]
+
+    def numbered(pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(words.__getitem__, pieces), np.int32, len(pieces))
+
+    parts = pc.split_pattern(texts, " ")
+    codes = parts.flatten().dictionary_encode()
+    chunks, codes, offsets = codes.dictionary.to_pylist(), codes.indices.to_numpy(), parts.offsets.to_numpy()
+    plain = np.fromiter((c.strip() == c != "" for c in chunks), bool, len(chunks))
+    own = [[" " + c] if c.isalpha() else _split(" " + c) for c in chunks]
     sizes = np.fromiter(map(len, own), np.int64, len(own))
     numbers = np.fromiter(map(words.__getitem__, chain.from_iterable(own)), np.int32, int(sizes.sum()))
     starts = np.cumsum(sizes) - sizes
+    del own
     found = []
-    for text, c in zip(texts, cut):
-        if plain[c].all():
-            found.append(numbers[spread(starts[c], sizes[c])])
+    for i, (begin, end) in enumerate(zip(offsets[:-1], offsets[1:])):
+        first, c = chunks[codes[begin]], codes[begin + 1:end]
+        if plain[c].all() and first.strip() == first:
+            found.append(np.concatenate((numbered(_split(first)), numbers[spread(starts[c], sizes[c])])))
         else:
-            whole = _split(text)
-            found.append(np.fromiter(map(words.__getitem__, whole), np.int32, len(whole)))
+            found.append(numbered(_split(texts[i].as_py())))
     return found, list(words)
 
 

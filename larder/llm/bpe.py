@@ -185,7 +185,9 @@ class Merges:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of token ids of whole texts; a null text has none."""
         found, words = number_words(texts.fill_null(""))
-        ids, starts = self.encode_words([w.encode() for w in words])
+        words = [w.encode() for w in words]
+        ids, starts = self.encode_words(words)
+        del words
         counts = np.diff(starts)
         own = [ids[spread(starts[f], counts[f])] for f in found]
         ends = np.concatenate(([0], np.cumsum([len(x) for x in own], dtype=np.int64)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.parse import KNOWN_TYPES, text_to_timestamp
+from larder.operators.landing import nothing_follows, topic_source, topic_tenant
 
 _HOUR_US = 3_600_000_000
 
@@ -39,6 +40,35 @@ def late_arrivals(valid: DataFrame, keys: tuple[str, ...] = ("tenant_id", "produ
         "tenant_id", "valid_rows", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"), "max_delay_seconds")
 
 
+def field_profile(feed: DataFrame, business_objects: DataFrame, source_mappings: DataFrame,
+                  object_name: str = "Inventory") -> DataFrame:
+    """Per tenant, source and field name: how often messages hold it, with which kinds of value, and whether it is mapped.
+
+    Every message that is a JSON object counts, whether or not it can be landed.
+    Of a name that a message repeats, the last value counts.
+    """
+    text = F.col("value").cast("string")
+    sent = (feed.select(topic_tenant().alias("tenant_id"), topic_source().alias("source_system"), "timestamp",
+                        F.when(nothing_follows(text), F.map_entries(F.from_json(text, "map<string,variant>"))).alias("sent"))
+            .withColumn("names", F.transform("sent", lambda e: e["key"])))
+    last = F.filter("sent", lambda e, i: ~F.array_contains(F.slice("names", i + 2, F.size("names")), e["key"]))
+    once = F.when(F.size(F.array_distinct("names")) == F.size("names"), F.col("sent")).otherwise(last)
+    fields = (sent.select("tenant_id", "source_system", "timestamp", F.explode(once).alias("f"))
+              .select("tenant_id", "source_system", F.col("f.key").alias("field"), "timestamp",
+                      F.coalesce(F.schema_of_variant("f.value"), F.lit("VOID")).alias("kind")))
+    counts = fields.groupBy("tenant_id", "source_system", "field").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("kind") == "VOID").alias("null_values"),
+        F.count_if(F.col("kind") == "STRING").alias("text_values"),
+        F.count_if(F.col("kind").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")).alias("number_values"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    active = (business_objects.where((F.col("name") == object_name) & F.col("is_active"))
+              .groupBy("tenant_id").agg(F.max("id").alias("object_id")))
+    mapped = source_mappings.join(active, "object_id").select(
+        "tenant_id", "source_system", F.col("source_field").alias("field"), F.lit(True).alias("mapped")).distinct()
+    return counts.join(mapped, ["tenant_id", "source_system", "field"], "left").withColumn(
+        "mapped", F.coalesce("mapped", F.lit(False)))
+
+
 def mapping_problems(business_objects: DataFrame, object_fields: DataFrame, source_mappings: DataFrame) -> DataFrame:
     """Registry problems that make a mapping ambiguous or incomplete, one row each."""
     objs = business_objects.where(F.col("is_active")).select(

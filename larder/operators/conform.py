@@ -367,6 +367,13 @@ VERSION_ORDER = ("quantity", "reserved_qty", "available_qty")
 SILVER_META = ("_source_system", "_region", "_country", "_extracted_at", "_batch_id")
 
 
+def version_fields(conformer: Conformer) -> tuple[list[Column], list[str]]:
+    """What decides which version of a position is newest, and the columns that a version carries."""
+    keys, targets = conformer.unique_keys(), conformer.targets()
+    order = [text_to_timestamp(F.col("_extracted_at")), *[F.col(c) for c in VERSION_ORDER if c in targets]]
+    return order, [t for t in targets if t not in keys] + list(SILVER_META)
+
+
 def silver_positions(spark: SparkSession, bronze: DataFrame, conformer: Conformer, run_ts: datetime,
                      object_name: str = "inventory", job_name: str = "silver_transform",
                      apply_defaults: bool = False) -> DataFrame:
@@ -377,11 +384,8 @@ def silver_positions(spark: SparkSession, bronze: DataFrame, conformer: Conforme
     invalid row never hides an older valid one.
     """
     valid = valid_versions(spark, bronze, conformer, apply_defaults)
-    keys = list(conformer.unique_keys())
-    targets = conformer.targets()
-    order = [text_to_timestamp(F.col("_extracted_at"))] + [c for c in VERSION_ORDER if c in targets]
-    payload = [t for t in targets if t not in keys] + list(SILVER_META)
-    latest = latest_per_key(valid, ["tenant_id", *keys], order, payload)
+    order, payload = version_fields(conformer)
+    latest = latest_per_key(valid, ["tenant_id", *conformer.unique_keys()], order, payload)
     return latest.withColumns({
         "_silver_processed_at": F.lit(run_ts),
         "_silver_job": F.lit(job_name),

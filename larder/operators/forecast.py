@@ -10,9 +10,12 @@ estimate.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.dates import utc_day
 from larder.functions.parse import text_to_timestamp
 from larder.operators.conform import latest_per_key
 from larder.operators.health import DEFAULT, Thresholds, coverage_estimate, stock_status
@@ -70,6 +73,30 @@ def forecast_coverage(health: DataFrame, forecasts: DataFrame, period: str, th:
     return scored.drop("_r", "_c", "_ft", "_fs", "_fr", "_fc")
 
 
+def forecast_accuracy(forecasts: DataFrame, issues: DataFrame, as_of: date) -> DataFrame:
+    """Per tenant and model version, current forecasts of ended months against the units issued in those months.
+
+    An issue delivered again counts once; reversals subtract, and a month with
+    more of them than issues counts as no demand.  Products that had not been
+    issued in a country by the end of the month are not scored.
+    """
+    keys = ["tenant_id", "product_sku", "region", "country"]
+    ended = F.add_months(F.try_to_date(F.concat("period", F.lit("-01"))), 1) <= F.lit(as_of)
+    due = forecast_latest(forecasts).where(F.col("predicted_demand").isNotNull() & ended).select(
+        *keys, "period", "model_version", F.col("predicted_demand").cast("long").alias("predicted"))
+    months = (issues.select("issue_id", "tenant_id", "product_sku", _norm("region").alias("region"),
+                            _norm("country").alias("country"), "quantity",
+                            F.date_format(utc_day(F.col("issued_at")), "yyyy-MM").alias("period"))
+              .dropDuplicates(["issue_id"]).groupBy(*keys, "period").agg(F.sum("quantity").alias("issued")))
+    first = months.groupBy(*keys).agg(F.min("period").alias("first"))
+    scored = (due.join(first, keys).where("first <= period").join(months, [*keys, "period"], "left")
+              .withColumn("observed", F.greatest(F.coalesce("issued", F.lit(0)), F.lit(0))))
+    return scored.groupBy("tenant_id", "model_version").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.sum("predicted").alias("total_predicted"),
+        F.sum("observed").alias("total_observed"), F.sum(F.abs(F.col("predicted") - F.col("observed"))).alias("absolute_error"),
+        F.try_divide(F.sum(F.abs(F.col("predicted") - F.col("observed"))), F.sum("observed")).alias("error_ratio"))
+
+
 def transfer_candidates(coverage: DataFrame) -> DataFrame:
     """Pair short positions with overstocked ones of the same product and region.
 

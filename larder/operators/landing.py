@@ -84,10 +84,10 @@ def parse_json_objects(df: DataFrame, value: str, schema: T.StructType, corrupt:
         .when(F.col("_p")[corrupt].isNull(), F.lit(True))
         .otherwise(F.json_object_keys(F.col("_raw").cast("string")).isNotNull())
     )
-    return out.withColumn("_is_object", is_object & _nothing_follows(F.col("_raw").cast("string"))).drop("_raw")
+    return out.withColumn("_is_object", is_object & nothing_follows(F.col("_raw").cast("string"))).drop("_raw")
 
 
-def _nothing_follows(text: Column) -> Column:
+def nothing_follows(text: Column) -> Column:
     """Whether a text that begins with a JSON object ends with it.
 
     If its first closing brace is its last character, nothing follows;

@@ -3,10 +3,10 @@
 import duckdb
 import pytest
 
-from larder.plans import gold, landing, questions, master_data, silver
+from larder.plans import gold, history, landing, questions, master_data, silver
 
 TABLES = ("inventory_feed", "business_objects", "object_fields", "source_mappings", "forecasts", "questions",
-          "org_units")
+          "org_units", "goods_issues")
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,14 @@ def _same(spark_df, con, sql, cols):
      ["tenant_id", "product_sku", "region", "country", "period", "predicted_demand", "forecast_id"]),
     (master_data.org_closure, master_data.ORG_CLOSURE_SQL,
      ["tenant_id", "ancestor_id", "descendant_id", "depth"]),
+    (history.daily_stock_history, history.DAILY_STOCK_HISTORY_SQL,
+     ["tenant_id", "country", "day", "positions", "total_quantity", "out_of_stock_positions"]),
+    (history.stockout_episodes, history.STOCKOUT_EPISODES_SQL,
+     ["tenant_id", "product_sku", "warehouse_code", "versions"]),
+    (history.feed_field_profile, history.FEED_FIELD_PROFILE_SQL,
+     ["tenant_id", "source_system", "field", "messages", "null_values", "text_values", "number_values", "mapped"]),
+    (history.forecast_accuracy, history.FORECAST_ACCURACY_SQL,
+     ["tenant_id", "model_version", "forecasts", "total_predicted", "total_observed", "absolute_error", "error_ratio"]),
 ])
 def test_plan_matches_sql(spark, duck, data_dir, plan, sql, cols):
     _same(plan(spark, f"{data_dir}/sf0.01"), duck, sql, cols)

@@ -11,8 +11,9 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from functools import cached_property
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
-from itertools import chain, count
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -197,6 +198,19 @@ class Merges:
     def _tokens(self) -> dict[int, bytes]:
         return {rank: token for token, rank in self.ranks.items()}
 
+    @cached_property
+    def _decimals(self) -> dict[int, bytes]:
+        return {rank: b"%d" % rank for rank in self.ranks.values()}
+
+    def digests(self, texts: pa.Array) -> pa.StructArray:
+        """For each text its number of tokens, SHA-256 of the ids as decimals with commas, and of what they decode to."""
+        ids = self.encode(texts)
+        written = [sha256(b",".join(map(self._decimals.__getitem__, ids.values[a:b].to_numpy().tolist()))).hexdigest()
+                   for a, b in pairwise(ids.offsets.to_pylist())]
+        decoded = [sha256(self.decode(ids.slice(i, 1))[0].as_buffer()).hexdigest() for i in range(len(ids))]
+        return pa.StructArray.from_arrays([ids.value_lengths().cast(pa.int64()), pa.array(written, pa.string()),
+                                           pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Bytes of each list of ids."""
         offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
@@ -269,3 +283,17 @@ class Tokenizer:
             return merges.value.decode(lists)
 
         return raw(ids)
+
+    def digests(self, text: Column) -> Column:
+        """Struct ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` of a text column.
+
+        Texts are encoded and decoded in one place, so that a corpus can be
+        checked without moving its ids.  A null text counts as an empty one.
+        """
+        merges = self.merges
+
+        @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def of(texts: pa.Array) -> pa.Array:
+            return merges.value.digests(texts)
+
+        return of(text)

@@ -36,11 +36,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the token ids, and of what they decode to, for every document."""
     tokens = bpe.Tokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    ids = F.col("ids")
-    return (read_table(spark, tables_dir, "documents").select("doc_id", tokens.encode(F.col("text")).alias("ids"))
-            .select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join(ids.cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                    F.sha2(tokens.decode(ids), 256).alias("decoded_sha256")))
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", tokens.digests(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

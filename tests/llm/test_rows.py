@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -115,8 +116,12 @@ def test_encoding_equals_step_by_step_merging(rank_file):
 def test_tokenizer_columns(spark, rank_file):
     tokens = bpe.Tokenizer(spark, rank_file)
     docs = _frame(spark, TEXTS).withColumn("ids", tokens.encode(F.col("text")))
-    for row in docs.withColumn("raw", tokens.decode(F.col("ids"))).collect():
-        assert bytes(row.raw) == (TEXTS[row.doc_id] or "").encode()
+    rows = docs.withColumn("raw", tokens.decode(F.col("ids"))).withColumn("found", tokens.digests(F.col("text"))).collect()
+    assert len(rows) == len(TEXTS)
+    for row in rows:
+        raw = (TEXTS[row.doc_id] or "").encode()
+        assert bytes(row.raw) == raw
+        assert tuple(row.found) == (len(row.ids), sha256(",".join(map(str, row.ids)).encode()).hexdigest(), sha256(raw).hexdigest())
 
 
 def test_license_matches_with_places(spark):

@@ -28,6 +28,8 @@ PATTERN = (r" ?\p{L}++| ?\p{N}++|'s|'t|'re|'ve|'m|'ll|'d| ?[^\p{White_Space}\p{L
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _split = regex.compile(PATTERN).findall
 _NONE = np.iinfo(np.int32).max
+# Bytes of text up to which texts are digested together.
+_BLOCK = 1 << 24
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -204,6 +206,9 @@ class Merges:
 
     def digests(self, texts: pa.Array) -> pa.StructArray:
         """For each text its number of tokens, SHA-256 of the ids as decimals with commas, and of what they decode to."""
+        if len(texts) > 1 and texts.nbytes > _BLOCK:
+            half = len(texts) // 2
+            return pa.concat_arrays([self.digests(texts[:half]), self.digests(texts[half:])])
         ids = self.encode(texts)
         written = [sha256(b",".join(map(self._decimals.__getitem__, ids.values[a:b].to_numpy().tolist()))).hexdigest()
                    for a, b in pairwise(ids.offsets.to_pylist())]

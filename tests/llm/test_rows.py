@@ -113,6 +113,14 @@ def test_encoding_equals_step_by_step_merging(rank_file):
         assert merges.encode_words([word])[0].tolist() == (merges.encode_word(word) if word not in ranks else [ranks[word]])
 
 
+def test_digests_do_not_depend_on_blocks(rank_file, monkeypatch):
+    merges, texts = bpe.Merges(bpe.read_ranks(rank_file)), pa.array(TEXTS, pa.string())
+    whole = merges.digests(texts)
+    monkeypatch.setattr(bpe, "_BLOCK", 60)
+    assert merges.digests(texts).equals(whole)
+    assert len(merges.digests(texts[:0])) == 0
+
+
 def test_tokenizer_columns(spark, rank_file):
     tokens = bpe.Tokenizer(spark, rank_file)
     docs = _frame(spark, TEXTS).withColumn("ids", tokens.encode(F.col("text")))

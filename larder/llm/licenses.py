@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.license_texts import NOTICES, TEXTS
+from larder.llm.license_texts import HEADERS, NOTICES, TEXTS
 
 TRIPLE = 3
 WINNOW = 3
@@ -32,7 +32,7 @@ _WORDS = re.compile(rb"[a-z0-9]+")
 def default_templates() -> list[tuple[str, str]]:
     """(licence, text) of known notices and full texts."""
     return [(name, form.format(of)) for name, names in NOTICES["names"].items() for of in names
-            for form in NOTICES["forms"]] + list(TEXTS.items())
+            for form in NOTICES["forms"]] + [*HEADERS, *TEXTS.items()]
 
 
 class Templates:

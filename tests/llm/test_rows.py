@@ -12,7 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, language, licenses, quality, shards, simhash
+from larder.llm import bpe, language, license_texts, licenses, quality, shards, simhash
 
 # Texts made up for these tests, with odd ones among them.
 TEXTS = [None, "", " \n\t ", "one", "Two words", "a b c d e f g h i a b c d e f g h i", "x " * 500, "line one\nline one\n\nline one",
@@ -144,6 +144,14 @@ def test_license_matches_with_places(spark):
     assert texts[4][by[4].begin:by[4].end] == full.rstrip(".") and 0.9 < by[4].coverage < 1
 
 
+@pytest.mark.parametrize("name", ["BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0",
+                                  "CC0-1.0", "Unlicense", "All-Rights-Reserved"])
+def test_common_licenses_are_known(name):
+    known = licenses.Templates(licenses.default_templates())
+    for text in [t for n, t in [*license_texts.HEADERS, *license_texts.TEXTS.items()] if n == name]:
+        assert [m[0] for m in known.scan(f"Some words. {text}\nOther words.")] == [name]
+
+
 def test_language_slopes_match_small_changes():
     network = language.Network.fresh(["a", "b", "c"], units=3)
     network = language.Network(network.languages, *[w.astype(np.float64) for w in network.weights])

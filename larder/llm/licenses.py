@@ -43,6 +43,8 @@ class Templates:
         texts = [_WORDS.findall(text.encode().lower()) for _, text in templates]
         self.numbers = {w: i + 1 for i, w in enumerate(sorted({w for t in texts for w in t}))}
         self.words = [np.array([self.numbers[w] for w in t], np.int64) for t in texts]
+        # A short notice gets a narrow band, so that it can't take words from the notice beside it.
+        self.bands = [BAND if len(w) > NOTICE_WORDS else (len(w) - 1) // 4 for w in self.words]
         self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, words in enumerate(self.words):
             triples = self.triples(words)
@@ -69,15 +71,15 @@ class Templates:
         for k, starts in begins.items():
             last = None
             for start in sorted(starts):
-                if last is None or start > last + BAND:
+                if last is None or start > last + self.bands[k]:
                     found.append((k, start))
                     last = start
         return found
 
     def align(self, words: np.ndarray, k: int, start: int) -> tuple[int, int, int]:
         """Common words of template ``k`` and the text from ``start`` on, and the first and last of them."""
-        own = self.words[k]
-        offsets = start - BAND + np.arange(2 * BAND + 1)
+        own, band = self.words[k], self.bands[k]
+        offsets = start - band + np.arange(2 * band + 1)
         best = np.zeros((len(own) + 1, len(offsets) + 1), np.int32)
         same = np.zeros((len(own), len(offsets)), bool)
         for i, word in enumerate(own):
@@ -102,7 +104,7 @@ class Templates:
         """(licence, coverage, common words, begin, end) of each match; begin and end count characters.
 
         Of matches that overlap, the one with most common words stays, then the
-        one with the higher coverage, then the first by name.
+        one with the higher coverage, then the shortest, then the first by name.
         """
         raw = (text or "").encode().lower()
         found = _WORDS.findall(raw)
@@ -113,17 +115,17 @@ class Templates:
         for k, start in self.candidates(words):
             count, first, last = self.align(words, k, start)
             size = len(self.words[k])
-            if count >= (size if size <= NOTICE_WORDS else COVERAGE * size) and last - first < size + BAND:
-                matches.append((-count, -count / size, self.names[k], first, last))
+            if count >= (size if size <= NOTICE_WORDS else COVERAGE * size) and last - first < size + self.bands[k]:
+                matches.append((-count, -count / size, last - first, self.names[k], first, last))
         if not matches:
             return []
         places = [m.span() for m in _WORDS.finditer(raw)]
         kept: list[tuple] = []
         for match in sorted(matches):
-            if all(match[4] < other[3] or match[3] > other[4] for other in kept):
+            if all(match[-1] < other[-2] or match[-2] > other[-1] for other in kept):
                 kept.append(match)
         out = []
-        for count, cover, name, first, last in sorted(kept, key=lambda m: m[3]):
+        for count, cover, _, name, first, last in sorted(kept, key=lambda m: m[-2]):
             begin = len(raw[:places[first][0]].decode())
             out.append((name, -cover, -count, begin, begin + len(raw[places[first][0]:places[last][1]].decode())))
         return out

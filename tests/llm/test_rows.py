@@ -152,6 +152,15 @@ def test_common_licenses_are_known(name):
         assert [m[0] for m in known.scan(f"Some words. {text}\nOther words.")] == [name]
 
 
+def test_adjacent_notices_are_both_found():
+    # Invented lines that put two real notices side by side.
+    notices = {"MIT": "Licensed under the MIT License", "Apache-2.0": "Released under the Apache License, Version 2.0"}
+    known = licenses.Templates(licenses.default_templates())
+    for names in (["MIT", "Apache-2.0"], ["Apache-2.0", "MIT"]):
+        text = ". ".join(notices[n] for n in names)
+        assert [(m[0], text[m[3]:m[4]]) for m in known.scan(text)] == [(n, notices[n]) for n in names]
+
+
 def test_language_slopes_match_small_changes():
     network = language.Network.fresh(["a", "b", "c"], units=3)
     network = language.Network(network.languages, *[w.astype(np.float64) for w in network.weights])

@@ -1,25 +1,44 @@
 """Public licence notices and texts that the licence scan looks for."""
 
-# Notices: every form with every name of a licence.
-NOTICES = {
-    "forms": ("Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}",
-              "This program is licensed under the terms of {}"),
-    "names": {
-        "MIT": ("the MIT License",),
-        "ISC": ("the ISC License",),
-        "BSD": ("the BSD License",),
-        "Apache-2.0": ("the Apache License, Version 2.0",),
-        "MPL-2.0": ("the Mozilla Public License, version 2.0",),
-        "GPL-2.0": ("the GNU General Public License, version 2",),
-        "GPL-3.0": ("the GNU General Public License, version 3",),
-        "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-        "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-        "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-        "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-        "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-        "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-        "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    },
+# Names that a notice may give a licence, as patterns over lower-case words: a space stands for whatever is between two
+# words, and ~ for what may stand before a version number.
+_GPL = "general public licen[sc]e"
+_FAMILIES = {
+    "GPL": (f"(?:gnu )?(?:{_GPL}|gpl)(?: gpl)?", ("1.0", "2.0", "3.0")),
+    "LGPL": (f"(?:gnu )?(?:(?:lesser|library) {_GPL}|lesser gpl|lgpl)(?: lgpl)?", ("2.0", "2.1", "3.0")),
+    "AGPL": (f"(?:gnu )?(?:affero {_GPL}|affero gpl|agpl)(?: agpl)?", ("1.0", "3.0")),
+    "Apache": ("apache(?: software)?(?: public)?(?: licen[sc]e)?", ("1.0", "1.1", "2.0")),
+    "MPL": ("(?:mozilla public licen[sc]e|mpl)(?: mpl)?", ("1.0", "1.1", "2.0")),
+}
+_PLAIN = {
+    "MIT": "(?:mit(?! press)(?: x11)?|(?:x11|expat) licen[sc]e)",
+    "ISC": "isc",
+    "BSD": "bsd(?! (?:(?:and|or) )?(?:unix|linux|windows|macos|systems?))",
+    "BSD-2-Clause": "(?:(?:2|two) clause (?:simplified )?bsd|bsd (?:2|two) clause|simplified bsd|freebsd)",
+    "BSD-3-Clause": "(?:(?:3|three) clause (?:new |modified )?bsd|bsd (?:3|three) clause|(?:new|modified|revised) bsd)",
+    "CC0-1.0": "(?:cc0|creative commons (?:cc0|zero))(?:~1(?:[.]0)?)?(?: universal)?",
+    "Unlicense": "unlicense",
+}
+_TERMS = {"BY": "", "BY-SA": " (?:sa|share ?alike)", "BY-NC": " (?:nc|non ?commercial)",
+          "BY-ND": " (?:nd|no ?deriv(?:ative)?s?(?: works)?)",
+          "BY-NC-SA": " (?:nc|non ?commercial) (?:sa|share ?alike)",
+          "BY-NC-ND": " (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s?(?: works)?)"}
+
+
+def _versioned(family: str, version: str) -> str:
+    """The family's name with the version after it, or before it as in 'version 2 of the'."""
+    major, minor = version.split(".")
+    number = f"{major}(?:[.]0)?(?![.]?[0-9])" if minor == "0" else f"{major}[.]{minor}"
+    return f"(?:{family}~{number}|(?:version |v){number} of (?:the )?{family})"
+
+
+NAMES = {
+    **_PLAIN,
+    # Without a version the family is all that a notice tells.
+    **{name: family if name != "Apache" else "apache(?: software)? licen[sc]e" for name, (family, _) in _FAMILIES.items()},
+    **{f"{name}-{v}": _versioned(family, v) for name, (family, versions) in _FAMILIES.items() for v in versions},
+    **{f"CC-{name}{v and '-'}{v}": f"(?:cc|creative commons) (?:by|attribution){terms}{v and '~'}{v.replace('.', '[.]')}"
+       for name, terms in _TERMS.items() for v in ("", "1.0", "2.0", "2.5", "3.0", "4.0")},
 }
 
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided

@@ -4,6 +4,9 @@ Word triples of the templates are winnowed into an inverted index.  Documents
 are looked up with all of their triples, so any stretch of ``TRIPLE + WINNOW - 1``
 common words is found.  Each candidate place is then aligned with its template,
 word by word, within a band around the place.
+
+A notice such as "Released under the MIT License" may be worded in many ways, so
+patterns find it: its opening may vary, the licence's name and version may not.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.license_texts import HEADERS, NOTICES, TEXTS
+from larder.llm.license_texts import HEADERS, NAMES, TEXTS
 
 TRIPLE = 3
 WINNOW = 3
@@ -29,16 +32,37 @@ COVERAGE = 0.8
 _WORDS = re.compile(rb"[a-z0-9]+")
 
 
-def default_templates() -> list[tuple[str, str]]:
-    """(licence, text) of known notices and full texts."""
-    return [(name, form.format(of)) for name, names in NOTICES["names"].items() for of in names
-            for form in NOTICES["forms"]] + [*HEADERS, *TEXTS.items()]
+# Between two words of a sentence.
+_GAP = "[^a-z0-9.;!?]{1,40}"
+
+
+def _pattern(words: str) -> re.Pattern:
+    words = words.replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
+    return re.compile(words.replace("~", f"(?:(?:{_GAP})?(?:version|ver|v)[^a-z0-9]{{0,3}}|[ ,(_-]{{0,3}})").encode())
+
+
+# How a notice begins: a verb and "under" in one sentence, or the tag of a machine-readable one.
+_OPENING = _pattern("(?:licen[sc]ed|released|distributed|available|published|provided|offered|shared|covered)"
+                    "(?: [a-z0-9]+){0,3}? under(?![a-z0-9])|spdx-license-identifier:")
+_SUBJECT = _pattern("(?<![a-z0-9])this [a-z0-9]+ (?:is|are) (?:[a-z0-9]+ )?$")
+_FILLING = _pattern("(?: (?:the|an?|terms|conditions|and|of|either|both|same|permissive|free|open|source|software|standard)"
+                    "(?![a-z0-9])){0,9} ")
+_ENDING = _pattern("(?: (?:international|unported|generic))?(?: public)?(?: licen[sc]e)?(?![a-z0-9])")
+_NEXT = _pattern(" (?:and|or|and or)(?: (?:the|an?))? ")
+
+
+def default_templates() -> list[tuple[str, str | re.Pattern]]:
+    """(licence, text) of known headers and full texts, and (licence, pattern of its name) for notices."""
+    return [(name, _pattern(f"{words}(?![a-z0-9])(?!-(?:style|like))")) for name, words in NAMES.items()] + [
+        *HEADERS, *TEXTS.items()]
 
 
 class Templates:
     """The templates' words and the index from winnowed triples to where they stand."""
 
-    def __init__(self, templates: list[tuple[str, str]]):
+    def __init__(self, templates: list[tuple[str, str | re.Pattern]]):
+        self.notices = [(name, words) for name, words in templates if isinstance(words, re.Pattern)]
+        templates = [(name, text) for name, text in templates if isinstance(text, str)]
         self.names = [name for name, _ in templates]
         texts = [_WORDS.findall(text.encode().lower()) for _, text in templates]
         self.numbers = {w: i + 1 for i, w in enumerate(sorted({w for t in texts for w in t}))}
@@ -100,9 +124,35 @@ class Templates:
                 c -= 1
         return count, first, last
 
+    def named(self, raw: bytes, at: int) -> tuple[int, str] | None:
+        """End and licence of the longest name that stands at a place."""
+        found = [(-m.end(), name) for name, words in self.notices if (m := words.match(raw, at))]
+        if not found:
+            return None
+        end, name = min(found)
+        ending = _ENDING.match(raw, -end)
+        return ending.end() if ending else -end, name
+
+    def noticed(self, raw: bytes) -> list[tuple[str, int, int]]:
+        """(licence, begin, end) of each notice; further names after "and" or "or" are matches of their own."""
+        out = []
+        for opening in _OPENING.finditer(raw) if self.notices else ():
+            begin, filling = opening.start(), _FILLING.match(raw, opening.end())
+            subject = _SUBJECT.search(raw, max(begin - 80, 0), begin)
+            begin, at = subject.start() if subject else begin, filling.end() if filling else opening.end()
+            while found := self.named(raw, at):
+                end, name = found
+                out.append((name, begin, end))
+                if not (more := _NEXT.match(raw, end)):
+                    break
+                begin = at = more.end()
+        return out
+
     def scan(self, text: str | None) -> list[tuple[str, float, int, int, int]]:
         """(licence, coverage, common words, begin, end) of each match; begin and end count characters.
 
+        A notice names its licence in full or is none, so its coverage is 1.
+
         Of matches that overlap, the one with most common words stays, then the
         one with the higher coverage, then the shortest, then the first by name.
         """
@@ -117,21 +167,26 @@ class Templates:
             size = len(self.words[k])
             if count >= (size if size <= NOTICE_WORDS else COVERAGE * size) and last - first < size + self.bands[k]:
                 matches.append((-count, -count / size, last - first, self.names[k], first, last))
-        if not matches:
+        notices = self.noticed(raw)
+        if not matches and not notices:
             return []
         places = [m.span() for m in _WORDS.finditer(raw)]
+        matches = [(*m[:-2], places[m[-2]][0], places[m[-1]][1]) for m in matches]
+        for name, begin, end in notices:
+            size = len(_WORDS.findall(raw[begin:end]))
+            matches.append((-size, -1.0, size - 1, name, begin, end))
         kept: list[tuple] = []
         for match in sorted(matches):
-            if all(match[-1] < other[-2] or match[-2] > other[-1] for other in kept):
+            if all(match[-1] <= other[-2] or match[-2] >= other[-1] for other in kept):
                 kept.append(match)
         out = []
         for count, cover, _, name, first, last in sorted(kept, key=lambda m: m[-2]):
-            begin = len(raw[:places[first][0]].decode())
-            out.append((name, -cover, -count, begin, begin + len(raw[places[first][0]:places[last][1]].decode())))
+            begin = len(raw[:first].decode())
+            out.append((name, -cover, -count, begin, begin + len(raw[first:last].decode())))
         return out
 
 
-def matches(text: Column, templates: list[tuple[str, str]]) -> Column:
+def matches(text: Column, templates: list[tuple[str, str | re.Pattern]]) -> Column:
     """Array of the matches in a text column; templates are a list of bounded size that travels with the task."""
     known = Templates(templates)
 
@@ -143,7 +198,7 @@ def matches(text: Column, templates: list[tuple[str, str]]) -> Column:
     return of(text)
 
 
-def license_scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
+def license_scan(docs: DataFrame, templates: list[tuple[str, str | re.Pattern]] | None = None) -> DataFrame:
     """One row per match: ``doc_id``, ``license``, ``coverage``, ``words``, ``begin``, ``end``.
 
     Texts without a match, null and empty ones included, give no row; repeated

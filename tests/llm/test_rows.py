@@ -161,6 +161,18 @@ def test_adjacent_notices_are_both_found():
         assert [(m[0], text[m[3]:m[4]]) for m in known.scan(text)] == [(n, notices[n]) for n in names]
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Licensed under the Apache License 2.0", ["Apache-2.0"]), ("Licensed under MIT License", ["MIT"]),
+    ("Distributed under the GNU GPL v3", ["GPL-3.0"]), ("released under GPLv2", ["GPL-2.0"]),
+    ("available under version 2.1 of the GNU LGPL", ["LGPL-2.1"]), ("SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license", ["Apache-2.0", "MIT"]),
+    ("Licensed under the GPL. 3 files follow", ["GPL"]), ("Licensed under an MIT-style license", []),
+    ("Licensed under the Banana License 2.0", []), ("published under MIT Press", [])])
+def test_notices_in_other_words(text, names):
+    # Invented lines.
+    assert [m[0] for m in licenses.Templates(licenses.default_templates()).scan(text)] == names
+
+
 def test_language_slopes_match_small_changes():
     network = language.Network.fresh(["a", "b", "c"], units=3)
     network = language.Network(network.languages, *[w.astype(np.float64) for w in network.weights])

@@ -7,6 +7,9 @@ reads a text again.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections import Counter
 from operator import eq
 
 import numpy as np
@@ -19,20 +22,32 @@ SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\r\x0b\x0c"
 _UPPER = bytes(range(65, 91))
 _LETTERS = _UPPER + bytes(range(97, 123))
+_ASCII = bytes(range(128))
+# Characters of scripts that put no spaces between words, with their punctuation: Thai, Lao, Tibetan, Burmese, Khmer, Tai,
+# Balinese, Javanese, Chinese, Japanese and Yi.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u2e80-\u312f\u3190-\ua4cf"
+                       "\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\ufe30-\ufe4f\uff00-\uff9f\U0001b000-\U0001b16f"
+                       "\U00020000-\U0003ffff]")
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals",
-            "n_echoes")
+            "n_echoes", "n_unspaced", "n_spaced_words")
+
+
+def _half_words(m):
+    """Twice the number of words; scripts without spaces count two characters as a word."""
+    return 2 * m["n_words"] + m["n_unspaced"]
+
 
 # Rule name -> whether a text with measures ``m`` fails it.  A rule's position is
 # its bit, so new rules are only ever appended.
 RULES = {
-    "few_words": lambda m: m["n_words"] < 20,
+    "few_words": lambda m: _half_words(m) < 40,
     "repeated_passages": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
-    "symbols": lambda m: 10 * m["n_symbols"] > 2 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > _half_words(m),
     "capitals": lambda m: 2 * m["n_capitals"] > m["n_letters"],
     "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
     "echoes": lambda m: 100 * m["n_echoes"] > 30 * m["n_words"],
-    "long_words": lambda m: m["word_chars"] > 30 * m["n_words"],
+    "long_words": lambda m: m["word_chars"] - m["n_unspaced"] > 30 * m["n_spaced_words"],
 }
 
 # Versioned policies: the rules that reject a document.
@@ -71,9 +86,16 @@ def measure(text: str | None) -> tuple[int, ...]:
     raw = text.encode()
     words = raw.split()
     lines = [x for x in text.split("\n") if x.strip(_SPACES)]
+    others = raw.translate(None, _ASCII).decode()
+    kinds = Counter()
+    for char, n in Counter(others).items():
+        kinds[unicodedata.category(char)] += n
+    spaced, n_unspaced = _UNSPACED.subn(" ", text) if _UNSPACED.search(others) else (text, 0)
     return (len(words), len(text) - sum(map(text.count, _SPACES)), sum(map(text.count, SYMBOLS)), len(lines),
-            len(lines) - len(set(lines)), repeated_words(words), len(raw) - len(raw.translate(None, _LETTERS)),
-            len(raw) - len(raw.translate(None, _UPPER)), sum(map(eq, words, words[1:])))
+            len(lines) - len(set(lines)), repeated_words(words),
+            len(raw) - len(raw.translate(None, _LETTERS)) + sum(n for kind, n in kinds.items() if kind[0] == "L"),
+            len(raw) - len(raw.translate(None, _UPPER)) + kinds["Lu"], sum(map(eq, words, words[1:])), n_unspaced,
+            len(spaced.encode().split()) if n_unspaced else len(words))
 
 
 def measures(text: Column) -> Column:

@@ -43,6 +43,17 @@ def test_ledger_measures_and_verdicts(spark):
         assert bool(row.fail_bits & 3) == base
 
 
+def test_clean_texts_of_any_script_are_kept(spark):
+    # Invented sentences, each text without repeats.
+    russian = " ".join(f"слово{chr(1072 + i)} NASA" if i == 3 else f"слово{chr(1072 + i)}" for i in range(30))
+    chinese = "".join(chr(0x4E00 + i) + "，" * (i % 15 == 14) + "\n" * (i % 45 == 44) for i in range(1200))
+    thai = " ".join("".join(chr(0x0E01 + (i * j + j) % 40) for j in range(1, 45)) for i in range(25))
+    texts = [russian, chinese, "NASA 2024 50% " + chinese[:300], thai, russian.upper(), " ".join("x" * (31 + i) for i in range(25))]
+    bits = quality.fails("v2", F.col("fail_bits"))
+    rows = quality.rule_ledger(_frame(spark, texts)).orderBy("doc_id").select(bits.alias("failed")).collect()
+    assert [r.failed for r in rows] == [False] * 4 + [True] * 2
+
+
 def test_ablations_count_what_each_rule_costs(spark):
     ledger = spark.createDataFrame([(0,), (1,), (2,), (3,), (1,)], "fail_bits long")
     found = {(r.policy, r.rule): (r.kept, r.kept_without_rule) for r in quality.ablations(ledger).collect()}

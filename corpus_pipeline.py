@@ -19,8 +19,14 @@ from larder.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without a letter go."""
-    network = language.train(language.sample(docs))
+    """Documents in a language that the labelled ones teach; those without a letter go.
+
+    If no document has a label, there is nothing to tell languages apart by, and all with a letter stay.
+    """
+    pieces = language.sample(docs.where(F.col("lang") != language.UNKNOWN))
+    if not pieces:
+        return docs.where(language.has_letter(F.col("text")))
+    network = language.train(pieces)
     found = language.predicted(network, F.col("text"))["lang_pred"]
     return docs.withColumn("_found", found).where(F.col("_found") != language.UNKNOWN).drop("_found")
 

@@ -174,6 +174,10 @@ def train(pieces: list[tuple[str, str]], steps: int = 240, rows: int = 160, widt
     return network
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def predicted(network: Network, text: Column) -> Column:
     """Struct ``lang_pred``, ``score`` of a text column; ``und`` and 0 for null texts and texts without a letter."""
     @F.pandas_udf("lang_pred string, score double")
@@ -184,5 +188,4 @@ def predicted(network: Network, text: Column) -> Column:
                              "score": np.clip(chance[np.arange(len(best)), best], 0, 1)})
 
     found = of(text)
-    letters = F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
-    return F.when(letters, found).otherwise(F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")))
+    return F.when(has_letter(text), found).otherwise(F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")))

@@ -38,10 +38,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near duplicates, once; one without an id if none has any.
+
+    Different texts with the same id are different documents.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    first = simhash.first_of_each(docs, row).select("first.*")
+    marked = docs.withColumn("_digest", F.xxhash64("text"))
+    same = marked["doc_id"].eqNullSafe(first["doc_id"]) & (marked["_digest"] == first["digest"])
+    return marked.join(first, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

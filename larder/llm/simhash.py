@@ -126,6 +126,18 @@ def _crowd_links(crowd: DataFrame, distance: int) -> DataFrame:
     return named.join(first, "value").where("node > b").select(F.col("node").alias("a"), "b").distinct()
 
 
+def first_of_each(docs: DataFrame, row: Column, shingle: int = SHINGLE, distance: int = MAX_DISTANCE) -> DataFrame:
+    """The smallest ``row`` of each group of near duplicates, in the column ``first``.
+
+    Groups are made of fingerprints, not of ids, so null and repeated ids neither join nor hide any.
+    """
+    prints = docs.select(fingerprint(F.col("text"), shingle).alias("bits"), row.alias("row"))
+    nodes = stored(prints.groupBy("bits").agg(F.min("row").alias("row")).withColumn("node", F.col("bits")), "simhash-first")
+    roots = components(links(nodes.select("node", "bits"), distance))
+    return (nodes.join(roots, "node", "left").groupBy(F.coalesce("root", "node").alias("group"))
+            .agg(F.min("row").alias("first")).select("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (hex) and ``component_id``, the smallest ``doc_id`` that links reach.
 

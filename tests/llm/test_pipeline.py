@@ -11,3 +11,11 @@ def test_unlabelled_documents_stay(spark, label):
                                  "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_one_of_each_with_null_and_repeated_ids(spark):
+    # Invented texts: "a" to "d" share no words.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(None, a), (None, a), (None, b), (5, c), (5, d), (7, c), (5, c), (9, b)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, a), (5, c), (5, d), (9, b)]

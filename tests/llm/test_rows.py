@@ -184,6 +184,14 @@ def test_notices_in_other_words(text, names):
     assert [m[0] for m in licenses.Templates(licenses.default_templates()).scan(text)] == names
 
 
+def test_repeated_short_templates_each_match():
+    # Invented lines; the last template is not a known notice.
+    for line in ("Released under the MIT License.", "All rights reserved.", "Use of this is free"):
+        known = licenses.Templates([*licenses.default_templates(), ("Own", "Use of this is free")])
+        text = "\n".join([line] * 3)
+        assert [m[3] for m in known.scan(text)] == [i * (len(line) + 1) for i in range(3)]
+
+
 def test_language_slopes_match_small_changes():
     network = language.Network.fresh(["a", "b", "c"], units=3)
     network = language.Network(network.languages, *[w.astype(np.float64) for w in network.weights])

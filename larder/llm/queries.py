@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, language, licenses, mixing, quality, shards, simhash
+from larder.llm import bpe, codes, language, licenses, lines, mixing, quality, shards, simhash
+from larder.llm.lookup import with_facts
+from larder.llm.storage import stored
+from larder.llm.vectors import usable, whole
 from larder.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -61,3 +65,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     network = language.train(language.sample(docs.where(~held_out())))
     return docs.select("doc_id", held_out().alias("held_out"),
                        language.predicted(network, F.col("text")).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def whole_vectors(spark: SparkSession, tables_dir: str, scale: int) -> DataFrame:
+    """``vec_id``, ``label`` and ``whole`` numbers of every embedding without a missing or infinite component."""
+    rows = read_table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
+    return rows.select("vec_id", "label", whole(F.col("embedding"), scale).alias("whole"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, with what the code loses, for the vector and for all of its label."""
+    vectors = stored(whole_vectors(spark, tables_dir, 1024), "whole-vectors")
+    books = codes.train(vectors)
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    found = stored(codes.coded(vectors, books).withColumn("group", F.struct("label")), "vector-codes")
+    sums = stored(found.groupBy("group").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("uses")), "label-errors")
+    return with_facts(found, sums, "group", "uses").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many went because many documents share them, and a digest of what is left."""
+    return lines.without_shared_lines(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "lines.n_lines", "lines.n_dropped", F.sha2(F.col("lines.text").cast("binary"), 256).alias("kept_sha256"))

@@ -98,7 +98,7 @@ def train(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES, rounds
 
 
 def _cut(table: pa.Table, books: list[np.ndarray]) -> Iterator[np.ndarray]:
-    width = books[0].shape[1]
+    width = books[0].shape[1] if books else 0
     vectors = matrix(table["whole"], width * len(books))
     return (vectors[:, i * width:(i + 1) * width] for i in range(len(books)))
 
@@ -124,7 +124,10 @@ def _sums(books: list[np.ndarray], names: list[str]):
 
 
 def coded(vectors: DataFrame, books: list[np.ndarray]) -> DataFrame:
-    """``vec_id``, ``label``, ``code`` (a byte per part) and ``error``, the squared distance to what the code stands for."""
+    """``vec_id``, ``label``, ``code`` (a byte per part) and ``error``, the squared distance to what the code stands for.
+
+    One row for each row of ``vectors``, null and repeated ids included; other columns are left out.
+    """
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks(batches):
             code = np.empty((table.num_rows, len(books)), np.uint8)

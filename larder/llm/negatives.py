@@ -49,7 +49,7 @@ def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = POSITIVE
     """
     named = vectors.where("vec_id IS NOT NULL AND label IS NOT NULL AND whole IS NOT NULL")
     rows = stored(named.groupBy("vec_id").agg(F.min(F.struct("label", "whole")).alias("r")).select("vec_id", "r.*"), "vectors")
-    width = rows.agg(F.max(F.size("whole"))).first()[0] or 0
+    width = max(rows.agg(F.max(F.size("whole"))).first()[0] or 0, 2)
     shelves, count = _shelved(rows, width)
     asking = rows.where(anchor).select("vec_id", "label", "whole")
 

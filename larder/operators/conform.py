@@ -14,23 +14,17 @@ side, so a hot key is reduced to one row per task before the shuffle.
 
 from __future__ import annotations
 
-import logging
-import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
-from threading import RLock
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.parse import parse_as, spark_type, text_to_timestamp
-
-log = logging.getLogger(__name__)
+from larder.functions.transforms import allowed, lenient_sql
 
 
 @dataclass(frozen=True)
@@ -134,54 +128,6 @@ def load_object_specs(business_objects: DataFrame, object_fields: DataFrame,
     }
 
 
-# Functions that would let a tenant-written transform call into the JVM or read files.
-_FORBIDDEN = re.compile(r"(?i)\b(reflect|java_method|try_reflect|read_files)\b")
-_LITERAL = re.compile(r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"")
-_ANALYSIS = RLock()
-
-
-@contextmanager
-def lenient_sql(spark: SparkSession):
-    """Analyse expressions with non-ANSI rules, so failures give null per row.
-
-    Spark fixes a cast's error behaviour when the expression is analysed, so a
-    projection built inside this block keeps null-on-failure semantics after
-    the setting is restored.  The setting belongs to the whole session: blocks
-    on several threads wait for each other, and callers that run jobs on
-    threads build their frames before they start them.
-    """
-    with _ANALYSIS:
-        old = spark.conf.get("spark.sql.ansi.enabled")
-        spark.conf.set("spark.sql.ansi.enabled", "false")
-        try:
-            yield
-        finally:
-            spark.conf.set("spark.sql.ansi.enabled", old)
-
-
-def checked_transform(spark: SparkSession, transform: str, schema: T.StructType) -> Column | None:
-    """The transform as a Column if it is a valid scalar expression over ``schema``.
-
-    An expression that holds a query of its own is refused by its analysed
-    plan, so words like FROM may stand in function calls and literals.
-    """
-    if _FORBIDDEN.search(_LITERAL.sub("''", transform)):
-        log.warning("transform calls a function that is not allowed: %s", transform)
-        return None
-    try:
-        with lenient_sql(spark):
-            probe = spark.createDataFrame([], schema).select(F.expr(transform).alias("v"))
-            queries = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.PLAN_EXPRESSION()
-            plan = probe._jdf.queryExecution().analyzed()
-        if plan.containsPattern(queries) or probe.schema["v"].dataType.typeName() in ("struct", "array", "map"):
-            log.warning("transform is not a scalar expression over one row: %s", transform)
-            return None
-    except PySparkException as problem:
-        log.warning("transform is not valid: %s (%s)", transform, problem.getCondition())
-        return None
-    return F.expr(transform)
-
-
 def sql_text(value: str) -> str:
     """A Spark SQL string literal holding ``value``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -273,9 +219,9 @@ class Conformer:
                     if use_transforms and m.transform:
                         key = f"{source}|t|{m.transform}"
                         if (source, m.transform) not in checked:
-                            ok = checked_transform(spark, m.transform, self.source_schema[source]) is not None
-                            checked[(source, m.transform)] = ok
-                        exprs[key] = (f"CAST(({m.transform}) AS STRING)" if checked[(source, m.transform)]
+                            checked[(source, m.transform)] = allowed(spark, m.transform, self.source_schema[source])
+                        # The line break ends a comment that the transform may close with.
+                        exprs[key] = (f"CAST(({m.transform}\n) AS STRING)" if checked[(source, m.transform)]
                                       else "CAST(NULL AS STRING)")
                     else:
                         key = f"{source}|c|{m.source_field}"

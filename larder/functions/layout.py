@@ -33,11 +33,16 @@ def check_segment(value: str, what: str) -> str:
     return value
 
 
-def object_root(root: str, layer: str, tenant: str, obj: str, source: str | None = None) -> str:
-    """Folder holding one tenant's table for ``obj`` in ``layer``."""
+def tenant_root(root: str, layer: str, tenant: str) -> str:
+    """Folder holding everything that one tenant has in ``layer``."""
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-    parts = [root.rstrip("/"), layer, "tenants", check_segment(tenant, "tenant")]
+    return f"{root.rstrip('/')}/{layer}/tenants/{check_segment(tenant, 'tenant')}/"
+
+
+def object_root(root: str, layer: str, tenant: str, obj: str, source: str | None = None) -> str:
+    """Folder holding one tenant's table for ``obj`` in ``layer``."""
+    parts = [tenant_root(root, layer, tenant).rstrip("/")]
     if layer == "bronze":
         if source is None:
             raise ValueError("a bronze path needs a source system")

@@ -156,6 +156,10 @@ def _branches(groups: dict[str, list[tuple[str, str]]], exprs: dict[str, str]) -
     return f"CASE {' '.join(whens)} END" if whens else None
 
 
+# Column with the values of a tenant's own unique key, where tenants declare different ones.
+OWN_KEY = "_own_key"
+
+
 @dataclass
 class Conformer:
     """Compiled mapping of one object for every tenant and source."""
@@ -280,11 +284,25 @@ class Conformer:
             pred = F.when(cond, ok) if pred is None else pred.when(cond, ok)
         return F.coalesce(pred, F.lit(False)) if pred is not None else F.lit(False)
 
-    def unique_keys(self) -> tuple[str, ...]:
-        keys = {spec.unique_keys for spec in self.specs.values()}
-        if len(keys) != 1:
-            raise ValueError(f"tenants declare different unique keys: {sorted(keys)}")
-        return keys.pop()
+    def keyed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """``rows``, and the columns that tell a tenant's records apart.
+
+        If tenants declare different unique keys, a column ``OWN_KEY`` is added
+        that holds the values of each tenant's own.  Without a declared key only
+        records that are equal in all mapped fields are one.
+        """
+        groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+        for tenant, spec in self.specs.items():
+            groups[spec.unique_keys].append(tenant)
+        shared = next(iter(groups), ())
+        if len(groups) == 1 and shared and set(shared) <= set(rows.columns):
+            return rows, ["tenant_id", *shared]
+        own = F.lit(None).cast("array<string>")
+        for keys, tenants in sorted(groups.items()):
+            values = F.array(*[F.col(k).cast("string") if k in rows.columns else F.lit(None).cast("string")
+                               for k in keys or self.targets()])
+            own = F.when(F.col("tenant_id").isin(sorted(tenants)), values).otherwise(own)
+        return rows.withColumn(OWN_KEY, own), ["tenant_id", OWN_KEY]
 
 
 def fill_available(df: DataFrame) -> DataFrame:
@@ -313,25 +331,29 @@ VERSION_ORDER = ("quantity", "reserved_qty", "available_qty")
 SILVER_META = ("_source_system", "_region", "_country", "_extracted_at", "_batch_id")
 
 
-def version_fields(conformer: Conformer) -> tuple[list[Column], list[str]]:
-    """What decides which version of a position is newest, and the columns that a version carries."""
-    keys, targets = conformer.unique_keys(), conformer.targets()
+def version_fields(conformer: Conformer, keys: list[str]) -> tuple[list[Column], list[str]]:
+    """What decides which version of a position is newest, and the columns that a version carries beside its ``keys``."""
+    targets = conformer.targets()
     order = [text_to_timestamp(F.col("_extracted_at")), *[F.col(c) for c in VERSION_ORDER if c in targets]]
     return order, [t for t in targets if t not in keys] + list(SILVER_META)
 
 
 def silver_positions(spark: SparkSession, bronze: DataFrame, conformer: Conformer, run_ts: datetime,
                      object_name: str = "inventory", job_name: str = "silver_transform",
-                     apply_defaults: bool = False) -> DataFrame:
-    """Current position per tenant and key from Bronze rows.
+                     apply_defaults: bool = False, before: DataFrame | None = None) -> DataFrame:
+    """Current position per tenant and key from Bronze rows, and from earlier positions ``before`` if given.
 
     Map, type, derive availability, drop rows missing required fields, then
     keep the newest version per key.  Validation comes first, so a newer
     invalid row never hides an older valid one.
     """
     valid = valid_versions(spark, bronze, conformer, apply_defaults)
-    order, payload = version_fields(conformer)
-    latest = latest_per_key(valid, ["tenant_id", *conformer.unique_keys()], order, payload)
+    if before is not None:
+        valid = valid.select("tenant_id", *conformer.targets(), *SILVER_META)
+        valid = valid.unionByName(before.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in valid.schema]))
+    valid, keys = conformer.keyed(valid)
+    order, payload = version_fields(conformer, keys)
+    latest = latest_per_key(valid, keys, order, payload).drop(OWN_KEY)
     return latest.withColumns({
         "_silver_processed_at": F.lit(run_ts),
         "_silver_job": F.lit(job_name),

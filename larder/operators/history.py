@@ -23,8 +23,8 @@ def daily_stock_history(valid: DataFrame, conformer: Conformer, last_day: date)
     current positions.  Only changes are added up per country, so a position that
     rests costs nothing on later days.  A country without positions has no row.
     """
-    keys = ["tenant_id", *conformer.unique_keys()]
-    order, payload = version_fields(conformer)
+    valid, keys = conformer.keyed(valid)
+    order, payload = version_fields(conformer, keys)
     version = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)], *payload)
     days = valid.groupBy(*keys, utc_day(F.col("timestamp")).alias("day")).agg(F.max(version).alias("best"))
     by_day = Window.partitionBy(*keys).orderBy("day")

@@ -10,6 +10,7 @@ what was written: Parquet answers a count from file footers.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.layout import utc_date_parts
+from larder.functions.layout import partition_path, utc_date_parts
 from larder.operators import conform, health, landing
 from larder.plans.inputs import (HEALTH_COLUMNS, SILVER_COLUMNS, SUMMARY_COLUMNS, inventory_conformer,
                                  select_known)
@@ -140,21 +141,64 @@ def counts_by_tenant(frames: dict[str, DataFrame]) -> dict[str, int]:
     return out
 
 
+# Changes with the rules that turn Bronze rows into positions, so that older snapshots are not built upon.
+SILVER_RULES = 1
+
+
+def spec_print(spec: conform.ObjectSpec) -> str:
+    """Fingerprint of all that decides how a tenant's Bronze rows become positions."""
+    return hashlib.sha256(f"{SILVER_RULES} {spec!r}".encode()).hexdigest()
+
+
+@dataclass
+class Refresh:
+    """How one tenant's next snapshot is made, and what to remember about it."""
+
+    positions: DataFrame
+    facts: dict
+
+
+def next_positions(spark: SparkSession, root: str, spec: conform.ObjectSpec, run_ts: datetime) -> Refresh:
+    """A tenant's current positions: the newest snapshot merged with what landed since.
+
+    All of Bronze is read again if the registry's spec, or the rules here,
+    changed since that snapshot, or if it is of a later date than this run.
+    The newest version of a position is a maximum, so merging gives the same
+    positions as reading everything.
+    """
+    tenant, conformer = spec.tenant_id, inventory_conformer({spec.tenant_id: spec})
+    newest = lake.newest_snapshot(spark, root, tenant, INVENTORY)
+    date, facts = newest or ("", {})
+    known = facts.get("spec") == spec_print(spec) and date <= "-".join(utc_date_parts(run_ts))
+    merged, fresh = {}, []
+    for source in landing.SOURCE_FIELDS:
+        merged[source], runs = lake.runs_since(spark, root, tenant, source, INVENTORY, facts["merged"][source] if known else 0)
+        if runs:
+            rows = lake.read_layer(spark, root, "bronze", tenant, INVENTORY, bronze_schema(), source=source)
+            fresh.append(rows.where(lake.landed_in(runs)) if known else rows)
+    bronze = reduce(DataFrame.unionByName, fresh) if fresh else spark.createDataFrame([], bronze_schema())
+    before = lake.read_layer(spark, root, "silver", tenant, INVENTORY, silver_schema(), date=date) if known else None
+    positions = conform.silver_positions(spark, bronze.select(*landing.BRONZE_COLUMNS), conformer, run_ts, before=before)
+    return Refresh(select_known(positions, SILVER_COLUMNS), {"spec": spec_print(spec), "merged": merged})
+
+
 def refresh_silver(spark: SparkSession, root: str, specs: dict[str, conform.ObjectSpec], tenants: list[str],
                    run_ts: datetime, parallel: int = 16) -> list[Written]:
-    """Rebuild each tenant's current positions from all of its Bronze and snapshot them.
+    """Bring each tenant's current positions up to date with its Bronze and snapshot them.
 
-    Frames are built before the threads start: building one changes a setting
-    of the session, writing it does not.
+    Frames are built before any is written: building one changes a setting of
+    the session, writing it does not.  Snapshots are shown once their rows are
+    counted; one without rows counts as the tenant's newest too.
     """
     done = [t for t in tenants if t in specs]
-    bronze = dict(zip(done, build_all(lambda t: read_bronze(spark, root, t), done, parallel)))
-    frames = {t: select_known(conform.silver_positions(spark, bronze[t].select(*landing.BRONZE_COLUMNS),
-                                                       inventory_conformer({t: specs[t]}), run_ts), SILVER_COLUMNS)
-              for t in done}
-    _run_all([lambda t=t, f=f: lake.write_silver_snapshot(f, root, t, INVENTORY, run_ts) for t, f in frames.items()], parallel)
-    written = build_all(lambda t: lake.read_layer(spark, root, "silver", t, INVENTORY, silver_schema()), done)
-    places = counts_by_place({t: f.where(run_date_filter(run_ts)) for t, f in zip(done, written)})
+    made = dict(zip(done, build_all(lambda t: next_positions(spark, root, specs[t], run_ts), done, parallel)))
+    versions = dict(zip(done, build_all(lambda t: lake.write_silver_version(made[t].positions, root, t, INVENTORY, run_ts),
+                                        done, parallel)))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("region", "country")])
+    places = counts_by_place({t: lake.read_versions(spark, path, [path + versions[t]], schema) for t in done
+                              for path in [partition_path(root, "silver", t, INVENTORY, run_date=run_ts)]})
+    build_all(lambda t: lake.commit_silver(spark, root, t, INVENTORY, run_ts, versions[t], sum(places[t].values()), **made[t].facts),
+              done, parallel)
     return [Written(t, "silver", sum(p.values()), p) for t, p in sorted(places.items())]
 
 
@@ -168,18 +212,13 @@ def counts_by_place(frames: dict[str, DataFrame]) -> dict[str, dict[tuple, int]]
     return out
 
 
-def newest_dates(spark: SparkSession, root: str, tenants: list[str]) -> dict[str, tuple[str, str, str]]:
-    """Newest Silver run date of each tenant, read from partition values in one job."""
-    frames = [f.select(F.lit(t).alias("_tenant"), F.concat_ws("-", "year", "month", "day").alias("_d"))
-              for t, f in zip(tenants, build_all(
-                  lambda t: lake.read_layer(spark, root, "silver", t, INVENTORY, silver_schema()), tenants))]
-    if not frames:
-        return {}
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    rows = union.groupBy("_tenant").agg(F.max("_d").alias("d")).collect()
-    return {r["_tenant"]: tuple(r.d.split("-")) for r in rows if r.d is not None}
+def newest_dates(spark: SparkSession, root: str, tenants: list[str]) -> dict[str, str]:
+    """Date of the newest Silver snapshot of each tenant that has positions in it.
+
+    A tenant whose newest snapshot is empty is left out, whatever older ones hold.
+    """
+    newest = build_all(lambda t: lake.newest_snapshot(spark, root, t, INVENTORY), tenants)
+    return {t: found[0] for t, found in zip(tenants, newest) if found and found[1]["rows"]}
 
 
 @dataclass
@@ -196,22 +235,22 @@ def publish_gold(spark: SparkSession, root: str, tenants: list[str], run_ts: dat
     """Replace each tenant's Gold tables from its newest Silver snapshot.
 
     Health is written once; the summary and risk tables are derived from the
-    written health, so Silver is not recomputed for them.  Tenants without a
-    Silver snapshot write nothing.
+    written health, so Silver is not recomputed for them.  Readers see the three
+    change together.  Tenants whose newest Silver snapshot is empty, or who have
+    none, write nothing.
     """
     dates = newest_dates(spark, root, tenants)
 
     def one(tenant: str):
         def task():
-            y, m, d = dates[tenant]
-            silver = lake.read_layer(spark, root, "silver", tenant, INVENTORY, silver_schema())
-            current = silver.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-            lake.write_gold(health.inventory_health(current.select(*SILVER_COLUMNS)), root, tenant,
-                            "inventory_health")
-            h = read_gold(spark, root, tenant, "inventory_health")
-            lake.write_gold(select_known(health.regional_summary(h, run_ts), SUMMARY_COLUMNS), root, tenant,
-                            "regional_summary")
-            lake.write_gold(health.stock_risk(h), root, tenant, "stock_risk")
+            current = lake.read_layer(spark, root, "silver", tenant, INVENTORY, silver_schema(), date=dates[tenant])
+            made = {"inventory_health": lake.write_gold(health.inventory_health(current.select(*SILVER_COLUMNS)), root,
+                                                        tenant, "inventory_health")}
+            h = spark.read.schema(health_schema()).parquet(made["inventory_health"])
+            summary = select_known(health.regional_summary(h, run_ts), SUMMARY_COLUMNS)
+            made["regional_summary"] = lake.write_gold(summary, root, tenant, "regional_summary")
+            made["stock_risk"] = lake.write_gold(health.stock_risk(h), root, tenant, "stock_risk")
+            lake.commit_gold(spark, root, tenant, made)
             return tenant
         return task
 
@@ -229,6 +268,7 @@ def publish_gold(spark: SparkSession, root: str, tenants: list[str], run_ts: dat
         over = o if over is None else over.unionByName(o)
     return GoldRun(sorted(written, key=lambda w: (w.tenant_id, w.layer)), crit, over)
 
+
 def summary_schema() -> T.StructType:
     longs = ("total_quantity", "total_available", "total_reserved", "warehouse_count", "critical_warehouses",
              "overstocked_warehouses")
@@ -283,18 +323,18 @@ def publish_forecast_gold(spark: SparkSession, root: str, tenants: list[str], fo
 
     def one(tenant: str):
         def task():
-            y, m, d = dates[tenant]
-            silver = lake.read_layer(spark, root, "silver", tenant, INVENTORY, silver_schema())
-            current = silver.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+            current = lake.read_layer(spark, root, "silver", tenant, INVENTORY, silver_schema(), date=dates[tenant])
             h = health.inventory_health(current.select(*SILVER_COLUMNS))
             scored = fc.forecast_coverage(h, forecasts.where(F.col("tenant_id") == tenant), period)
-            lake.write_gold_period(select_known(scored, FORECAST_HEALTH_COLUMNS), root, tenant, "forecast_health",
-                                   period)
-            written = read_forecast_gold(spark, root, tenant, "forecast_health", period)
+            made = {f"forecast_health/{period}": lake.write_gold(select_known(scored, FORECAST_HEALTH_COLUMNS), root, tenant,
+                                                                 "forecast_health", period)}
+            written = spark.read.schema(forecast_health_schema()).parquet(made[f"forecast_health/{period}"])
             summary = select_known(health.regional_summary(written, run_ts, job_name="forecast_gold_refresh"),
                                    SUMMARY_COLUMNS)
-            lake.write_gold_period(summary, root, tenant, "forecast_regional_summary", period)
-            lake.write_gold_period(health.stock_risk(written), root, tenant, "forecast_stock_risk", period)
+            made[f"forecast_regional_summary/{period}"] = lake.write_gold(summary, root, tenant, "forecast_regional_summary", period)
+            made[f"forecast_stock_risk/{period}"] = lake.write_gold(health.stock_risk(written), root, tenant, "forecast_stock_risk",
+                                                                    period)
+            lake.commit_gold(spark, root, tenant, made)
             return tenant
         return task
 

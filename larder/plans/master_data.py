@@ -77,10 +77,8 @@ def conform_object(spark: SparkSession, tables_dir: str, object_name: str = "War
     typed = typed.withColumns(missing) if missing else typed
     filled = _fill_declared_defaults(typed, specs, declared)
     valid = filled.where(_required(specs))
-    keys = list(conformer.unique_keys())
-    payload = [n for n in declared if n not in keys]
-    ordered = valid.withColumn("_ts", text_to_timestamp(F.col("_extracted_at")))
-    latest = conform.latest_per_key(ordered, ["tenant_id", *keys], ["_ts", "partition", "offset"], payload)
+    ordered, keys = conformer.keyed(valid.withColumn("_ts", text_to_timestamp(F.col("_extracted_at"))))
+    latest = conform.latest_per_key(ordered, keys, ["_ts", "partition", "offset"], [n for n in declared if n not in keys])
     return select_known(latest, ("tenant_id", "code", "name", "country", "region", "type", "capacity_m3",
                                  "is_active"))
 

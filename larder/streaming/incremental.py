@@ -8,41 +8,29 @@ arrived and stops.
   messages that are there already.  A message is known by its topic, partition
   and offset, so each lands once, whether a batch is replayed after it was half
   written or a new checkpoint starts over on an existing lake.
-* The snapshot is versioned: batch ``N`` reads version ``< N``, merges the
-  batch's valid rows by the same newest-version rule as batch Silver, and
-  writes version ``N``.  No watermark is used, so a late older version is
-  simply outranked and a late key is still added.  Status counts are updated
-  from the rows that changed (plus one for the new status, minus one for the
-  replaced one); regional summary groups are recomputed only where a position
-  changed.
+* The snapshot lies in buckets.  A batch's valid rows are merged into the
+  buckets of their products by the same newest-version rule as batch Silver,
+  and the reports of those buckets are made again.  No watermark is used, so a
+  late older version is simply outranked and a late key is still added.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.parse import text_to_timestamp
 from larder.operators import conform, health, landing
 from larder.sources import lake
+from larder.sources.journal import Journal
 
 SILVER_JOB = "silver_transform"
 
 
-def _latest_version(spark: SparkSession, path: str, before: int) -> int | None:
-    try:
-        versions = spark.read.parquet(path).select("v").distinct()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-    row = versions.where(F.col("v") < before).agg(F.max("v").alias("m")).first()
-    return None if row is None or row.m is None else int(row.m)
-
-
 class IncrementalLanding:
     """``foreachBatch`` handler appending each micro-batch to Bronze, once per message."""
 
@@ -72,93 +60,111 @@ class IncrementalLanding:
                 .select("topic", "partition", "offset"))
 
 
+BUCKETS = 64
+STATE_TABLES = ("positions", "status_counts", "regional_summary")
+
+
 class SnapshotMaintainer:
-    """``foreachBatch`` handler keeping versioned current positions and their reports."""
+    """``foreachBatch`` handler keeping current positions and two reports of them.
+
+    Rows lie in buckets by a hash of tenant and product, so a batch reads and
+    writes only the buckets of its own products.  A product's positions share a
+    bucket with its summary groups, which are therefore made from that bucket
+    alone.  New buckets are written beside the old ones, and one journal entry
+    then names those that count for all three tables.
+
+    Merging a batch again changes nothing.  So a replayed batch, or a new
+    checkpoint on old state, goes on from what is there.
+    """
 
     def __init__(self, state_root: str, conformer: conform.Conformer, job_name: str = SILVER_JOB,
-                 summary_job: str = "streaming_regional_summary"):
+                 summary_job: str = "streaming_regional_summary", buckets: int = BUCKETS):
         self.state_root = state_root.rstrip("/")
         self.conformer = conformer
         self.job_name = job_name
         self.summary_job = summary_job
+        self.buckets = buckets
+        # Folders written here that later batches replaced: (retired by the last batch, own and in use).
+        self._retired: list[str] = []
+        self._own: set[str] = set()
 
-    def path(self, what: str) -> str:
-        return f"{self.state_root}/{what}"
+    def _folders(self, state: dict, what: str, buckets: set[int] | None = None) -> list[str]:
+        return [f"{self.state_root}/{what}/v={version}/bucket={b}" for b, version in sorted(state["buckets"].items())
+                if buckets is None or int(b) in buckets]
 
-    def read(self, spark: SparkSession, what: str, version: int | None) -> DataFrame | None:
-        if version is None:
-            return None
-        return spark.read.parquet(self.path(what)).where(F.col("v") == version).drop("v")
+    def _read(self, spark: SparkSession, state: dict, what: str, buckets: set[int] | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(state["schemas"][what])
+        return lake.read_versions(spark, f"{self.state_root}/{what}", self._folders(state, what, buckets), schema)
 
     def current(self, spark: SparkSession, what: str = "positions") -> DataFrame | None:
-        return self.read(spark, what, _latest_version(spark, self.path("positions"), 1 << 62))
+        """Positions, ``status_counts`` or ``regional_summary`` after the last batch; None before the first."""
+        state = Journal(spark, self.state_root).last()
+        if not state:
+            return None
+        found = self._read(spark, state, what)
+        if what == "status_counts":
+            return found.groupBy("tenant_id", "stock_status").agg(F.sum("n").alias("n"))
+        return found
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         now = datetime.now(timezone.utc)
-        prev_v = _latest_version(spark, self.path("positions"), batch_id)
-        prev = self.read(spark, "positions", prev_v)
-        valid = conform.valid_versions(spark, batch, self.conformer)
-        keys = ["tenant_id", *self.conformer.unique_keys()]
-        targets = [t for t in self.conformer.targets() if t not in keys]
-        fresh = valid.select(*keys, *targets, *conform.SILVER_META).withColumns({
-            "_origin": F.lit(0), "_silver_processed_at": F.lit(now), "_silver_job": F.lit(self.job_name),
-            "_object_name": F.lit("inventory")})
-        candidates = fresh if prev is None else prev.withColumn("_origin", F.lit(1)).unionByName(fresh)
-        order = [text_to_timestamp(F.col("_extracted_at"))] + [c for c in conform.VERSION_ORDER if c in targets]
-        order += ["_origin"]
-        payload = targets + list(conform.SILVER_META) + ["_silver_processed_at", "_silver_job", "_object_name",
-                                                         "_origin"]
-        merged = conform.latest_per_key(candidates, keys, order, payload).persist()
+        journal = Journal(spark, self.state_root)
+        state = journal.last() or {"buckets": {}, "count": self.buckets, "schemas": {}}
+        bucket = F.pmod(F.xxhash64("tenant_id", *[c for c in ("product_sku",) if c in self.conformer.targets()]), F.lit(state["count"]))
+        fresh = conform.valid_versions(spark, batch, self.conformer).select(
+            "tenant_id", *self.conformer.targets(), *conform.SILVER_META, F.lit(0).alias("_origin"),
+            F.lit(now).alias("_silver_processed_at"), F.lit(self.job_name).alias("_silver_job"),
+            F.lit("inventory").alias("_object_name")).persist()
         try:
-            self._write(merged.drop("_origin"), "positions", batch_id)
-            changed = merged.where(F.col("_origin") == 0).drop("_origin")
-            replaced = None if prev is None else prev.join(changed.select(*keys), keys, "left_semi")
-            self._update_counts(spark, changed, replaced, prev_v, batch_id)
-            self._update_summary(spark, changed, replaced, prev_v, batch_id, now)
+            touched = {int(r.b) for r in fresh.select(bucket.alias("b")).distinct().collect()}
+            candidates = fresh
+            if state["schemas"]:
+                candidates = self._read(spark, state, "positions", touched).withColumn("_origin", F.lit(1)).unionByName(fresh)
+            candidates, keys = self.conformer.keyed(candidates)
+            order, payload = conform.version_fields(self.conformer, keys)
+            # Of equal versions the one that was there first stays.
+            merged = conform.latest_per_key(candidates, keys, [*order, "_origin"], [
+                *payload, "_silver_processed_at", "_silver_job", "_object_name"]).drop(conform.OWN_KEY)
+            version = uuid.uuid4().hex
+            positions = self._write(merged, bucket, "positions", version)
+            checked = health.inventory_health(positions)
+            counts = checked.groupBy("tenant_id", "stock_status", bucket.alias("bucket")).agg(F.count("*").alias("n"))
+            self._write(counts, F.col("bucket"), "status_counts", version)
+            summary = health.regional_summary(checked, now, job_name=self.summary_job)
+            before = self._read(spark, state, "regional_summary", touched) if state["schemas"] else summary.limit(0)
+            summaries = _with_time_of_change(before, summary)
+            self._write(summaries, bucket, "regional_summary", version)
+            schemas = {"positions": merged, "status_counts": counts.drop("bucket"), "regional_summary": summaries}
+            journal.add({"buckets": state["buckets"] | {str(b): version for b in touched}, "count": state["count"],
+                         "schemas": {what: json.loads(df.schema.json()) for what, df in schemas.items()}})
         finally:
-            merged.unpersist()
-
-    def _write(self, df: DataFrame, what: str, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(what)}/v={version}")
-
-    def _update_counts(self, spark, changed, replaced, prev_v, batch_id) -> None:
-        plus = health.inventory_health(changed).groupBy("tenant_id", "stock_status").agg(F.count(F.lit(1)).alias("n"))
-        delta = plus
-        if replaced is not None:
-            minus = (health.inventory_health(replaced).groupBy("tenant_id", "stock_status")
-                     .agg((-F.count(F.lit(1))).alias("n")))
-            delta = delta.unionByName(minus)
-        before = self.read(spark, "status_counts", prev_v)
-        total = delta if before is None else before.unionByName(delta)
-        counts = total.groupBy("tenant_id", "stock_status").agg(F.sum("n").cast("long").alias("n"))
-        self._write(counts.where(F.col("n") != 0), "status_counts", batch_id)
-
-    def _update_summary(self, spark, changed, replaced, prev_v, batch_id, now) -> None:
-        keys = list(health.SUMMARY_KEYS)
-        touched = changed.select(*keys)
-        if replaced is not None:
-            touched = touched.unionByName(replaced.select(*keys))
-        touched = touched.distinct().select(*[F.col(k).alias("_k_" + k) for k in keys])
-        positions = self.read(spark, "positions", batch_id)
-        affected = positions.join(touched, keys_null_safe(positions, touched, keys), "left_semi")
-        fresh = health.regional_summary(health.inventory_health(affected), now, job_name=self.summary_job)
-        before = self.read(spark, "regional_summary", prev_v)
-        kept = None if before is None else before.join(touched, keys_null_safe(before, touched, keys), "left_anti")
-        out = fresh if kept is None else kept.unionByName(fresh.select(*kept.columns))
-        self._write(out, "regional_summary", batch_id)
-
-
-def keys_null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition on ``keys`` against ``right``'s ``_k_``-prefixed copies, nulls equal.
-
-    A null region or country is a group of its own, so nulls must match.
-    """
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right["_k_" + k])
-        cond = c if cond is None else cond & c
-    return cond
+            fresh.unpersist()
+        self._retire(spark, state, touched, version)
+
+    def _write(self, df: DataFrame, bucket: Column, what: str, version: str) -> DataFrame:
+        """Write the touched buckets of one table, and return them read back."""
+        path = f"{self.state_root}/{what}/v={version}"
+        df.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def _retire(self, spark: SparkSession, state: dict, touched: set[int], version: str) -> None:
+        """Remove what this handler wrote and the batch before this one replaced; its readers had a batch to finish."""
+        for folder in self._retired:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        replaced = {f for what in STATE_TABLES for f in self._folders(state, what, touched)}
+        self._retired = sorted(replaced & self._own)
+        self._own -= replaced
+        self._own |= {f"{self.state_root}/{what}/v={version}/bucket={b}" for what in STATE_TABLES for b in touched}
+
+
+def _with_time_of_change(before: DataFrame, summary: DataFrame) -> DataFrame:
+    """``summary`` in which groups that are just as in ``before`` keep their old time."""
+    same = [c for c in summary.columns if c != "_gold_processed_at"]
+    both = before.select(*summary.columns, F.lit(False).alias("_new")).unionByName(summary.withColumn("_new", F.lit(True)))
+    return (both.groupBy(*same).agg(F.min("_gold_processed_at").alias("_gold_processed_at"), F.max("_new").alias("_new"))
+            .where("_new").select(*summary.columns))
 
 
 def feed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None,

@@ -133,3 +133,17 @@ def test_rounding_half_up_and_half_even(spark):
     r = health.report_projection(df.withColumnRenamed("warehouse_code", "_country")
                                  .withColumn("warehouse_code", df.product_sku)).first()
     assert r.coverage_days == 2.2
+
+
+def test_tenants_with_their_own_unique_keys_share_a_frame(spark):
+    bo, of, sm = registry(spark, tenants=("a", "b", "c"))
+    keyed = F.when(F.col("object_id") == 2, F.col("name") == "product_sku").when(F.col("object_id") == 3, F.lit(False)).otherwise(F.col("is_unique_key"))
+    specs = conform.load_object_specs(bo, of.withColumn("is_unique_key", keyed), sm, "Inventory")
+    assert {t: len(s.unique_keys) for t, s in specs.items()} == {"a": 2, "b": 1, "c": 0}
+    sent = [("W1", 1), ("W2", 2), ("W2", 3), ("W2", 3)]
+    feeds = [feed(spark, [sap(tenant=t, wh=wh, qty=n, ext=f"2026-01-0{n}T00:00:00") for wh, n in sent], tenant=t) for t in "abc"]
+    bronze = landing.land_inventory(reduce(lambda x, y: x.unionByName(y), feeds), RUN)
+    rows = conform.silver_positions(spark, bronze, inventory_conformer(specs), RUN)
+    found = sorted((r.tenant_id, r.warehouse_code, r.quantity) for r in rows.collect())
+    assert found == [("a", "W1", 1), ("a", "W2", 3), ("b", "W2", 3), ("c", "W1", 1), ("c", "W2", 2), ("c", "W2", 3)]
+    assert conform.OWN_KEY not in rows.columns

@@ -1,3 +1,7 @@
+from pathlib import Path
+
+import pytest
+
 from larder.operators import conform, landing
 from larder.plans import jobs
 from larder.sources import lake
@@ -58,7 +62,58 @@ def test_gold_publish_replaces_and_reads_newest_snapshot(spark, scratch):
 
 
 def test_unknown_gold_table_and_missing_table(spark, scratch):
-    import pytest
+
     with pytest.raises(ValueError):
         jobs.read_gold(spark, scratch, "a", "platinum")
     assert jobs.read_gold(spark, scratch, "nobody", "stock_risk").count() == 0
+
+
+def test_an_empty_newest_snapshot_keeps_gold_from_going_back(spark, scratch):
+    specs = conform.load_object_specs(*registry(spark, tenants=("a", "ab")), "Inventory")
+    jobs.medallion_refresh(spark, _feed(spark), specs, scratch, RUN1)
+    nothing = lake.read_layer(spark, scratch, "silver", "a", "inventory", jobs.silver_schema()).limit(0)
+    lake.write_silver_snapshot(nothing.select(*jobs.SILVER_COLUMNS), scratch, "a", "inventory", RUN2)
+    assert {w.tenant_id for w in jobs.publish_gold(spark, scratch, ["a", "ab"], RUN2).written} == {"ab"}
+
+
+def test_files_that_no_entry_names_are_not_seen(spark, scratch):
+    specs = conform.load_object_specs(*registry(spark, tenants=("a", "ab")), "Inventory")
+    jobs.medallion_refresh(spark, _feed(spark), specs, scratch, RUN1)
+    health = jobs.read_gold(spark, scratch, "a", "inventory_health")
+    before = health.count()
+    written = lake.write_gold(health, scratch, "a", "inventory_health")
+    lake.write_silver_version(health.select(*jobs.SILVER_COLUMNS), scratch, "a", "inventory", RUN2)
+    assert jobs.read_gold(spark, scratch, "a", "inventory_health").count() == before
+    assert jobs.scan_layer(spark, scratch, "a", "silver", "inventory").count() == before
+    assert spark.read.parquet(written).count() == before
+
+
+def test_a_refresh_reads_new_bronze_rows_only_until_the_mapping_changes(spark, scratch):
+    specs = conform.load_object_specs(*registry(spark, tenants=("a", "ab")), "Inventory")
+    jobs.medallion_refresh(spark, _feed(spark), specs, scratch, RUN1)
+    # Old files that can't be read any more show that the second run leaves them alone.
+    for path in Path(scratch, "bronze").glob("tenants/a/*/inventory/**/*.parquet"):
+        path.write_bytes(b"not a Parquet file")
+        Path(path.parent, f".{path.name}.crc").unlink()
+    later = feed(spark, [sap(tenant="a", country="Germany", qty=77, ext="2026-05-06T18:00:00"), sap(tenant="a", sku="S9", country="Italy")], tenant="a")
+    written = jobs.medallion_refresh(spark, later, specs, scratch, RUN2)
+    assert {(w.layer, w.row_count) for w in written} >= {("bronze", 2), ("silver", 4), ("inventory_health", 4)}
+    found = {r.product_sku: r for r in jobs.read_gold(spark, scratch, "a", "inventory_health").collect()}
+    assert found["SKU1"].quantity == 77 and set(found) == {"SKU1", "S2", "S3", "S9"}
+    assert {r._silver_processed_at.isoformat() for r in found.values()} == {"2026-05-07T06:00:00"}
+    changed = conform.load_object_specs(*registry(spark, tenants=("a", "ab"), transforms={("sap_erp", "LGORT"): "lower(LGORT)"}), "Inventory")
+    with pytest.raises(Exception, match="not a Parquet file|FAILED_READ_FILE|CANNOT_READ_FILE"):
+        jobs.refresh_silver(spark, scratch, changed, ["a"], RUN2)
+
+
+def test_merged_snapshots_equal_a_rebuild(spark, scratch):
+    specs = conform.load_object_specs(*registry(spark, tenants=("a",)), "Inventory")
+    messages = [sap(tenant="a", sku=f"S{i % 5}", qty=i, ext=f"2026-05-0{1 + i * 7 % 5}T00:00:00") for i in range(40)]
+    for day, part in enumerate((messages[:15], messages[10:20], [], messages[20:]), 1):
+        if part:
+            jobs.land_bronze(spark, feed(spark, part, tenant="a"), scratch, ts(f"2026-05-1{day}T00:00:00"))
+        jobs.refresh_silver(spark, scratch, specs, ["a"], ts(f"2026-05-1{day}T00:00:00"))
+    merged = lake.read_layer(spark, scratch, "silver", "a", "inventory", jobs.silver_schema(), date="2026-05-14")
+    bronze = jobs.read_bronze(spark, scratch, "a").select(*landing.BRONZE_COLUMNS)
+    whole = conform.silver_positions(spark, bronze, jobs.inventory_conformer(specs), ts("2026-05-14T00:00:00")).select(*jobs.SILVER_COLUMNS)
+    assert merged.count() == 5 and merged.select(*jobs.SILVER_COLUMNS).exceptAll(whole).count() == 0

@@ -1,7 +1,9 @@
 import random
+from pathlib import Path
 
 from larder.operators import conform, health, landing
 from larder.plans.inputs import inventory_conformer
+from larder.sources.journal import Journal
 from larder.streaming.incremental import IncrementalLanding, SnapshotMaintainer, feed_stream, run_available
 from tests.helpers import FEED_SCHEMA, feed, registry, sap, ts
 
@@ -70,3 +72,40 @@ def test_half_written_and_restarted_landings_land_once(spark, scratch):
                       f"{scratch}/{checkpoint}")
     offsets = sorted(r.offset for r in jobs.read_bronze(spark, f"{scratch}/lake", "acme").collect())
     assert offsets == sorted(r.offset for r in landing.land_inventory(f, RUN).collect())
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_products(spark, scratch):
+    c = inventory_conformer(conform.load_object_specs(*registry(spark), "Inventory"))
+    m = SnapshotMaintainer(f"{scratch}/state", c, buckets=16)
+
+    def batch(messages, number):
+        m(landing.land_inventory(feed(spark, messages), RUN), number)
+        state = Journal(spark, f"{scratch}/state").last()
+        return state["buckets"], {r._region: r._gold_processed_at for r in m.current(spark, "regional_summary").collect()}
+
+    first, times = batch([sap(sku=f"S{i}", region=f"r{i}") for i in range(12)], 0)
+    second, later = batch([sap(sku="S3", region="r3", qty=99, ext="2026-03-01T00:00:00")], 1)
+    changed = {b for b in second if second[b] != first[b]}
+    assert len(first) > 4 and len(changed) == 1
+    assert {r for r in times if times[r] != later[r]} == {"r3"}
+    # Replays and older versions change nothing, and a new handler goes on from the state it finds.
+    m = SnapshotMaintainer(f"{scratch}/state", c, buckets=5)
+    _, again = batch([sap(sku="S3", region="r9", qty=1, ext="2025-03-01T00:00:00"), sap(sku="S5", region="r5")], 0)
+    assert again == later and m.current(spark).count() == 12
+    assert {r.product_sku: r.quantity for r in m.current(spark).collect()}["S3"] == 99
+
+
+def test_replaced_buckets_go_after_one_more_batch(spark, scratch):
+    c = inventory_conformer(conform.load_object_specs(*registry(spark), "Inventory"))
+    m = SnapshotMaintainer(f"{scratch}/state", c)
+    for i in range(4):
+        m(landing.land_inventory(feed(spark, [sap(qty=i, ext=f"2026-03-0{i + 1}T00:00:00")]), RUN), i)
+    kept = [p for p in Path(scratch, "state", "positions").glob("v=*/bucket=*")]
+    assert len(kept) == 2 and m.current(spark).first().quantity == 3
+
+
+def test_a_stream_without_valid_rows_gives_empty_tables(spark, scratch):
+    c = inventory_conformer(conform.load_object_specs(*registry(spark), "Inventory"))
+    m = SnapshotMaintainer(f"{scratch}/state", c)
+    m(landing.land_inventory(feed(spark, [sap(qty=None)]), RUN), 0)
+    assert all(m.current(spark, what).count() == 0 for what in ("positions", "status_counts", "regional_summary"))

@@ -135,16 +135,26 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
+# How many times the wanted number of documents is ranked.
+_SPARE = 20
+
+
 def sample(docs: DataFrame, per_language: int = PER_LANGUAGE) -> list[tuple[str, str]]:
     """Up to ``per_language`` labelled pieces of text per language, chosen by a hash over all documents.
 
-    Each task keeps that many rows per language before any are exchanged; the
-    driver gets ``per_language`` times the number of languages times ``PIECE`` characters.
+    Languages are counted first, and only the share of a language's documents
+    is ranked that holds ``_SPARE`` times as many as needed, so the ranking does not
+    grow with the corpus.  The driver gets ``per_language`` times the number of
+    languages times ``PIECE`` characters.  Empty tables give no pieces; copies
+    of a document with its id are drawn together.
     """
     draw = F.xxhash64("doc_id", F.lit("language"))
     start = F.pmod(draw, F.greatest(F.length("text") - PIECE, F.lit(1))) + 1
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
-    rows = (docs.where("length(text) > 0 AND lang IS NOT NULL")
+    labelled = docs.where("length(text) > 0 AND lang IS NOT NULL")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    near = draw / 2.0**64 + 0.5 <= F.lit(float(_SPARE * per_language)) / F.col("size")
+    rows = (labelled.select("lang", "doc_id", "text").join(sizes, "lang").where(near)
             .select("lang", "doc_id", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(PIECE)).alias("piece"))
             .withColumn("rank", rank).where(F.col("rank") <= per_language))
     return [(r.lang, r.piece) for r in sorted(rows.collect(), key=lambda r: (r.rank, r.lang))]

@@ -75,17 +75,20 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, seed: int = 42, cop
     ``weights`` has ``source`` and ``weight``; without it, small sources are
     raised by ``tempered_weights``.  ``copy`` names a column that numbers a
     document's copies from 0 (replacing one of that name), or is None.  Rows
-    with one ``doc_id`` get the same count.  An empty table gives no rows.
+    with one ``doc_id`` and one text get the same count; rows without an id each
+    get their own, by their place in the table.  An empty table gives no rows.
     """
     sizes = stored(source_sizes(docs), "source-sizes")
     weights = tempered_weights(sizes) if weights is None else weights
     table = stored(poisson_table(repetition_rates(sizes, weights)), "source-rates")
-    rows = docs.select(F.struct("*").alias("row")).alias("d").join(
+    row = F.monotonically_increasing_id()
+    rows = docs.select(F.struct("*").alias("row"), row.alias("at")).alias("d").join(
         table.alias("t"), F.col("d.row.source").eqNullSafe(F.col("t.source")))
-    count = copies(F.col("row.doc_id"), F.col("steps"), F.col("cumulative"), seed)
-    repeated = (rows.select("row", count.alias("n")).where("n > 0")
-                .select("row", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("number")))
-    place = F.xxhash64("row.doc_id", "number", F.lit(seed), F.lit("order"))
+    key = F.xxhash64("row.doc_id", "row.text", F.when(F.col("row.doc_id").isNull(), F.col("at")))
+    count = copies(key, F.col("steps"), F.col("cumulative"), seed)
+    repeated = (rows.select("row", "at", count.alias("n")).where("n > 0")
+                .select("row", "at", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("number")))
+    place = F.xxhash64("row.doc_id", "at", "number", F.lit(seed), F.lit("order"))
     shuffled = (repeated.select("row", "number", place.alias("place")).repartition("place")
                 .sortWithinPartitions("place"))
     return shuffled.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != copy],

@@ -41,19 +41,22 @@ def _half_words(m):
 # Rule name -> whether a text with measures ``m`` fails it.  A rule's position is
 # its bit, so new rules are only ever appended.
 RULES = {
-    "few_words": lambda m: _half_words(m) < 40,
+    "few_words": lambda m: m["n_words"] < 20,
     "repeated_passages": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
     "symbols": lambda m: 10 * m["n_symbols"] > _half_words(m),
     "capitals": lambda m: 2 * m["n_capitals"] > m["n_letters"],
     "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
     "echoes": lambda m: 100 * m["n_echoes"] > 30 * m["n_words"],
     "long_words": lambda m: m["word_chars"] - m["n_unspaced"] > 30 * m["n_spaced_words"],
+    "short_text": lambda m: _half_words(m) < 40,
 }
 
-# Versioned policies: the rules that reject a document.
+# Versioned policies: the rules that reject a document.  The second one judges length fairly in every script, the third
+# one not at all, as short texts may be good ones.
 POLICIES = {
     "v1": ("few_words", "repeated_passages"),
-    "v2": tuple(RULES),
+    "v2": tuple(name for name in RULES if name != "few_words"),
+    "v3": tuple(name for name in RULES if name not in ("few_words", "short_text")),
 }
 
 
@@ -120,7 +123,7 @@ def with_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> Da
     """``docs`` with one struct column holding the measures and ``fail_bits`` (bit i set: rule i failed).
 
     Every input row stays, repeated rows included.  Null and empty texts have no
-    words and fail ``few_words``.  A column named like ``into`` is replaced.
+    words and fail ``few_words`` and ``short_text``.  A column named like ``into`` is replaced.
     """
     m = F.col(into)
     bits = sum((F.when(failed(m), F.lit(1 << i)).otherwise(F.lit(0)) for i, failed in enumerate(RULES.values())),

@@ -20,11 +20,12 @@ POLICY = "v2"
 
 
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measures, failed rules and the current policy's verdict for every document."""
+    """Measures and failed rules of every document; those stay that both the base and the current policy keep."""
     bits = F.col("fail_bits")
+    kept = ~quality.fails("v1", bits) & ~quality.fails(POLICY, bits)
     return quality.rule_ledger(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        quality.fails("v1", bits).alias("base_failed"), (~quality.fails(POLICY, bits)).alias("kept"), "fail_bits")
+        quality.fails("v1", bits).alias("base_failed"), kept.alias("kept"), "fail_bits")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

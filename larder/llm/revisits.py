@@ -33,7 +33,7 @@ def _header(name: str) -> Column:
 
 
 def latest_earlier(records: DataFrame, stretch: int = STRETCH) -> DataFrame:
-    """Each revisit with ``found``: date, id and validators of the latest strictly earlier full response, or null.
+    """Each revisit with ``found``: date, key and validators of the latest strictly earlier full response, or null.
 
     Only addresses, dates and validators take part.  A response is carried from
     one stretch of time into the next as one row, so the captures of an address
@@ -41,10 +41,10 @@ def latest_earlier(records: DataFrame, stretch: int = STRETCH) -> DataFrame:
     one date, the one with the largest id counts.
     """
     full = (F.col("type") == "response") & (F.col("status") == 200)
-    response = F.when(full & F.col("url").isNotNull(), F.struct("date", "record_id", _header("etag").alias("etag"),
+    response = F.when(full & F.col("url").isNotNull(), F.struct("date", "key", _header("etag").alias("etag"),
                                      _header("last-modified").alias("modified")))
     light = records.where(full | (F.col("type") == "revisit")).select(
-        "record_id", "type", canonical_url(F.col("url")).alias("page"), F.unix_micros("date").alias("at"),
+        "key", "type", canonical_url(F.col("url")).alias("page"), F.unix_micros("date").alias("at"),
         response.alias("response"), _header("etag").alias("etag"), _header("last-modified").alias("modified")
     ).withColumn("part", F.floor(F.col("at") / (stretch * 1_000_000)))
     inside = Window.partitionBy("page", "part").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
@@ -53,7 +53,7 @@ def latest_earlier(records: DataFrame, stretch: int = STRETCH) -> DataFrame:
                .select("page", "part", F.max("last").over(before).alias("carried")))
     near = light.withColumn("near", F.max("response").over(inside)).where("type = 'revisit'")
     return near.join(carried, ["page", "part"], "left").select(
-        "record_id", "etag", "modified", F.coalesce("near", "carried").alias("found"))
+        "key", "etag", "modified", F.coalesce("near", "carried").alias("found"))
 
 
 def resolved(records: DataFrame) -> DataFrame:
@@ -66,21 +66,27 @@ def resolved(records: DataFrame) -> DataFrame:
     tags the modification time, says that the page had changed; or ``missing``
     without an earlier response, a date or an address.  Only resolved rows have a
     body.  The revisit's permitted headers replace those of the response.  A
-    record that is delivered twice counts once.
+    record that is delivered twice counts once; records that share an id, or have
+    none, but differ in address, time, kind or headers are records of their own.
     """
     def tag(c: str) -> Column:
         return F.regexp_replace(c, "^W/", "")
 
     agree = F.coalesce(tag("etag") == tag("found.etag"), F.col("modified") == F.col("found.modified"), F.lit(True))
     outcome = F.when(F.col("found").isNull(), "missing").when(agree, "resolved").otherwise("mismatch")
-    once = records.select("record_id", "url", "date", "type", "status", "headers", "body").dropDuplicates(["record_id"])
-    answers = latest_earlier(records.select("record_id", "url", "date", "type", "status", "headers")
-                             .dropDuplicates(["record_id"])).select(
-        "record_id", outcome.alias("outcome"), F.when(outcome == "resolved", F.col("found.record_id")).alias("refers_to"))
-    revisits = once.where("type = 'revisit'").select("record_id", F.col("headers").alias("own")).join(answers, "record_id")
-    sources = once.where("type = 'response'").select(F.col("record_id").alias("refers_to"),
-                                                     F.col("headers").alias("stored"), "body")
+    facts = ("url", "date", "type", "status", F.to_json("headers"))
+    keyed = records.select(F.struct("record_id", F.xxhash64(*facts).alias("facts")).alias("key"),
+                           "url", "date", "type", "status", "headers", "body")
+    once = keyed.dropDuplicates(["key"])
+    answers = latest_earlier(keyed.drop("body").dropDuplicates(["key"])).select(
+        "key", outcome.alias("outcome"), F.when(outcome == "resolved", F.col("found.key")).alias("source"))
+    revisits = once.where("type = 'revisit'").select("key", F.col("headers").alias("own")).join(answers, "key")
+    sources = once.where("type = 'response'").select(F.col("key").alias("source"), F.col("headers").alias("stored"), "body")
     fresh = F.map_filter(F.coalesce("own", F.create_map().cast("map<string,string>")), lambda k, _: k.isin(*PERMITTED))
     kept = F.map_filter("stored", lambda k, _: ~F.map_contains_key(fresh, k))
-    return revisits.join(sources, "refers_to", "left").select(
-        "record_id", "refers_to", "outcome", F.map_concat(kept, fresh).alias("headers"), "body")
+    found = revisits.where("source IS NOT NULL").join(sources, "source").select(
+        "key.record_id", F.col("source.record_id").alias("refers_to"), "outcome", F.map_concat(kept, fresh).alias("headers"), "body")
+    # The others have no source to look up, and would all meet in one task if they tried.
+    rest = revisits.where("source IS NULL").select("key.record_id", *[
+        F.lit(None).cast(found.schema[c].dataType).alias(c) if c != "outcome" else F.col(c) for c in found.columns[1:]])
+    return found.unionByName(rest)

@@ -143,12 +143,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = MAX
 
     One row for each input row, whatever other columns it has.  Texts without
     words, null ones included, share the fingerprint zero and link like others.
+    Documents without an id link others too; a group of only such has no id.
     Equal fingerprints are one node of the graph, so a text copied any number of
     times costs one comparison.
     """
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("bits")), "simhash")
-    nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), "simhash-nodes")
-    roots = components(links(nodes.where("node IS NOT NULL"), distance))
-    classes = nodes.join(roots, "node", "left").select("bits", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(classes, "bits").select(
+    nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("least")).withColumn("node", F.col("bits")), "simhash-nodes")
+    roots = components(links(nodes.select("node", "bits"), distance))
+    grouped = nodes.join(roots, "node", "left").select("bits", "least", F.coalesce("root", "node").alias("group"))
+    ids = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    return prints.join(grouped.join(ids, "group"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import chat, components, digest, mixing, revisits, simhash
+from larder.llm.successors import with_next
 
 
 def _reached(links):
@@ -173,3 +174,42 @@ def test_revisits_take_the_latest_earlier_response(spark):
             assert (row.refers_to, row.body) == (last[0], last[6])
             assert row.headers == {"server": "response", "etag": headers["etag"]}
     assert revisits.resolved(frame.limit(0)).count() == 0
+
+
+def test_revisits_without_or_with_shared_ids_are_all_returned(spark):
+    at = datetime(2024, 1, 1)
+    rows = [(1, "a.example/x", at, "response", 200, {"etag": "1"}, "one"), (None, "a.example/y", at, "response", 200, {"etag": "2"}, "two"),
+            (None, "a.example/x", at + timedelta(hours=1), "revisit", 304, {"etag": "1"}, None),
+            (None, "a.example/y", at + timedelta(hours=1), "revisit", 304, {"etag": "2"}, None),
+            (7, "a.example/x", at + timedelta(hours=1), "revisit", 304, None, None),
+            (7, "a.example/z", at + timedelta(hours=1), "revisit", 304, None, None)]
+    schema = "record_id long, url string, date timestamp, type string, status int, headers map<string,string>, body string"
+    found = revisits.resolved(spark.createDataFrame(rows * 2, schema)).collect()
+    assert sorted((r.record_id or 0, r.refers_to or 0, r.outcome, r.body or "") for r in found) == [
+        (0, 0, "resolved", "two"), (0, 1, "resolved", "one"), (7, 0, "missing", ""), (7, 1, "resolved", "one")]
+
+
+def test_documents_without_an_id_are_mixed_one_by_one(spark):
+    docs = spark.createDataFrame([(None, "same words", "s")] * 2000 + [(i, "same words", "t") for i in range(2000)],
+                                 "doc_id long, text string, source string")
+    counts = {r.source: r["count"] for r in mixing.mixed(docs).groupBy("source").count().collect()}
+    assert all(abs(counts[s] - 2000) < 300 for s in "st")
+
+
+def test_a_document_without_an_id_links_its_neighbours(spark, monkeypatch):
+    prints = {"a": 0b1, "b": 0b111, "c": 0b11111, "d": 1 << 40}
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, shingle=3: F.element_at(
+        F.create_map(*[F.lit(x) for k, v in prints.items() for x in (k, v)]), text).cast("long"))
+    docs = spark.createDataFrame([(5, "a"), (None, "b"), (2, "c"), (None, "d")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect() if r.doc_id} == {5: 2, 2: 2}
+
+
+def test_each_document_meets_the_next(spark):
+    ids = random.Random(3).sample(range(10_000), 300)
+    rows = [(i, f"t{i}", "x", 1) for i in ids] + [(None, "loose", "x", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, to string, part int")
+    found = {r.doc_id: r.next_text for r in with_next(docs, ("text",)).collect()}
+    ids.sort()
+    assert found == {i: f"t{j}" for i, j in zip(ids, ids[1:] + ids[:1])} | {None: None}
+    assert with_next(docs.where("doc_id IS NULL"), ("text",)).collect() == [(None, "loose", "x", 1, None)]
+    assert with_next(docs.limit(0), ("text",)).count() == 0

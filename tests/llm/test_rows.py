@@ -213,3 +213,10 @@ def test_language_of_held_out_texts(spark, data_dir):
     assert np.mean([r.lang == r.p.lang_pred for r in found]) > 0.95
     odd = _frame(spark, [None, "", "123 !!"]).select(language.predicted(network, F.col("text")).alias("p")).collect()
     assert [(r.p.lang_pred, r.p.score) for r in odd] == [("und", 0.0)] * 3
+
+
+def test_the_base_rule_counts_words_between_spaces(spark):
+    # Invented text of 50 Chinese characters without a space.
+    row = quality.rule_ledger(_frame(spark, ["".join(chr(0x4E00 + i) for i in range(50))])).select(
+        "n_words", *[quality.fails(v, F.col("fail_bits")).alias(v) for v in ("v1", "v2")]).first()
+    assert tuple(row) == (1, True, False)

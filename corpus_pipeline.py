@@ -13,26 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import bpe, language, mixing, quality, simhash
-from larder.llm.queries import POLICY, RANK_FILE
+from larder.llm.queries import RANK_FILE
 from larder.llm.storage import stored
 from larder.sources.tables import read_table
 
 
+# Least probability of a text's language.  Plain texts reach far more; what stays below is in no language known here.
+LEAST_SCORE = 0.4
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without a letter go.
+    """Documents in a language that the labelled ones teach, with ``lang`` filled where it was null.
 
+    Null texts, texts without a letter and texts that the network can't place go.
     If no document has a label, there is nothing to tell languages apart by, and all with a letter stay.
     """
     pieces = language.sample(docs.where(F.col("lang") != language.UNKNOWN))
     if not pieces:
         return docs.where(language.has_letter(F.col("text")))
     network = language.train(pieces)
-    found = language.predicted(network, F.col("text"))["lang_pred"]
-    return docs.withColumn("_found", found).where(F.col("_found") != language.UNKNOWN).drop("_found")
+    judged = docs.withColumn("_found", language.predicted(network, F.col("text")))
+    placed = (F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)
+    return judged.where(placed).withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found")
+
+
+# Policy that leaves short documents in the corpus.
+POLICY = "v3"
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that break no rule of the current policy."""
+    """Documents that break no rule of the policy; empty and null texts break none."""
     judged = quality.with_ledger(docs, into="_ledger")
     return judged.where(~quality.fails(POLICY, F.col("_ledger.fail_bits"))).drop("_ledger")
 

@@ -42,11 +42,17 @@ def route_questions(questions: DataFrame) -> DataFrame:
 
 def scope_parts(scope: Column) -> tuple[Column, Column]:
     """(region, country) named by a scope '<region>' or '<region>/<country>'."""
-    region = F.when(scope.isNotNull(), F.split(scope, "/").getItem(0))
-    country = F.when(scope.contains("/"), F.split(scope, "/").getItem(1))
+    region = F.when(scope.isNotNull(), F.split(scope, "/", 2).getItem(0))
+    country = F.when(scope.contains("/"), F.split(scope, "/", 2).getItem(1))
     return region, country
 
 
+def _scope(*places: str | Column) -> Column:
+    """Key of a scope: how many places it names, and which; names may be empty."""
+    named = [F.col(p) if isinstance(p, str) else p for p in places] + [F.lit("")] * (2 - len(places))
+    return F.struct(F.lit(len(places)).alias("places"), *[n.alias(a) for n, a in zip(named, ("region", "country"))])
+
+
 def evidence_cells(health: DataFrame, summary: DataFrame) -> DataFrame:
     """Row counts of each evidence set per tenant, region and country, with region and tenant totals."""
     place = ["tenant_id", F.lower("_region").alias("r"), F.lower("_country").alias("c")]
@@ -59,9 +65,7 @@ def evidence_cells(health: DataFrame, summary: DataFrame) -> DataFrame:
     cells = positions.unionByName(groups)
     measures = [F.sum(F.coalesce(F.col(n), F.lit(0))).alias(n) for n in ("n_health", "n_risk", "n_over", "n_regional")]
     rolled = cells.rollup("tenant_id", "r", "c").agg(*measures, F.grouping_id().alias("_g"))
-    # Scope keys: '' for the whole tenant, 'r' for a region, 'r/c' for a country.
-    key = (F.when(F.col("_g") == 3, F.lit("")).when(F.col("_g") == 1, F.col("r"))
-           .when(F.col("_g") == 0, F.concat_ws("/", "r", "c")))
+    key = F.when(F.col("_g") == 3, _scope()).when(F.col("_g") == 1, _scope("r")).when(F.col("_g") == 0, _scope("r", "c"))
     usable = F.col("tenant_id").isNotNull() & ~((F.col("_g") == 1) & F.col("r").isNull()) \
         & ~((F.col("_g") == 0) & (F.col("r").isNull() | F.col("c").isNull()))
     return rolled.where(usable & (F.col("_g") != 7)).select("tenant_id", key.alias("scope_key"),
@@ -70,8 +74,8 @@ def evidence_cells(health: DataFrame, summary: DataFrame) -> DataFrame:
 
 def scope_key(scope: Column) -> Column:
     region, country = scope_parts(scope)
-    return (F.when(scope.isNull(), F.lit("")).when(country.isNotNull(), F.concat_ws("/", region, country))
-            .otherwise(region))
+    return (F.when(scope.isNull(), _scope()).when(country.isNotNull(), _scope(region, country))
+            .otherwise(_scope(region)))
 
 
 def question_evidence(routed: DataFrame, cells: DataFrame) -> DataFrame:
@@ -110,8 +114,8 @@ def _evidence_text(health: DataFrame, summary: DataFrame) -> DataFrame:
     parts = (_figures(health, "stock_status", "quantity", "coverage_days").withColumn("evidence", F.explode(sets))
              .unionByName(_figures(summary, "region_stock_status", "total_quantity", "min_coverage_days")
                           .withColumn("evidence", F.lit("regional"))))
-    scopes = F.array_compact(F.array(F.lit(""), F.col("r"), F.when(
-        F.col("r").isNotNull() & F.col("c").isNotNull(), F.concat_ws("/", "r", "c"))))
+    scopes = F.array_compact(F.array(_scope(), F.when(F.col("r").isNotNull(), _scope("r")), F.when(
+        F.col("r").isNotNull() & F.col("c").isNotNull(), _scope("r", "c"))))
     key = ["tenant_id", "scope_key", "evidence"]
     lines = (parts.withColumn("scope_key", F.explode(scopes)).groupBy(*key, "c", "status")
              .agg(F.sum("n").alias("n"), F.sum("units").alias("units"), F.min("low").alias("low"), F.max("high").alias("high")))

@@ -117,10 +117,10 @@ def land_bronze(spark: SparkSession, feed: DataFrame, root: str, run_ts: datetim
     return append_by_tenant(landing.land_inventory(feed, run_ts), root, INVENTORY, run_ts, parallel)
 
 
-def read_bronze(spark: SparkSession, root: str, tenant: str) -> DataFrame:
-    """All Bronze inventory rows of one tenant, every source and run date."""
+def read_bronze(spark: SparkSession, root: str, tenant: str, source: str | None = None) -> DataFrame:
+    """Bronze inventory rows of one tenant and every run date, from the folder of one source or from all."""
     parts = build_all(lambda s: lake.read_layer(spark, root, "bronze", tenant, INVENTORY, bronze_schema(), source=s),
-                      list(landing.SOURCE_FIELDS))
+                      [source] if source is not None else list(landing.SOURCE_FIELDS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -346,15 +346,18 @@ def publish_forecast_gold(spark: SparkSession, root: str, tenants: list[str], fo
     return sorted(out, key=lambda w: (w.tenant_id, w.layer))
 
 
-def scan_layer(spark: SparkSession, root: str, tenant: str, layer: str, obj: str) -> DataFrame:
+def scan_layer(spark: SparkSession, root: str, tenant: str, layer: str, obj: str, source: str | None = None) -> DataFrame:
     """All of one tenant's rows of a layer's object, with partition values as text.
 
-    ``obj`` is ``inventory`` for Bronze and Silver, or a Gold table name.
+    ``obj`` is ``inventory`` for Bronze and Silver, or a Gold table name.  Only
+    Bronze is kept by source; asking another layer for one is an error.
     """
+    if source is not None and layer != "bronze":
+        raise ValueError(f"{layer} has no sources; only Bronze is kept by source")
     if layer == "bronze":
         if obj.lower() != INVENTORY:
             raise ValueError(f"Bronze holds {INVENTORY!r}, not {obj!r}")
-        return read_bronze(spark, root, tenant)
+        return read_bronze(spark, root, tenant, source)
     if layer == "silver":
         return lake.read_layer(spark, root, "silver", tenant, obj, silver_schema())
     if layer == "gold":

@@ -96,16 +96,14 @@ def tenant_scoped_read(spark: SparkSession, tables_dir: str, tenant: str | None
                        obj: str = "inventory", source: str | None = None, region: str | None = None,
                        country: str | None = None, year: str | None = None, month: str | None = None,
                        day: str | None = None) -> DataFrame:
-    """A tenant's slice of a layer for the given source and partition values (none given: all)."""
+    """A tenant's slice of a layer for the given partition values, for Bronze also of one source (none given: all)."""
     _, root, tenants = _silvered(spark, tables_dir, "tenant-scoped-read", tenant=tenant)
     if layer == "gold":
         jobs.publish_gold(spark, root, tenants, DEFAULT_RUN_TS)
     cond = lake.partition_filter(region=region, country=country, year=year, month=month, day=day)
-    if source is not None:
-        cond = cond & (F.col("_source_system") == source)
-    if layer == "silver":
+    if layer == "silver" and source is None:
         return _read_silver(spark, root, tenants).where(cond)
-    frames = jobs.build_all(lambda t: jobs.scan_layer(spark, root, t, layer, obj), tenants)
+    frames = jobs.build_all(lambda t: jobs.scan_layer(spark, root, t, layer, obj, source), tenants)
     return _union(frames, _read_silver(spark, root, [])).where(cond)
 
 

@@ -159,3 +159,34 @@ def test_all_months_count_and_cycles_are_found(spark):
                                    ("b", "t", "B", "region", "a", None, None, True)], UNITS)
     with pytest.raises(ValueError, match="cycle"):
         org.org_closure(units)
+
+
+def test_closure_of_a_deep_chain(spark):
+    units = spark.createDataFrame([(f"u{i}", "t", f"U{i}", "warehouse", f"u{i - 1}" if i else None, None, None, True) for i in range(40)], UNITS)
+    found = {(r.ancestor_id, r.descendant_id, r.depth) for r in org.org_closure(units).collect()}
+    assert found == {(f"u{i}", f"u{j}", j - i) for j in range(40) for i in range(j + 1)}
+
+
+def test_one_holders_read_is_a_range_of_units(spark):
+    units = _tree(spark)
+    closure = org.org_closure(units)
+    numbered = org.numbered_units(units, closure)
+    ranges = {(r.tenant_id, r.id): (r.first, r.last) for r in numbered.collect()}
+    below = {(r.tenant_id, r.ancestor_id, r.descendant_id) for r in closure.collect()}
+    for (tenant, a), (first, last) in ranges.items():
+        assert {d for (t, d), (n, _) in ranges.items() if t == tenant and first <= n <= last} == {d for t, x, d in below if (t, x) == (tenant, a)}
+    pos = spark.createDataFrame([("t", "P", "W1", 5, 0, 5, "eu", "de"), ("t", "P", "W3", 1, 0, 1, "eu", "de"), ("u", "P", "W1", 1, 0, 1, "eu", "de")], POS)
+    seen = {unit: sorted(r.warehouse_code for r in org.read_below(pos, numbered, "t", unit).collect()) for unit in ("g", "r", "w1", "w2", "x")}
+    assert seen == {"g": ["W1", "W3"], "r": ["W1"], "w1": ["W1"], "w2": [], "x": []}
+
+
+def test_a_grant_with_an_unknown_role_sees_nothing(spark):
+    grants = spark.createDataFrame([(1, "t", "u1", "visitor", "g", None, _t("2025-01-01T00:00:00"), None)],
+                                   "grant_id long, tenant_id string, user_id string, role string, unit_id string, scope string, "
+                                   "granted_at timestamp, revoked_at timestamp")
+    units = _tree(spark)
+    closure = org.org_closure(units)
+    active = org.active_grants(grants, _t("2026-01-01T00:00:00"))
+    anchors = org.grant_anchors(active, units, closure)
+    h = health.inventory_health(spark.createDataFrame([("t", "P", "W1", 5, 0, 5, "eu", "de")], POS))
+    assert [tuple(r) for r in org.role_scoped_summary(h, active, anchors, units, closure).collect()] == [(1, "t", 0, None, 0, 0, None)]

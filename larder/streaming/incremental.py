@@ -5,9 +5,9 @@ Both run as Structured Streaming queries with a checkpoint, usually with
 arrived and stops.
 
 * Landing appends each micro-batch to the tenants' Bronze roots, without the
-  messages that are there already.  A message is known by its topic, partition
-  and offset, so each lands once, whether a batch is replayed after it was half
-  written or a new checkpoint starts over on an existing lake.
+  messages that are there already.  A ledger of offsets knows them, so each
+  lands once, whether a batch is replayed after it was half written or a new
+  checkpoint starts over on an existing lake.
 * The snapshot lies in buckets.  A batch's valid rows are merged into the
   buckets of their products by the same newest-version rule as batch Silver,
   and the reports of those buckets are made again.  No watermark is used, so a
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,37 +28,59 @@ from pyspark.sql import types as T
 from larder.operators import conform, health, landing
 from larder.sources import lake
 from larder.sources.journal import Journal
+from larder.streaming import ledger
 
 SILVER_JOB = "silver_transform"
 
 
 class IncrementalLanding:
-    """``foreachBatch`` handler appending each micro-batch to Bronze, once per message."""
+    """``foreachBatch`` handler appending each micro-batch to Bronze, once per message.
 
-    def __init__(self, root: str, obj: str = "inventory", job_name: str = "bronze_landing"):
-        self.root, self.obj, self.job_name = root, obj, job_name
+    A ledger says which offsets have landed.  Before a batch writes, it notes the
+    run time it will stamp its rows with; if it is stopped half-way, the next
+    batch reads back the rows of that one run.  Runs of batch jobs on the same
+    lake are read once, too.  All other Bronze rows are left alone.
+    """
+
+    def __init__(self, root: str, obj: str = "inventory", job_name: str = "bronze_landing", parallel: int = 16):
+        self.root, self.obj, self.job_name, self.parallel = root, obj, job_name, parallel
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_ts = datetime.now(timezone.utc)
-        landed = landing.land_inventory(batch, run_ts, self.job_name).dropDuplicates(["topic", "partition", "offset"]).persist()
+        journal = Journal(spark, f"{self.root.rstrip('/')}/bronze/_{self.obj}_ledger")
+        state = journal.last() or {"landed": {}, "runs": {}, "pending": None}
+        batch = batch.dropDuplicates([*ledger.KEY, "offset"]).persist()
+        decoded = landing.land_inventory(batch, run_ts, self.job_name).persist()
         try:
-            slices = landed.groupBy("tenant_id", "source_system").agg(
-                F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
-            for r in sorted(slices):
-                part = landed.where((F.col("tenant_id") == r.tenant_id) & (F.col("source_system") == r.source_system))
-                known = self._landed(spark, r.tenant_id, r.source_system).where(F.col("offset").between(r.first, r.last))
-                lake.append_bronze(part.join(known, ["topic", "partition", "offset"], "left_anti"), self.root, r.tenant_id,
-                                   r.source_system, self.obj, run_ts)
+            sent = ledger.intervals_of(batch)
+            slices = [tuple(r) for r in sorted(decoded.select("tenant_id", "source_system").distinct().collect())]
+            known = ledger.merged(state["landed"], *self._in_parallel(lambda s: self._unknown_runs(spark, *s, state), slices))
+            fresh = ledger.without(decoded, list(ledger.common(sent, known)))
+            journal.add(state | {"landed": known, "pending": run_ts.isoformat()})
+            self._in_parallel(lambda s: lake.append_bronze(
+                fresh.where((F.col("tenant_id") == s[0]) & (F.col("source_system") == s[1])), self.root, *s, self.obj, run_ts), slices)
+            runs = {"/".join(s): lake.runs_since(spark, self.root, *s, self.obj, 1 << 62)[0] for s in slices}
+            journal.add({"landed": ledger.merged(known, sent), "runs": state["runs"] | runs, "pending": None})
         finally:
-            landed.unpersist()
-
-    def _landed(self, spark: SparkSession, tenant: str, source: str) -> DataFrame:
-        """Broker coordinates of all rows landed before; the offset range is pushed into the scan."""
+            decoded.unpersist()
+            batch.unpersist()
+
+    def _in_parallel(self, work, items: list) -> list:
+        with ThreadPoolExecutor(max_workers=self.parallel) as pool:
+            return list(pool.map(work, items))
+
+    def _unknown_runs(self, spark: SparkSession, tenant: str, source: str, state: dict) -> ledger.Intervals:
+        """Offsets landed by runs that the ledger doesn't cover: other jobs' ones and one that was stopped."""
+        _, runs = lake.runs_since(spark, self.root, tenant, source, self.obj, state["runs"].get(f"{tenant}/{source}", 0))
+        if state["pending"]:
+            runs.append(datetime.fromisoformat(state["pending"]))
+        if not runs:
+            return {}
         schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-                               T.StructField("offset", T.LongType())])
-        return (lake.read_layer(spark, self.root, "bronze", tenant, self.obj, schema, source=source)
-                .select("topic", "partition", "offset"))
+                               T.StructField("offset", T.LongType()), T.StructField("_landed_at", T.TimestampType())])
+        return ledger.intervals_of(lake.read_layer(spark, self.root, "bronze", tenant, self.obj, schema, source=source)
+                                   .where(lake.landed_in(runs)))
 
 
 BUCKETS = 64

@@ -1,9 +1,13 @@
 import random
 from pathlib import Path
 
+import pytest
+
 from larder.operators import conform, health, landing
 from larder.plans.inputs import inventory_conformer
+from larder.sources import lake
 from larder.sources.journal import Journal
+from larder.streaming import ledger
 from larder.streaming.incremental import IncrementalLanding, SnapshotMaintainer, feed_stream, run_available
 from tests.helpers import FEED_SCHEMA, feed, registry, sap, ts
 
@@ -109,3 +113,40 @@ def test_a_stream_without_valid_rows_gives_empty_tables(spark, scratch):
     m = SnapshotMaintainer(f"{scratch}/state", c)
     m(landing.land_inventory(feed(spark, [sap(qty=None)]), RUN), 0)
     assert all(m.current(spark, what).count() == 0 for what in ("positions", "status_counts", "regional_summary"))
+
+
+def test_intervals_of_offsets(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "BLOCK", 10)
+    offsets = [*range(5, 31), 33, 35, 36, 59, 60, 61]
+    frame = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets + offsets[:4] if p == 0 or o > 40], "topic string, partition int, offset long")
+    found = ledger.intervals_of(frame)
+    assert found == {"t/0": [[5, 30], [33, 33], [35, 36], [59, 61]], "t/1": [[59, 61]]}
+    assert ledger.merged(found, {"t/0": [[31, 32], [70, 71]]})["t/0"] == [[5, 33], [35, 36], [59, 61], [70, 71]]
+    known = sorted(ledger.common(found, {"t/0": [[0, 6], [20, 34]], "u/0": [[1, 2]]}))
+    assert known == [("t/0", 5, 6), ("t/0", 20, 30), ("t/0", 33, 33)]
+    left = sorted(r.offset for r in ledger.without(frame.where("partition = 0"), known).distinct().collect())
+    assert left == [*range(7, 20), 35, 36, 59, 60, 61]
+
+
+def test_a_stopped_landing_goes_on_without_reading_old_rows(spark, scratch, monkeypatch):
+    handler = IncrementalLanding(f"{scratch}/lake")
+    first, second = (feed(spark, [sap(tenant=t, sku=f"S{i}") for i in range(6)], tenant=t) for t in ("a", "b"))
+    handler(first.where("offset < 3"), 0)
+    for path in Path(scratch, "lake", "bronze").glob("tenants/a/**/*.parquet"):
+        path.write_bytes(b"not a Parquet file")
+        Path(path.parent, f".{path.name}.crc").unlink()
+    append = lake.append_bronze
+
+    def stopped(rows, root, tenant, *rest):
+        append(rows, root, tenant, *rest)
+        if tenant == "b":
+            raise RuntimeError("stopped")
+
+    both = second.unionByName(first.where("offset < 3"))
+    monkeypatch.setattr(lake, "append_bronze", stopped)
+    with pytest.raises(RuntimeError):
+        handler(both, 1)
+    monkeypatch.setattr(lake, "append_bronze", append)
+    handler(second, 1)
+    schema = landing.land_inventory(second, RUN).schema
+    assert lake.read_layer(spark, f"{scratch}/lake", "bronze", "b", "inventory", schema, source="sap_erp").count() == 6

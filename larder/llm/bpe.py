@@ -186,7 +186,10 @@ class Merges:
         return [self.ranks[p] for p in parts if p is not None]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Lists of token ids of whole texts; a null text has none."""
+        """Lists of token ids of whole texts; a null text has none.  Many large texts are encoded in several goes."""
+        if len(texts) > 1 and texts.nbytes > _BLOCK:
+            half = len(texts) // 2
+            return pa.concat_arrays([self.encode(texts[:half]), self.encode(texts[half:])])
         found, words = number_words(texts.fill_null(""))
         words = [w.encode() for w in words]
         ids, starts = self.encode_words(words)

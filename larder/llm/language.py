@@ -144,7 +144,7 @@ def sample(docs: DataFrame, per_language: int = PER_LANGUAGE) -> list[tuple[str,
 
     Languages are counted first, and only the share of a language's documents
     is ranked that holds ``_SPARE`` times as many as needed, so the ranking does not
-    grow with the corpus.  The driver gets ``per_language`` times the number of
+    grow with the corpus.  Tasks get one row per language, the driver ``per_language`` times the number of
     languages times ``PIECE`` characters.  Empty tables give no pieces; copies
     of a document with its id are drawn together.
     """
@@ -154,7 +154,7 @@ def sample(docs: DataFrame, per_language: int = PER_LANGUAGE) -> list[tuple[str,
     labelled = docs.where("length(text) > 0 AND lang IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
     near = draw / 2.0**64 + 0.5 <= F.lit(float(_SPARE * per_language)) / F.col("size")
-    rows = (labelled.select("lang", "doc_id", "text").join(sizes, "lang").where(near)
+    rows = (labelled.select("lang", "doc_id", "text").join(F.broadcast(sizes), "lang").where(near)
             .select("lang", "doc_id", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(PIECE)).alias("piece"))
             .withColumn("rank", rank).where(F.col("rank") <= per_language))
     return [(r.lang, r.piece) for r in sorted(rows.collect(), key=lambda r: (r.rank, r.lang))]
@@ -197,5 +197,6 @@ def predicted(network: Network, text: Column) -> Column:
         return pd.DataFrame({"lang_pred": np.array(network.languages, object)[best],
                              "score": np.clip(chance[np.arange(len(best)), best], 0, 1)})
 
-    found = of(text)
+    # Spark would otherwise read a text once for a filter on the result and again for the result.
+    found = of.asNondeterministic()(text)
     return F.when(has_letter(text), found).otherwise(F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")))

@@ -57,6 +57,7 @@ WIDEST = 1000
 # Values that a trial run puts into every field.
 _TRIALS = ("NULL", "''", "'12'", "'-7.5'", "'some text'", "'2026-01-31T23:59:59'")
 _ANALYSIS = RLock()
+_known: dict[tuple[str, str], str | None] = {}
 
 
 @contextmanager
@@ -105,8 +106,11 @@ def refusal(spark: SparkSession, transform: str, schema: T.StructType) -> str |
 
 
 def allowed(spark: SparkSession, transform: str, schema: T.StructType) -> bool:
-    """Whether ``transform`` may run; the reason is logged if not."""
-    problem = refusal(spark, transform, schema)
+    """Whether ``transform`` may run; the reason is logged if not.  Tenants share many expressions, so answers are kept."""
+    case = (transform, schema.json())
+    if case not in _known:
+        _known[case] = refusal(spark, transform, schema)
+    problem = _known[case]
     if problem:
         log.warning("transform %r is refused: %s", transform, problem)
     return problem is None

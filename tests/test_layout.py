@@ -1,39 +1,46 @@
-from datetime import datetime, timezone
+"""Folders of the lake follow from what each layer is replaced or read by."""
 
-import pytest
-
-from larder.functions.layout import object_root, partition_path
+from datetime import datetime, timedelta, timezone
+from pathlib import PurePosixPath
 
+import pytest
 
-def test_silver_country_path():
-    p = partition_path("s3://lake", "silver", "acme", "Inventory", region="Europe", country="Germany")
-    assert p == "s3://lake/silver/tenants/acme/inventory/region=europe/country=germany/"
-
+from larder.functions.layout import LAYERS, object_root, partition_path, tenant_root
 
-def test_bronze_path_has_source_and_keeps_case():
-    p = partition_path("/lake", "bronze", "Acme", "Inventory", source="sap_erp", region="europe", country="germany")
-    assert p == "/lake/bronze/tenants/Acme/sap_erp/inventory/region=europe/country=germany/"
+# Late on the last of February in New York: already March in UTC.
+RUN = datetime(2028, 2, 29, 21, 30, tzinfo=timezone(timedelta(hours=-5)))
+PLACE = ["region=north", "country=norway"]
+DATE = ["year=2028", "month=03", "day=01"]
 
 
-def test_gold_unscoped_and_trailing_slash():
-    assert object_root("/lake", "gold", "acme", "Inventory") == "/lake/gold/tenants/acme/inventory/"
+@pytest.mark.parametrize("layer,source,folders", [
+    ("bronze", "Scales", [*PLACE, *DATE]),      # runs are appended within a place
+    ("silver", None, [*DATE, *PLACE]),          # a date is replaced whole, with all its places
+])
+def test_partition_folders_by_layer(layer, source, folders):
+    path = partition_path("/data/", layer, "Fjord", "Stock", source=source, region="North", country="NORWAY", run_date=RUN)
+    root = object_root("/data", layer, "Fjord", "Stock", source)
+    assert path == root + "/".join(folders) + "/"
+    below = PurePosixPath(root).relative_to(tenant_root("/data", layer, "Fjord"))
+    assert below.parts == ((source, "stock") if source else ("stock",))
 
 
-def test_tenant_roots_are_not_prefixes():
-    a = object_root("/lake", "silver", "a", "inventory")
-    ab = object_root("/lake", "silver", "ab", "inventory")
-    assert not ab.startswith(a) and not a.startswith(ab)
+@pytest.mark.parametrize("layer", LAYERS)
+def test_a_tenants_root_holds_no_other_tenant(layer):
+    roots = [tenant_root("/data", layer, t) for t in ("fjord", "fjord2", "Fjord", "f")]
+    assert not any(a != b and a.startswith(b) for a in roots for b in roots)
 
 
-def test_unknown_layer_and_bad_segments_rejected():
-    with pytest.raises(ValueError):
-        object_root("/lake", "platinum", "acme", "inventory")
-    for bad in ("a/b", "..", "a*", "x?", "[a]", "{a}"):
+@pytest.mark.parametrize("name", ["", " x", "a/b", "..", ".hidden", "a*", "x?", "[a]", "{a}", "a\\b"])
+def test_names_that_could_leave_their_folder_are_refused(name):
+    for make in (lambda: object_root("/data", "silver", name, "stock"), lambda: object_root("/data", "gold", "fjord", name),
+                 lambda: object_root("/data", "bronze", "fjord", "stock", name)):
         with pytest.raises(ValueError):
-            object_root("/lake", "silver", bad, "inventory")
+            make()
 
 
-def test_date_segments_zero_padded_utc():
-    p = partition_path("/lake", "bronze", "acme", "inventory", source="sap_erp",
-                       run_date=datetime(2024, 7, 2, 23, 0, tzinfo=timezone.utc))
-    assert "year=2024/month=07/day=02/" in p
+def test_layers_and_sources_that_do_not_fit():
+    with pytest.raises(ValueError):
+        object_root("/data", "copper", "fjord", "stock")
+    with pytest.raises(ValueError):
+        object_root("/data", "bronze", "fjord", "stock")

@@ -61,3 +61,25 @@ def warehouse_enrichment(health: DataFrame, dimension: DataFrame) -> DataFrame:
                            "capacity_m3")
     joined = health.join(dim, (health.tenant_id == dim._t) & (health.warehouse_code == dim._code), "left")
     return joined.drop("_t", "_code")
+
+
+def warehouse_reconciliation(org_units: DataFrame, dimension: DataFrame, positions: DataFrame) -> DataFrame:
+    """Which warehouse codes the organisation tree, the master feed and the stock know, with the stock at each.
+
+    Stock at a code outside the tree is missed by scoped reads, and at one outside
+    the master feed by enrichment.  Codes compare as exact text.  Each input is
+    reduced to a row per code before they meet.
+    """
+    code, no = ["tenant_id", "code"], F.lit(None).cast("boolean")
+    none = F.lit(0).cast("long")
+    tree = (org_units.where("level = 'warehouse'").select("tenant_id", F.col("name").alias("code"), "is_active")
+            .select(*code, F.lit(True).alias("tree"), "is_active", no.alias("master"), none.alias("n"), none.alias("q")))
+    master = dimension.select(*code, no.alias("tree"), no.alias("is_active"), F.lit(True).alias("master"),
+                              none.alias("n"), none.alias("q"))
+    stock = (positions.groupBy("tenant_id", F.col("warehouse_code").alias("code"))
+             .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("q"))
+             .select(*code, no.alias("tree"), no.alias("is_active"), no.alias("master"), "n", "q"))
+    return tree.unionByName(master).unionByName(stock).groupBy(*code).agg(
+        F.coalesce(F.max("tree"), F.lit(False)).alias("in_org_tree"), F.max("is_active").alias("is_active"),
+        F.coalesce(F.max("master"), F.lit(False)).alias("in_master"), F.sum("n").alias("positions"),
+        F.sum("q").alias("total_quantity"))

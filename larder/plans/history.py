@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_day
-from larder.operators import audit, forecast, history
+from larder.operators import audit, demand, forecast, history
 from larder.plans.inputs import Inputs
 from larder.plans.silver import POSITIONS_CTE
 
 DEFAULT_AS_OF = date(2026, 5, 1)
+# The month whose stock changes are explained when no other times are given.
+DEFAULT_START = datetime(2026, 3, 1, tzinfo=timezone.utc)
+DEFAULT_END = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 
 def daily_stock_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +42,29 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str, as_of: date = DEFAUL
     return forecast.forecast_accuracy(inp.table("forecasts"), inp.table("goods_issues"), as_of)
 
 
+def stock_change_drivers(spark: SparkSession, tables_dir: str, start: datetime = DEFAULT_START,
+                         end: datetime = DEFAULT_END) -> DataFrame:
+    """Why each country's stock rose or fell between two times, by product and by kind of change."""
+    inp = Inputs(spark, tables_dir)
+    return history.stock_change_drivers(inp.valid, inp.conformer, start, end)
+
+
+def stock_reconciliation(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Recorded stock against goods issued per position and month, to find movements that nobody booked."""
+    inp = Inputs(spark, tables_dir)
+    return history.stock_reconciliation(inp.valid, inp.table("goods_issues"), as_of)
+
+
+def goods_issues_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly demand per product, region and country, read from the goods issued."""
+    return demand.issued_demand(Inputs(spark, tables_dir).table("goods_issues"))
+
+
+def seasonal_backtest(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant, how well forecasts with trend and season, and plain averages, would have met each past month."""
+    return demand.seasonal_backtest(goods_issues_demand(spark, tables_dir), as_of)
+
+
 # DuckDB statements of the same results over the raw tables.
 STOCKOUT_EPISODES_SQL = POSITIONS_CTE + """,
 times AS (
@@ -123,3 +149,85 @@ SELECT tenant_id, model_version, count(*) AS forecasts, sum(predicted)::BIGINT A
        sum(abs(predicted - observed)) / nullif(sum(observed), 0) AS error_ratio
 FROM scored GROUP BY tenant_id, model_version
 """
+
+GOODS_ISSUES_DEMAND_SQL = """
+WITH issue AS (
+    SELECT DISTINCT issue_id, tenant_id, product_sku, lower(trim(region)) AS region, lower(trim(country)) AS country,
+           strftime(issued_at AT TIME ZONE 'UTC', '%Y-%m') AS month, quantity
+    FROM goods_issues
+)
+SELECT tenant_id, product_sku, region, country, month, count(*) AS issues,
+       coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS issued_quantity,
+       coalesce(-sum(quantity) FILTER (quantity < 0), 0)::BIGINT AS reversed_quantity,
+       greatest(coalesce(sum(quantity), 0), 0)::BIGINT AS demand
+FROM issue GROUP BY ALL
+"""
+
+STOCK_CHANGE_DRIVERS_SQL = POSITIONS_CTE + """,
+state AS (
+    SELECT bound.side, tenant_id, product_sku, warehouse_code, lower(trim(_country)) AS country, quantity
+    FROM valid JOIN (VALUES (0, TIMESTAMPTZ '2026-03-01 00:00:00+00'), (1, TIMESTAMPTZ '2026-04-01 00:00:00+00'))
+                    AS bound(side, until) ON "timestamp" < bound.until
+    QUALIFY row_number() OVER (PARTITION BY bound.side, tenant_id, product_sku, warehouse_code
+                               ORDER BY extracted_ts DESC NULLS LAST, quantity DESC NULLS LAST,
+                                        reserved_qty DESC NULLS LAST, available_qty DESC NULLS LAST) = 1
+),
+placed AS (
+    SELECT tenant_id, country, product_sku, warehouse_code, sum(quantity) FILTER (side = 0) AS old,
+           sum(quantity) FILTER (side = 1) AS new
+    FROM state GROUP BY ALL
+)
+SELECT tenant_id, country, product_sku, coalesce(sum(old), 0)::BIGINT AS quantity_before,
+       coalesce(sum(new), 0)::BIGINT AS quantity_after, quantity_after - quantity_before AS change,
+       coalesce(sum(new) FILTER (old IS NULL), 0)::BIGINT AS new_positions,
+       coalesce(-sum(old) FILTER (new IS NULL), 0)::BIGINT AS gone_positions,
+       coalesce(sum(new - old), 0)::BIGINT AS kept_positions,
+       (rank() OVER (PARTITION BY tenant_id, country
+                     ORDER BY abs(coalesce(sum(new), 0) - coalesce(sum(old), 0)) DESC))::INTEGER AS rank
+FROM placed GROUP BY tenant_id, country, product_sku
+"""
+
+STOCK_RECONCILIATION_SQL = POSITIONS_CTE + """,
+version AS (
+    SELECT tenant_id, product_sku, warehouse_code, extracted_ts AS seen_at, max(quantity) AS quantity
+    FROM valid WHERE extracted_ts < TIMESTAMP '2026-05-01' GROUP BY ALL
+),
+step AS (
+    SELECT *, strftime(seen_at, '%Y-%m') AS month,
+           greatest(lag(quantity) OVER (PARTITION BY tenant_id, product_sku, warehouse_code ORDER BY seen_at) - quantity, 0) AS fall
+    FROM version
+),
+seen AS (
+    SELECT tenant_id, product_sku, warehouse_code, month, arg_max(quantity, seen_at) AS last_quantity, sum(fall) AS falls
+    FROM step GROUP BY ALL
+),
+booked AS (
+    SELECT tenant_id, product_sku, warehouse_code, strftime(issued_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+           coalesce(sum(quantity), 0) AS units
+    FROM (SELECT DISTINCT issue_id, tenant_id, product_sku, warehouse_code, issued_at, quantity FROM goods_issues)
+    WHERE issued_at < TIMESTAMPTZ '2026-05-01 00:00:00+00' GROUP BY ALL
+),
+calendar AS (
+    SELECT strftime(unnest(generate_series((SELECT min(seen_at) FROM version), TIMESTAMP '2026-04-30 23:59:59', INTERVAL 1 DAY)), '%Y-%m') AS month
+),
+wanted AS (
+    SELECT tenant_id, product_sku, warehouse_code, month FROM booked
+    UNION
+    SELECT tenant_id, product_sku, warehouse_code, c.month
+    FROM (SELECT tenant_id, product_sku, warehouse_code, min(month) AS since FROM seen GROUP BY ALL) f
+    JOIN (SELECT DISTINCT month FROM calendar) c ON c.month >= f.since
+),
+closed AS (
+    SELECT w.*, last_value(s.last_quantity IGNORE NULLS) OVER (
+               PARTITION BY w.tenant_id, w.product_sku, w.warehouse_code ORDER BY w.month) AS closing,
+           coalesce(s.falls, 0) AS falls, coalesce(b.units, 0) AS units
+    FROM wanted w LEFT JOIN seen s USING (tenant_id, product_sku, warehouse_code, month)
+    LEFT JOIN booked b USING (tenant_id, product_sku, warehouse_code, month)
+),
+opened AS (
+    SELECT *, lag(closing) OVER (PARTITION BY tenant_id, product_sku, warehouse_code ORDER BY month) AS opening FROM closed
+)
+SELECT tenant_id, product_sku, warehouse_code, month, opening AS opening_quantity, closing AS closing_quantity,
+       falls::BIGINT AS stock_drops, units::BIGINT AS issued_quantity, (closing - opening + units)::BIGINT AS other_movement
+FROM opened
+"""

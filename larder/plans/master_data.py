@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.parse import parse_as, text_to_timestamp
-from larder.operators import audit, conform, forecast, health, org, warehouse
+from larder.operators import audit, conform, demand, forecast, health, org, warehouse
 from larder.plans.workspace import shared_dir
 from larder.plans.inputs import DEFAULT_PERIOD, DEFAULT_RUN_TS, HEALTH_COLUMNS, Inputs, select_known
+from larder.plans.silver import POSITIONS_CTE
 
 FORECAST_HEALTH_COLUMNS = HEALTH_COLUMNS + ("predicted_demand", "positions_in_group")
 
@@ -52,6 +53,12 @@ def warehouse_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.warehouse_enrichment(select_known(inp.health, HEALTH_COLUMNS), dim)
 
 
+def warehouse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse codes of the organisation tree, the master feed and the stock feed side by side."""
+    inp = Inputs(spark, tables_dir)
+    return warehouse.warehouse_reconciliation(inp.table("org_units"), warehouse_dimension(spark, tables_dir), inp.silver)
+
+
 def conform_object(spark: SparkSession, tables_dir: str, object_name: str = "Warehouse") -> DataFrame:
     """Landed warehouse records conformed to each tenant's declared Warehouse object.
 
@@ -177,11 +184,40 @@ SELECT tenant_id, ancestor_id, descendant_id, CAST(depth AS INTEGER) AS depth FR
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-period demand per product, region and country learned from stock history."""
+    """Demand of the current month per product, region and country, learned from all months before it.
+
+    Where goods issues are on record, forecasts follow their trend and season.
+    Other products are forecast by the average fall of their stock.
+    """
     inp = Inputs(spark, tables_dir)
-    return forecast.forecast_demand(inp.valid, DEFAULT_RUN_TS)
+    issued = demand.seasonal_forecast(demand.issued_demand(inp.table("goods_issues")), DEFAULT_RUN_TS)
+    sent = text_to_timestamp(F.col("_extracted_at")) < F.lit(DEFAULT_RUN_TS.replace(day=1))
+    fallen = forecast.forecast_demand(inp.valid.where(sent), DEFAULT_RUN_TS)
+    return issued.unionByName(fallen.join(issued.select(*demand.SERIES), list(demand.SERIES), "left_anti"))
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tenant, the error of the demand model on each month predicted from earlier months."""
     return forecast.forecast_backtest(Inputs(spark, tables_dir).valid)
+
+
+# DuckDB statement stating which of the three inputs know each warehouse code, and its stock.
+WAREHOUSE_RECONCILIATION_SQL = POSITIONS_CTE + """,
+message AS (
+    SELECT split_part(topic, '.', 1) AS tenant_id, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS v
+    FROM warehouse_feed
+),
+known AS (
+    SELECT tenant_id, name AS code, 'tree' AS origin, is_active, NULL AS quantity FROM org_units WHERE level = 'warehouse'
+    UNION ALL
+    SELECT tenant_id, json_extract_string(v, '$.LGORT'), 'master', NULL, NULL FROM message
+    WHERE json_type(v) = 'OBJECT' AND json_extract_string(v, '$.LGORT') IS NOT NULL
+      AND json_extract_string(v, '$._tenant_id') = tenant_id
+    UNION ALL
+    SELECT tenant_id, warehouse_code, 'stock', NULL, quantity FROM positions
+)
+SELECT tenant_id, code, bool_or(origin = 'tree') AS in_org_tree, bool_or(is_active) AS is_active,
+       bool_or(origin = 'master') AS in_master, count(*) FILTER (origin = 'stock') AS positions,
+       coalesce(sum(quantity), 0)::BIGINT AS total_quantity
+FROM known GROUP BY tenant_id, code
+"""

@@ -6,7 +6,7 @@ import pytest
 from larder.plans import gold, history, landing, questions, master_data, silver
 
 TABLES = ("inventory_feed", "business_objects", "object_fields", "source_mappings", "forecasts", "questions",
-          "org_units", "goods_issues")
+          "org_units", "goods_issues", "warehouse_feed")
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,16 @@ def _same(spark_df, con, sql, cols):
      ["tenant_id", "source_system", "field", "messages", "null_values", "text_values", "number_values", "mapped"]),
     (history.forecast_accuracy, history.FORECAST_ACCURACY_SQL,
      ["tenant_id", "model_version", "forecasts", "total_predicted", "total_observed", "absolute_error", "error_ratio"]),
+    (history.goods_issues_demand, history.GOODS_ISSUES_DEMAND_SQL,
+     ["tenant_id", "product_sku", "region", "country", "month", "issues", "issued_quantity", "reversed_quantity", "demand"]),
+    (history.stock_change_drivers, history.STOCK_CHANGE_DRIVERS_SQL,
+     ["tenant_id", "country", "product_sku", "quantity_before", "quantity_after", "change", "new_positions",
+      "gone_positions", "kept_positions", "rank"]),
+    (history.stock_reconciliation, history.STOCK_RECONCILIATION_SQL,
+     ["tenant_id", "product_sku", "warehouse_code", "month", "opening_quantity", "closing_quantity", "stock_drops",
+      "issued_quantity", "other_movement"]),
+    (master_data.warehouse_reconciliation, master_data.WAREHOUSE_RECONCILIATION_SQL,
+     ["tenant_id", "code", "in_org_tree", "is_active", "in_master", "positions", "total_quantity"]),
 ])
 def test_plan_matches_sql(spark, duck, data_dir, plan, sql, cols):
     _same(plan(spark, f"{data_dir}/sf0.01"), duck, sql, cols)

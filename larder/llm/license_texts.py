@@ -1,45 +1,62 @@
 """Public licence notices and texts that the licence scan looks for."""
 
-# Names that a notice may give a licence, as patterns over lower-case words: a space stands for whatever is between two
-# words, and ~ for what may stand before a version number.
-_GPL = "general public licen[sc]e"
-_FAMILIES = {
-    "GPL": (f"(?:gnu )?(?:{_GPL}|gpl)(?: gpl)?", ("1.0", "2.0", "3.0")),
-    "LGPL": (f"(?:gnu )?(?:(?:lesser|library) {_GPL}|lesser gpl|lgpl)(?: lgpl)?", ("2.0", "2.1", "3.0")),
-    "AGPL": (f"(?:gnu )?(?:affero {_GPL}|affero gpl|agpl)(?: agpl)?", ("1.0", "3.0")),
-    "Apache": ("apache(?: software)?(?: public)?(?: licen[sc]e)?", ("1.0", "1.1", "2.0")),
-    "MPL": ("(?:mozilla public licen[sc]e|mpl)(?: mpl)?", ("1.0", "1.1", "2.0")),
+# Words that tell nothing about the licence, in texts and templates alike.
+IGNORED = ("the", "a", "an", "of", "and", "or", "terms", "conditions", "license", "licence", "licenses", "licences", "version", "ver",
+           "v", "gnu", "either", "both", "same", "permissive", "standard")
+# Words that say the same in a notice.
+SAME = {
+    "licensed": ("licenced", "released", "distributed", "available", "published", "provided", "offered", "shared", "covered"),
+    "gpl": ("gplv",), "lgpl": ("lgplv",), "agpl": ("agplv",),
+    "by": ("attribution",), "sa": ("sharealike",), "nc": ("noncommercial",), "nd": ("noderivatives", "noderivs"),
+    "2": ("two",), "3": ("three",),
 }
+# Words that may end a licence's name.
+ENDINGS = ("license", "licence", "licenses", "licences", "public", "international", "unported", "generic", "universal")
+
+# Names that a notice may give a licence, without the ignored words.
 _PLAIN = {
-    "MIT": "(?:mit(?! press)(?: x11)?|(?:x11|expat) licen[sc]e)",
-    "ISC": "isc",
-    "BSD": "bsd(?! (?:(?:and|or) )?(?:unix|linux|windows|macos|systems?))",
-    "BSD-2-Clause": "(?:(?:2|two) clause (?:simplified )?bsd|bsd (?:2|two) clause|simplified bsd|freebsd)",
-    "BSD-3-Clause": "(?:(?:3|three) clause (?:new |modified )?bsd|bsd (?:3|three) clause|(?:new|modified|revised) bsd)",
-    "CC0-1.0": "(?:cc0|creative commons (?:cc0|zero))(?:~1(?:[.]0)?)?(?: universal)?",
-    "Unlicense": "unlicense",
+    "MIT": ("MIT", "X11", "MIT X11", "Expat"),
+    "ISC": ("ISC",),
+    "BSD": ("BSD",),
+    "BSD-2-Clause": ("BSD 2 clause", "2 clause BSD", "2 clause simplified BSD", "simplified BSD", "FreeBSD"),
+    "BSD-3-Clause": ("BSD 3 clause", "3 clause BSD", "3 clause new BSD", "3 clause modified BSD", "new BSD", "modified BSD",
+                     "revised BSD"),
+    "CC0-1.0": ("CC0", "CC0 1.0", "CC0 1.0 universal", "creative commons CC0", "creative commons zero", "creative commons zero 1.0"),
+    "Unlicense": ("Unlicense",),
 }
-_TERMS = {"BY": "", "BY-SA": " (?:sa|share ?alike)", "BY-NC": " (?:nc|non ?commercial)",
-          "BY-ND": " (?:nd|no ?deriv(?:ative)?s?(?: works)?)",
-          "BY-NC-SA": " (?:nc|non ?commercial) (?:sa|share ?alike)",
-          "BY-NC-ND": " (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s?(?: works)?)"}
+_FAMILIES = {
+    "GPL": (("GPL", "general public", "general public GPL"), ("1.0", "2.0", "3.0")),
+    "LGPL": (("LGPL", "lesser GPL", "lesser general public", "library general public", "lesser general public LGPL"),
+             ("2.0", "2.1", "3.0")),
+    "AGPL": (("AGPL", "affero GPL", "affero general public", "affero general public AGPL"), ("1.0", "3.0")),
+    "Apache": (("Apache", "Apache software", "Apache public"), ("1.0", "1.1", "2.0")),
+    "MPL": (("MPL", "Mozilla public", "Mozilla public MPL"), ("1.0", "1.1", "2.0")),
+}
+_TERMS = {"BY": ("",), "BY-SA": ("SA", "share alike"), "BY-NC": ("NC", "non commercial"), "BY-ND": ("ND", "no derivatives"),
+          "BY-NC-SA": ("NC SA", "non commercial share alike"), "BY-NC-ND": ("NC ND", "non commercial no derivatives")}
+# What may follow a licence's name in a phrase that means something else.
+_OTHER = ("style", "like", "press", "unix", "linux", "windows", "systems", "http", "server")
 
 
-def _versioned(family: str, version: str) -> str:
-    """The family's name with the version after it, or before it as in 'version 2 of the'."""
-    major, minor = version.split(".")
-    number = f"{major}(?:[.]0)?(?![.]?[0-9])" if minor == "0" else f"{major}[.]{minor}"
-    return f"(?:{family}~{number}|(?:version |v){number} of (?:the )?{family})"
+def _names() -> list[tuple[str, str]]:
+    """(licence, name) in all forms; a phrase that only begins like a name has no licence."""
+    found = [(name, form) for name, forms in _PLAIN.items() for form in forms]
+    for family, (forms, versions) in _FAMILIES.items():
+        found += [(family, form) for form in forms]
+        for version in versions:
+            for number in {version, version.removesuffix(".0")}:
+                found += [(f"{family}-{version}", words) for form in forms for words in (f"{form} {number}", f"{number} {form}")]
+    found += [("", f"{form} {word}") for _, form in found[:] if not form[-1].isdigit() for word in _OTHER]
+    for terms, forms in _TERMS.items():
+        found += [(f"CC-{terms}{version and '-'}{version}", f"{maker} by {form} {version}") for form in forms
+                  for maker in ("CC", "creative commons") for version in ("", "1.0", "2.0", "2.5", "3.0", "4.0")]
+    return found
 
 
-NAMES = {
-    **_PLAIN,
-    # Without a version the family is all that a notice tells.
-    **{name: family if name != "Apache" else "apache(?: software)? licen[sc]e" for name, (family, _) in _FAMILIES.items()},
-    **{f"{name}-{v}": _versioned(family, v) for name, (family, versions) in _FAMILIES.items() for v in versions},
-    **{f"CC-{name}{v and '-'}{v}": f"(?:cc|creative commons) (?:by|attribution){terms}{v and '~'}{v.replace('.', '[.]')}"
-       for name, terms in _TERMS.items() for v in ("", "1.0", "2.0", "2.5", "3.0", "4.0")},
-}
+OPENING = "Licensed under"
+# Notices that name a licence.  Words in brackets must stand in a text as they are, without others between them.
+NOTICES = [(name, f"[{opening} {form}]") for name, form in _names()
+           for opening in (OPENING, "SPDX license identifier")]
 
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
@@ -56,20 +73,20 @@ OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CA
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-_GNU_HEADER = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as
-published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version.
+_GNU_HEADER = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU [{1}] as
+published by the Free Software Foundation; either [version {2}] of the License, or (at your option) any later version.
 This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
 of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details."""
 
 # Notices, titles and file headers that stand for a whole licence.
 HEADERS = (
-    ("All-Rights-Reserved", "All rights reserved"),
-    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
-    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
-    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("All-Rights-Reserved", "[All rights reserved]"),
+    ("GPL-2.0", "[GNU General Public License Version 2, June 1991]"),
+    ("GPL-3.0", "[GNU General Public License Version 3, 29 June 2007]"),
+    ("LGPL-2.1", "[GNU Lesser General Public License Version 2.1, February 1999]"),
+    ("LGPL-3.0", "[GNU Lesser General Public License Version 3, 29 June 2007]"),
+    ("AGPL-3.0", "[GNU Affero General Public License Version 3, 19 November 2007]"),
+    ("Apache-2.0", "[Apache License Version 2.0, January 2004]"),
     ("GPL-2.0", _GNU_HEADER.format("program", "General Public License", "2")),
     ("LGPL-2.1", _GNU_HEADER.format("library", "Lesser General Public License", "2.1")),
     ("LGPL-3.0", _GNU_HEADER.format("library", "Lesser General Public License", "3")),
@@ -113,7 +130,7 @@ required by applicable law or agreed to in writing, software distributed under t
 BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License.""",
     "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+[General Public License] as published by the Free Software Foundation, either [version 3] of the License, or (at your
 option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
 without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
 License for more details.""",

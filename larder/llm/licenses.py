@@ -5,8 +5,9 @@ are looked up with all of their triples, so any stretch of ``TRIPLE + WINNOW - 1
 common words is found.  Each candidate place is then aligned with its template,
 word by word, within a band around the place.
 
-A notice such as "Released under the MIT License" may be worded in many ways, so
-patterns find it: its opening may vary, the licence's name and version may not.
+Notices such as "Released under the MIT License" are templates like the long
+texts.  Words that tell nothing about the licence are left out on both sides, and
+words that say the same count as one, so a template stands for many wordings.
 """
 
 from __future__ import annotations
@@ -21,54 +22,62 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.license_texts import HEADERS, NAMES, TEXTS
+from larder.llm.license_texts import ENDINGS, HEADERS, IGNORED, NOTICES, OPENING, SAME, TEXTS
 
 TRIPLE = 3
 WINNOW = 3
 BAND = 12
-# Templates up to this many words must be there in full: one word may name another licence.
-NOTICE_WORDS = 24
 COVERAGE = 0.8
-_WORDS = re.compile(rb"[a-z0-9]+")
+# Words, numbers and ends of sentences.
+_WORDS = re.compile(rb"[a-z]+|[0-9]+|[.;!?](?!\S)")
+_IGNORED = {word.encode() for word in IGNORED}
+_SAME = {word.encode(): kept.encode() for kept, words in SAME.items() for word in words}
+_ENDINGS = {word.encode() for word in ENDINGS}
+_JOINING = {b"and", b"or"}
+_BREAKS = {b".", b";", b"!", b"?"}
 
 
-# Between two words of a sentence.
-_GAP = "[^a-z0-9.;!?]{1,40}"
+def default_templates() -> list[tuple[str, str]]:
+    """(licence, template) of known notices, headers and full texts."""
+    return [*NOTICES, *HEADERS, *TEXTS.items()]
 
 
-def _pattern(words: str) -> re.Pattern:
-    words = words.replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
-    return re.compile(words.replace("~", f"(?:(?:{_GAP})?(?:version|ver|v)[^a-z0-9]{{0,3}}|[ ,(_-]{{0,3}})").encode())
-
-
-# How a notice begins: a verb and "under" in one sentence, or the tag of a machine-readable one.
-_OPENING = _pattern("(?:licen[sc]ed|released|distributed|available|published|provided|offered|shared|covered)"
-                    "(?: [a-z0-9]+){0,3}? under(?![a-z0-9])|spdx-license-identifier:")
-_SUBJECT = _pattern("(?<![a-z0-9])this [a-z0-9]+ (?:is|are) (?:[a-z0-9]+ )?$")
-_FILLING = _pattern("(?: (?:the|an?|terms|conditions|and|of|either|both|same|permissive|free|open|source|software|standard)"
-                    "(?![a-z0-9])){0,9} ")
-_ENDING = _pattern("(?: (?:international|unported|generic))?(?: public)?(?: licen[sc]e)?(?![a-z0-9])")
-_NEXT = _pattern(" (?:and|or|and or)(?: (?:the|an?))? ")
-
-
-def default_templates() -> list[tuple[str, str | re.Pattern]]:
-    """(licence, text) of known headers and full texts, and (licence, pattern of its name) for notices."""
-    return [(name, _pattern(f"{words}(?![a-z0-9])(?!-(?:style|like))")) for name, words in NAMES.items()] + [
-        *HEADERS, *TEXTS.items()]
+def _canonical(words: list[bytes]) -> list[bytes]:
+    return [_SAME.get(w, w) for w in words if w not in _IGNORED]
 
 
 class Templates:
-    """The templates' words and the index from winnowed triples to where they stand."""
+    """The templates' words and the index from winnowed triples to where they stand.
+
+    Words that a template has in brackets must stand in a text without others
+    between them.  A template without a licence's name is a phrase that only looks
+    like a notice: it hides the notice in it.
+    """
 
-    def __init__(self, templates: list[tuple[str, str | re.Pattern]]):
-        self.notices = [(name, words) for name, words in templates if isinstance(words, re.Pattern)]
-        templates = [(name, text) for name, text in templates if isinstance(text, str)]
-        self.names = [name for name, _ in templates]
-        texts = [_WORDS.findall(text.encode().lower()) for _, text in templates]
+    def __init__(self, templates: list[tuple[str, str]]):
+        texts, self.whole = [], []
+        self.names = []
+        for name, text in dict.fromkeys(templates):
+            words, whole = [], []
+            for i, part in enumerate(re.split(r"[\[\]]", text)):
+                start = len(words)
+                words += _canonical(_WORDS.findall(part.encode().lower()))
+                if i % 2 and len(words) > start:
+                    whole.append((start, len(words)))
+            while words and words[-1] in _BREAKS:
+                words.pop()
+            self.names.append(name)
+            texts.append(words)
+            self.whole.append(whole)
         self.numbers = {w: i + 1 for i, w in enumerate(sorted({w for t in texts for w in t}))}
         self.words = [np.array([self.numbers[w] for w in t], np.int64) for t in texts]
-        # A short notice gets a narrow band, so that it can't take words from the notice beside it.
-        self.bands = [BAND if len(w) > NOTICE_WORDS else (len(w) - 1) // 4 for w in self.words]
+        # What a word of a text counts as: a template's word, nothing (-1), or any other word (0).
+        self.known = {**self.numbers, **{w: self.numbers[k] for w, k in _SAME.items() if k in self.numbers},
+                      **dict.fromkeys(_IGNORED, -1)}
+        self.opening = np.array([self.numbers.get(w, 0) for w in _canonical(_WORDS.findall(OPENING.encode().lower()))], np.int64)
+        # The fewer words may have others between them, the narrower the band.
+        self.bands = [min(BAND, max(len(w) - sum(e - s for s, e in whole) - 1, 0) // 4)
+                      for w, whole in zip(self.words, self.whole)]
         self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, words in enumerate(self.words):
             triples = self.triples(words)
@@ -100,93 +109,87 @@ class Templates:
                     last = start
         return found
 
-    def align(self, words: np.ndarray, k: int, start: int) -> tuple[int, int, int]:
-        """Common words of template ``k`` and the text from ``start`` on, and the first and last of them."""
+    def align(self, words: np.ndarray, k: int, start: int) -> np.ndarray:
+        """Where each word of template ``k`` stands in the text from about ``start`` on; -1: nowhere."""
         own, band = self.words[k], self.bands[k]
         offsets = start - band + np.arange(2 * band + 1)
+        at = np.arange(len(own))[:, None] + offsets
+        same = (at >= 0) & (at < len(words)) & (words[at.clip(0, len(words) - 1)] == own[:, None])
+        places = np.full(len(own), -1)
+        if not band:
+            places[same[:, 0]] = at[same[:, 0], 0]
+            return places
         best = np.zeros((len(own) + 1, len(offsets) + 1), np.int32)
-        same = np.zeros((len(own), len(offsets)), bool)
-        for i, word in enumerate(own):
-            at = i + offsets
-            inside = (at >= 0) & (at < len(words))
-            same[i, inside] = words[at[inside]] == word
+        for i in range(len(own)):
             best[i + 1, :-1] = np.maximum.accumulate(np.maximum(best[i, :-1] + same[i], best[i, 1:]))
         i, c = len(own), int(best[-1, :-1].argmax())
-        count, first, last = int(best[-1, c]), -1, -1
         while i > 0 and c >= 0 and best[i, c]:
             if same[i - 1, c] and best[i, c] == best[i - 1, c] + 1:
-                first = i - 1 + int(offsets[c])
-                last = max(last, first)
                 i -= 1
+                places[i] = at[i, c]
             elif best[i, c] == best[i - 1, c + 1]:
                 i, c = i - 1, c + 1
             else:
                 c -= 1
-        return count, first, last
-
-    def named(self, raw: bytes, at: int) -> tuple[int, str] | None:
-        """End and licence of the longest name that stands at a place."""
-        found = [(-m.end(), name) for name, words in self.notices if (m := words.match(raw, at))]
-        if not found:
-            return None
-        end, name = min(found)
-        ending = _ENDING.match(raw, -end)
-        return ending.end() if ending else -end, name
-
-    def noticed(self, raw: bytes) -> list[tuple[str, int, int]]:
-        """(licence, begin, end) of each notice; further names after "and" or "or" are matches of their own."""
-        out = []
-        for opening in _OPENING.finditer(raw) if self.notices else ():
-            begin, filling = opening.start(), _FILLING.match(raw, opening.end())
-            subject = _SUBJECT.search(raw, max(begin - 80, 0), begin)
-            begin, at = subject.start() if subject else begin, filling.end() if filling else opening.end()
-            while found := self.named(raw, at):
-                end, name = found
-                out.append((name, begin, end))
-                if not (more := _NEXT.match(raw, end)):
-                    break
-                begin = at = more.end()
-        return out
+        return places
+
+    def aligned(self, words: np.ndarray) -> list[tuple[int, float, int, str, int, int]]:
+        """Matches as (-common words, -coverage, length, licence, first word, last word), the best of those that overlap.
+
+        The one with most common words stays, then the one with the higher
+        coverage, then the shortest, then the first by name.
+        """
+        found = []
+        for k, start in self.candidates(words):
+            places = self.align(words, k, start)
+            common, size = places[places >= 0], len(places)
+            if len(common) < COVERAGE * size or common[-1] - common[0] >= size + self.bands[k]:
+                continue
+            if all(places[s] >= 0 and (places[s:e] == places[s] + np.arange(e - s)).all() for s, e in self.whole[k]):
+                found.append((-len(common), -len(common) / size, int(common[-1] - common[0]), self.names[k],
+                              int(common[0]), int(common[-1])))
+        kept: list[tuple] = []
+        for match in sorted(found):
+            if all(match[-1] < other[-2] or match[-2] > other[-1] for other in kept):
+                kept.append(match)
+        return kept
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int, int]]:
         """(licence, coverage, common words, begin, end) of each match; begin and end count characters.
 
-        A notice names its licence in full or is none, so its coverage is 1.
-
-        Of matches that overlap, the one with most common words stays, then the
-        one with the higher coverage, then the shortest, then the first by name.
+        A notice's opening also holds for the licences that it names after "and"
+        or "or"; each of them is a match of its own.
         """
         raw = (text or "").encode().lower()
         found = _WORDS.findall(raw)
-        if len(found) < TRIPLE:
-            return []
-        words = np.fromiter(map(self.numbers.get, found, repeat(0)), np.int64, len(found))
-        matches = []
-        for k, start in self.candidates(words):
-            count, first, last = self.align(words, k, start)
-            size = len(self.words[k])
-            if count >= (size if size <= NOTICE_WORDS else COVERAGE * size) and last - first < size + self.bands[k]:
-                matches.append((-count, -count / size, last - first, self.names[k], first, last))
-        notices = self.noticed(raw)
-        if not matches and not notices:
+        every = np.fromiter(map(self.known.get, found, repeat(0)), np.int64, len(found))
+        telling = np.flatnonzero(every >= 0)
+        words = every[telling]
+        if len(words) < TRIPLE or not (matches := self.aligned(words)):
             return []
+        longest, opened = max(map(len, self.words)), len(self.opening)
+        for match in matches:
+            after = match[-1] + 1
+            if after < len(words) and _JOINING & set(found[telling[after - 1] + 1:telling[after]]):
+                further = self.aligned(np.concatenate((self.opening, words[after:after + longest])))
+                matches += [(count + opened, cover, size - opened, name, after, after + last - opened)
+                            for count, cover, size, name, first, last in further if first == 0 and last >= opened]
         places = [m.span() for m in _WORDS.finditer(raw)]
-        matches = [(*m[:-2], places[m[-2]][0], places[m[-1]][1]) for m in matches]
-        for name, begin, end in notices:
-            size = len(_WORDS.findall(raw[begin:end]))
-            matches.append((-size, -1.0, size - 1, name, begin, end))
-        kept: list[tuple] = []
-        for match in sorted(matches):
-            if all(match[-1] <= other[-2] or match[-2] >= other[-1] for other in kept):
-                kept.append(match)
         out = []
-        for count, cover, _, name, first, last in sorted(kept, key=lambda m: m[-2]):
-            begin = len(raw[:first].decode())
-            out.append((name, -cover, -count, begin, begin + len(raw[first:last].decode())))
+        for count, cover, _, name, first, last in sorted(matches, key=lambda m: m[-2]):
+            first, last = int(telling[first]), int(telling[last])
+            while last + 1 < len(found) and found[last + 1] in _ENDINGS:
+                last += 1
+            # What is licensed belongs to the notice, as in "This work is licensed under".
+            if every[first] == self.opening[0] and first > 2 and found[first - 3] == b"this" and found[first - 1] in (b"is", b"are"):
+                first -= 3
+            if name:
+                begin = len(raw[:places[first][0]].decode())
+                out.append((name, -cover, -count, begin, begin + len(raw[places[first][0]:places[last][1]].decode())))
         return out
 
 
-def matches(text: Column, templates: list[tuple[str, str | re.Pattern]]) -> Column:
+def matches(text: Column, templates: list[tuple[str, str]]) -> Column:
     """Array of the matches in a text column; templates are a list of bounded size that travels with the task."""
     known = Templates(templates)
 
@@ -198,7 +201,7 @@ def matches(text: Column, templates: list[tuple[str, str | re.Pattern]]) -> Colu
     return of(text)
 
 
-def license_scan(docs: DataFrame, templates: list[tuple[str, str | re.Pattern]] | None = None) -> DataFrame:
+def license_scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per match: ``doc_id``, ``license``, ``coverage``, ``words``, ``begin``, ``end``.
 
     Texts without a match, null and empty ones included, give no row; repeated

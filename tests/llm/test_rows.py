@@ -184,6 +184,41 @@ def test_notices_in_other_words(text, names):
     assert [m[0] for m in licenses.Templates(licenses.default_templates()).scan(text)] == names
 
 
+def _most_common_words(own, words):
+    """Longest common subsequence, by the textbook table."""
+    best = [[0] * (len(words) + 1) for _ in range(len(own) + 1)]
+    for i, a in enumerate(own):
+        for j, b in enumerate(words):
+            best[i + 1][j + 1] = best[i][j] + 1 if a == b else max(best[i][j + 1], best[i + 1][j])
+    return best[-1][-1]
+
+
+def test_alignment_matches_brute_force():
+    """Licence texts with words dropped, added and changed at random, against every template without index or band."""
+    known = licenses.Templates([*license_texts.HEADERS, *license_texts.TEXTS.items()])
+    random = np.random.default_rng(4)
+    for k, own in enumerate(known.words):
+        if known.bands[k] < 3:
+            continue
+        words = own.copy()
+        words[random.choice(len(own), 2, replace=False)] = 0
+        words = np.insert(np.delete(words, random.integers(len(words))), random.integers(len(words) - 1), 0)
+        text = np.concatenate((np.zeros(5, np.int64), words, np.zeros(5, np.int64)))
+        starts = [start for other, start in known.candidates(text) if other == k]
+        assert max((known.align(text, k, start) >= 0).sum() for start in starts) == _most_common_words(own, text)
+
+
+def test_every_notice_is_found_and_nothing_in_an_empty_table(spark):
+    known = licenses.Templates(licenses.default_templates())
+    for name, notice in license_texts.NOTICES:
+        text = notice.strip("[]")
+        assert {m[0] for m in known.scan(f"Words before. {text}. Words after.")} == ({name} if name else set()), text
+    # Invented line with a subject, an unusual verb and two licences.
+    text = "This library is offered under the terms and conditions of the GNU Lesser General Public License v2.1 and the MIT License."
+    assert [(m[0], text[m[3]:m[4]]) for m in known.scan(text)] == [("LGPL-2.1", text[:text.index(" and the MIT")]), ("MIT", "MIT License")]
+    assert licenses.license_scan(_frame(spark, ["x"]).limit(0)).count() == 0
+
+
 def test_repeated_short_templates_each_match():
     # Invented lines; the last template is not a known notice.
     for line in ("Released under the MIT License.", "All rights reserved.", "Use of this is free"):

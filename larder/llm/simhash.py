@@ -10,6 +10,7 @@ chains prune what the key lets through before all bits are compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import repeat
 
@@ -63,14 +64,15 @@ def _signed(mask: int) -> int:
 
 
 class Ring:
-    """Masks and bit budgets of the chains that start at each segment."""
+    """Masks and bit budgets of the chains that start at each segment of the bits in ``mask``."""
 
-    def __init__(self, distance: int, segments: int | None = None):
+    def __init__(self, distance: int, segments: int | None = None, mask: int = (1 << BITS) - 1):
         self.count = segments or 2 * distance + 1
-        if not distance < self.count <= BITS:
+        bits = [1 << i for i in range(BITS) if mask >> i & 1]
+        if not distance < self.count <= len(bits):
             raise ValueError("the ring needs more segments than bits that may differ")
-        cuts = [i * BITS // self.count for i in range(self.count + 1)]
-        own = [((1 << cuts[i + 1]) - 1) ^ ((1 << cuts[i]) - 1) for i in range(self.count)]
+        cuts = [i * len(bits) // self.count for i in range(self.count + 1)]
+        own = [sum(bits[cuts[i]:cuts[i + 1]]) for i in range(self.count)]
         # chains[i][l - 1]: the bits of l segments from i on, and how many of them may differ.
         self.chains = [[(reduce(int.__or__, (own[(i + k) % self.count] for k in range(length))),
                          length * distance // self.count) for length in range(1, self.count + 1)]
@@ -96,24 +98,44 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs ``a``, ``b`` of nodes whose fingerprints link, enough of them to keep every component whole.
 
     ``prints`` has one row for each distinct fingerprint: ``node`` and ``bits``.
-    Up to ``FEW`` fingerprints with a common key are compared in pairs.  In a
-    larger crowd each one names all values up to half the distance away; those
-    that name the same value are linked to the first of them, which joins the
-    same fingerprints with work in proportion to the crowd.
+    Up to ``FEW`` fingerprints with a common key are compared in pairs.  A larger
+    crowd is split by a second ring over the bits outside its key, so that keys
+    which chance alone fills stay cheap at any size.  What is still a crowd then
+    agrees in most bits: each of its fingerprints names all values up to half the
+    distance away, and those that name the same value are linked to the first of
+    them, which joins the same fingerprints with work in proportion to the crowd.
     """
     if distance not in (1, 2):
         raise ValueError("fingerprints link at a distance of 1 or 2 bits")
     ring = Ring(distance)
-    keyed = prints.select("node", "bits", F.explode(ring.key_rows(F.col("bits"))).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = keyed.join(shared, "key")
-    few = met.where(F.col("n") <= FEW).groupBy("key").agg(F.collect_list(F.struct("node", "bits")).alias("members"))
-    near = F.filter("members", lambda m: (m["node"] > F.col("one.node")) & ring.within(
-        F.col("key.segment"), m["bits"].bitwiseXOR(F.col("one.bits"))))
-    pairs = (few.select("key", "members", F.explode("members").alias("one"))
-             .select(F.col("one.node").alias("a"), F.explode(near).alias("other"))
-             .select("a", F.col("other.node").alias("b")))
-    return pairs.union(_crowd_links(met.where(F.col("n") > FEW).select("node", "bits").distinct(), distance))
+    inner = [Ring(distance, mask=~key & ((1 << BITS) - 1)) for key in ring.keys]
+    segment = F.col("key.segment")
+    few, many = _met(prints.select("node", "bits", F.explode(ring.key_rows(F.col("bits"))).alias("key")))
+    many = stored(many, "simhash-crowds")
+    keys = F.coalesce(*[F.when(segment == i, r.key_rows(F.col("bits"))) for i, r in enumerate(inner)])
+    closer, dense = _met(many.select("node", "bits", F.col("key").alias("outer"), F.explode(keys).alias("inner"))
+                         .select("node", "bits", F.struct("outer", "inner.*").alias("key")))
+
+    def within(differing: Column) -> Column:
+        return F.coalesce(*[F.when(F.col("key.outer.segment") == i, r.within(segment, differing)) for i, r in enumerate(inner)])
+
+    return (_pairs(few, lambda differing: ring.within(segment, differing)).union(_pairs(closer, within))
+            .union(_crowd_links(dense.select("node", "bits").distinct(), distance)))
+
+
+def _met(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that share their ``key`` with up to ``FEW`` in all, and those that share it with more."""
+    met = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+    return met.where(F.col("n") <= FEW).drop("n"), met.where(F.col("n") > FEW).drop("n")
+
+
+def _pairs(few: DataFrame, within: Callable[[Column], Column]) -> DataFrame:
+    """Pairs of nodes with a common key whose differing bits pass ``within``."""
+    near = F.filter("members", lambda m: (m["node"] > F.col("one.node")) & within(m["bits"].bitwiseXOR(F.col("one.bits"))))
+    return (few.groupBy("key").agg(F.collect_list(F.struct("node", "bits")).alias("members"))
+            .select("key", "members", F.explode("members").alias("one"))
+            .select(F.col("one.node").alias("a"), F.explode(near).alias("other"))
+            .select("a", F.col("other.node").alias("b")))
 
 
 def _crowd_links(crowd: DataFrame, distance: int) -> DataFrame:

@@ -57,6 +57,20 @@ def test_links_keep_every_component_whole(spark, monkeypatch, distance, few):
     assert _reached(found) == _reached(near)
 
 
+def test_a_key_filled_by_chance_is_split_by_the_bits_outside_it(spark, monkeypatch):
+    draw, distance = random.Random(1), 2
+    key = simhash.Ring(distance).keys[0]
+    prints = [draw.getrandbits(64) & ~key for _ in range(300)]
+    outside = [1 << i for i in range(64) if not key >> i & 1]
+    prints = sorted({*prints, *(p ^ sum(draw.sample(outside, 1 + i % 3)) for i, p in enumerate(prints[:90]))})
+    near = [(i, j) for i in range(len(prints)) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= distance]
+    frame = spark.createDataFrame([(i, p - 2**64 if p >> 63 else p) for i, p in enumerate(prints)], "node long, bits long")
+    left = []
+    monkeypatch.setattr(simhash, "_crowd_links", lambda crowd, d, real=simhash._crowd_links: left.append(crowd) or real(crowd, d))
+    assert {tuple(sorted((r.a, r.b))) for r in simhash.links(frame, distance).collect()} == {tuple(sorted(p)) for p in near}
+    assert left[0].count() == 0
+
+
 def test_near_duplicates_with_odd_rows(spark):
     base = " ".join(f"w{i % 97}x{i}" for i in range(400))
     texts = [(5, None), (3, ""), (9, base), (4, base), (4, base), (7, base + " end"), (1, "quite another text than that"), (None, "x")]

@@ -11,8 +11,22 @@ from larder.operators.landing import nothing_follows, topic_source, topic_tenant
 _HOUR_US = 3_600_000_000
 
 
-def late_arrivals(valid: DataFrame, keys: tuple[str, ...] = ("tenant_id", "product_sku", "warehouse_code")) -> DataFrame:
-    """Per tenant: valid rows, rows that arrived after a newer version, and the worst delay.
+POSITION = ("tenant_id", "product_sku", "warehouse_code")
+
+
+def arrivals(valid: DataFrame, keys: tuple[str, ...] = POSITION) -> DataFrame:
+    """Key, extraction time ``_ext`` and broker time ``_ts`` of valid rows, times in microseconds."""
+    return valid.select(*keys, F.unix_micros(text_to_timestamp(F.col("_extracted_at"))).alias("_ext"),
+                        F.unix_micros(F.col("timestamp")).alias("_ts"))
+
+
+def late_arrivals(valid: DataFrame, keys: tuple[str, ...] = POSITION) -> DataFrame:
+    """``overtaken_arrivals`` among valid rows."""
+    return overtaken_arrivals(arrivals(valid, keys), keys)
+
+
+def overtaken_arrivals(rows: DataFrame, keys: tuple[str, ...] = POSITION) -> DataFrame:
+    """Per tenant: rows of ``arrivals``, those that arrived after a newer version, and the worst delay.
 
     A row is late when another row of its key has a later extraction time and
     an earlier broker time.  Rows are first reduced to the earliest broker time
@@ -21,8 +35,7 @@ def late_arrivals(valid: DataFrame, keys: tuple[str, ...] = ("tenant_id", "produ
     across hours.  No window holds more than the distinct times of one key-hour.
     """
     k = list(keys)
-    timed = (valid.withColumn("_ext", F.unix_micros(text_to_timestamp(F.col("_extracted_at"))))
-             .withColumn("_ts", F.unix_micros(F.col("timestamp"))).where(F.col("_ext").isNotNull()))
+    timed = rows.where(F.col("_ext").isNotNull())
     times = (timed.groupBy(*k, "_ext").agg(F.min("_ts").alias("_first"))
              .withColumn("_hour", F.floor(F.col("_ext") / F.lit(_HOUR_US))))
     newer = (Window.unboundedPreceding, -1)
@@ -35,7 +48,7 @@ def late_arrivals(valid: DataFrame, keys: tuple[str, ...] = ("tenant_id", "produ
     found = timed.select(*k, "_ext", "_ts").join(overtaken, [*k, "_ext"]).where(late).groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.max(F.floor((F.col("_ts") - F.col("_ext")) / F.lit(1_000_000))).cast("long").alias("max_delay_seconds"))
-    counts = valid.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("valid_rows"))
+    counts = rows.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("valid_rows"))
     return counts.join(found, "tenant_id", "left").select(
         "tenant_id", "valid_rows", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"), "max_delay_seconds")
 

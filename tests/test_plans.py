@@ -66,3 +66,8 @@ def test_serving_read_prunes_partitions(spark, tables, scratch):
 def test_serving_reads_show_only_the_named_tenant(spark, tables):
     for read in (lake.health_by_country, lake.tenant_scoped_read, lake.summary_by_region, lake.layer_scan):
         assert {r.tenant_id for r in read(spark, tables, tenant="mimi").select("tenant_id").distinct().collect()} == {"mimi"}
+
+
+@pytest.mark.parametrize("plan", [master_data.late_arrival_report])
+def test_result_does_not_decode_the_feed_again(spark, tables, plan):
+    assert not [f for f in plan(spark, tables).inputFiles() if "inventory_feed" in f]

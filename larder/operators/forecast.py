@@ -167,14 +167,20 @@ def _month_weight() -> Column:
 
 
 def forecast_demand(versions: DataFrame, issued_at, period_days: int = 30) -> DataFrame:
+    """``next_month`` from the stock versions of all positions."""
+    return next_month(monthly_demand(versions, period_days), issued_at)
+
+
+def next_month(monthly: DataFrame, issued_at) -> DataFrame:
     """Forecast rows for the month after the latest observed one, per product, region and country.
 
+    Reads the monthly demand twice: for the latest month, and for the forecasts.
     The prediction is a weighted average of all observed months, each with half
     the weight of the next.  Confidence is ``1 / (1 + cv)`` with ``cv`` the
     coefficient of variation under the same weights, so steady demand scores
     near 1.
     """
-    monthly = monthly_demand(versions, period_days).withColumn("_weight", _month_weight())
+    monthly = monthly.withColumn("_weight", _month_weight())
     last = monthly.agg(F.max("period").alias("p")).first().p or "1970-01"
     next_period = F.date_format(F.add_months(F.to_date(F.lit(last + "-01")), 1), "yyyy-MM")
     keys = ["tenant_id", "product_sku", "region", "country"]

@@ -68,6 +68,6 @@ def test_serving_reads_show_only_the_named_tenant(spark, tables):
         assert {r.tenant_id for r in read(spark, tables, tenant="mimi").select("tenant_id").distinct().collect()} == {"mimi"}
 
 
-@pytest.mark.parametrize("plan", [master_data.late_arrival_report])
+@pytest.mark.parametrize("plan", [master_data.late_arrival_report, master_data.demand_forecast])
 def test_result_does_not_decode_the_feed_again(spark, tables, plan):
     assert not [f for f in plan(spark, tables).inputFiles() if "inventory_feed" in f]

@@ -12,10 +12,11 @@ def with_next(docs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     Rows without an id follow no one and precede no one: their new columns are
     null.  Rows with one id follow each other.  Documents are cut into ranges of
     ``doc_id``; the first one of each range is also given to the range before it.
-    Only one id per range is collected.
+    Every other document is moved once, whole: what follows it is read from its
+    neighbour's row.  Only one id per range is collected.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    rows = docs.select("doc_id", F.struct("*").alias("row"), F.struct(*columns).alias("next"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
     named = rows.where("doc_id IS NOT NULL")
     cuts = named.select(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10_000)).first()[0] or []
     cuts = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<long>")
@@ -26,7 +27,7 @@ def with_next(docs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     copies = F.array_compact(F.array(F.struct("range", F.lit(False).alias("ahead")),
                                      F.when(also.isNotNull(), F.struct(also.alias("range"), F.lit(True).alias("ahead")))))
     order = Window.partitionBy("to.range").orderBy("to.ahead", "doc_id")
-    followed = (placed.withColumn("to", F.explode(copies)).withColumn("next", F.lead("next").over(order))
+    followed = (placed.withColumn("to", F.explode(copies)).withColumn("next", F.lead("row").over(order))
                 .where("NOT to.ahead").select("row", "next"))
-    loose = rows.where("doc_id IS NULL").select("row", F.lit(None).cast(rows.schema["next"].dataType).alias("next"))
+    loose = rows.where("doc_id IS NULL").select("row", F.lit(None).cast(rows.schema["row"].dataType).alias("next"))
     return followed.unionByName(loose).select("row.*", *[F.col("next")[c].alias(f"next_{c}") for c in columns])

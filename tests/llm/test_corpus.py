@@ -1,6 +1,7 @@
 """Operators over a whole corpus or log, on small tables made for the tests, against brute force."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -227,3 +228,9 @@ def test_each_document_meets_the_next(spark):
     assert found == {i: f"t{j}" for i, j in zip(ids, ids[1:] + ids[:1])} | {None: None}
     assert with_next(docs.where("doc_id IS NULL"), ("text",)).collect() == [(None, "loose", "x", 1, None)]
     assert with_next(docs.limit(0), ("text",)).count() == 0
+
+
+def test_each_document_is_moved_once_to_meet_its_next(spark, capsys):
+    with_next(spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string"), ("text",)).explain("formatted")
+    moved = re.search(r"\) Exchange\nInput [^:]*: (.*)", capsys.readouterr().out).group(1)
+    assert len(re.findall(r"\b(?:row|next|text)#", moved)) == 1

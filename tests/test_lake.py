@@ -29,6 +29,24 @@ def test_bronze_append_twice_and_null_partition(spark, scratch):
     assert jobs.read_bronze(spark, scratch, "ab").count() == 2
 
 
+def test_landing_writes_the_rows_of_all_tenants_once(spark, scratch):
+    jobs.land_bronze(spark, _feed(spark), scratch, RUN1)
+    # Spark names the files of one write by one id.
+    writes = {p.name.split("-", 2)[2].split(".")[0] for p in Path(scratch, "bronze").rglob("part-*.parquet")}
+    assert len(writes) == 1 and not list(Path(scratch, "_staging").iterdir())
+
+
+def test_landing_keeps_places_whose_names_folders_cannot_hold(spark, scratch):
+    places = ["A/B: c=d", "100 %", "Côte d'Ivoire", "x*?[y]", None]
+    f = feed(spark, [sap(tenant="a", sku=f"S{i}", country=c) for i, c in enumerate(places)], tenant="a")
+    for run in (RUN1, RUN1):
+        written = jobs.land_bronze(spark, f, scratch, run)
+    expected = {c and c.lower() for c in places}
+    assert written[0].places == {("europe", c): 1 for c in expected}
+    found = [(r._country, r.country, r.day) for r in jobs.read_bronze(spark, scratch, "a").collect()]
+    assert sorted(found, key=str) == sorted([(c, c and c.lower(), "06") for c in places] * 2, key=str)
+
+
 def test_silver_same_date_rerun_replaces_whole_date(spark, scratch):
     f = _feed(spark)
     jobs.land_bronze(spark, f, scratch, RUN1)
